@@ -5,15 +5,14 @@ from starmart.plans.end_to_end import refresh_warehouse
 from starmart.plans.gold import append_gold, refresh_gold
 from starmart.plans.successive import apply_pending_loads
 from starmart.session import start_session
-from starmart.sources.tables import ParquetTables
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Warehouse, open_tables
 
 __all__ = [
     "ConstraintViolation",
-    "ParquetTables",
     "Warehouse",
     "append_gold",
     "apply_pending_loads",
+    "open_tables",
     "refresh_gold",
     "refresh_warehouse",
     "start_session",

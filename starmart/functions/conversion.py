@@ -12,7 +12,6 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.nulls import names_where
 from starmart.schema import DATE, INTEGER, SHEET, TEXT, Field
 
 NOT_AVAILABLE = "N/A"
@@ -69,7 +68,7 @@ def row_is_valid() -> Column:
 
 def invalid_columns() -> Column:
     """The names of a raw row's invalid columns in sheet order, joined by commas."""
-    return names_where({field.name: ~is_valid(field) for field in SHEET})
+    return F.concat_ws(",", *(F.when(~is_valid(field), field.name) for field in SHEET))
 
 
 def typed_columns() -> dict[str, Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,12 +12,7 @@ def any_null(names: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in names) or "false")
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition holds, joined by commas."""
-    return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
-
-
 def null_reason(names: Sequence[str]) -> Column:
     """Text such as ``null in ram,channel``, or null if all the named columns are filled."""
-    missing = names_where({name: F.isnull(name) for name in names})
-    return F.when(any_null(names), F.concat(F.lit("null in "), missing))
+    missing = "".join(f", if(`{name}` IS NULL, '{name}', NULL)" for name in names)
+    return F.when(any_null(names), F.expr(f"'null in ' || concat_ws(','{missing})"))

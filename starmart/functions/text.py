@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_FOLD = "lower(rtrim(`{}`))"
 # Folded text holds no capital letter, so this separator cannot be mistaken for data.
 _KEY_SEPARATOR = "X"
 
 
-def fold(text: Column | str) -> Column:
-    """Lower-case text and drop its trailing spaces. Leading spaces, tabs and accents stay."""
-    return F.lower(F.rtrim(text))
+def fold(name: str) -> Column:
+    """A column lower-cased and without trailing spaces. Leading spaces, tabs and accents stay."""
+    return F.expr(_FOLD.format(name))
 
 
 def folded(*names: str) -> list[Column]:
@@ -27,9 +28,7 @@ def match_key(names: Sequence[str]) -> Column:
     It is null if any of them is, and so matches nothing. A single string sorts and hashes
     faster than a struct, and gives keys of different widths one type.
     """
-    separator = F.lit(_KEY_SEPARATOR)
-    parts = [part for name in names for part in (separator, fold(name))]
-    return F.concat(*parts[1:])
+    return F.expr(f" || '{_KEY_SEPARATOR}' || ".join(map(_FOLD.format, names)))
 
 
 def least_spelling(names: Sequence[str]) -> Column:
@@ -42,5 +41,5 @@ def disagree(names: Sequence[str]) -> Column:
 
     Comparing the least with the greatest is exact, and saves the shuffle of a distinct count.
     """
-    combination = F.struct(*folded(*names))
+    combination = F.struct(*map(fold, names))
     return F.min(combination) != F.max(combination)

@@ -1,38 +1,38 @@
-"""Each model, fitted on a folder of Parquet tables."""
+"""Each model, fitted on the tables in ``data_dir``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.models import forecast, markup, segments, shipping
-from starmart.sources.tables import ParquetTables
+from starmart.sources.warehouse import open_tables
 
 
 def days_to_ship_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale's predicted shipping time, also of those that still wait."""
-    return shipping.predict_days_to_ship(ParquetTables(spark, data_dir))
+    return shipping.predict_days_to_ship(open_tables(spark, data_dir))
 
 
 def shipment_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale's probability of having shipped."""
-    return shipping.predict_shipment(ParquetTables(spark, data_dir))
+    return shipping.predict_shipment(open_tables(spark, data_dir))
 
 
 def price_markup_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each make's line of sale price against cost price."""
-    return markup.markup_by_make(ParquetTables(spark, data_dir))
+    return markup.markup_by_make(open_tables(spark, data_dir))
 
 
 def shop_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shops in five segments."""
-    return segments.segment_shops(ParquetTables(spark, data_dir))
+    return segments.segment_shops(open_tables(spark, data_dir))
 
 
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's expected revenue in the next three months."""
-    return forecast.forecast_revenue(ParquetTables(spark, data_dir))
+    return forecast.forecast_revenue(open_tables(spark, data_dir))
 
 
 def monthly_revenue_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How that forecast would have done on the last three months."""
-    return forecast.backtest_forecast(ParquetTables(spark, data_dir))
+    return forecast.backtest_forecast(open_tables(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Each load as a trial run on a folder of Parquet tables.
+"""Each load as a trial run on the tables in ``data_dir``.
 
 A function here writes to a sandbox warehouse, never to ``data_dir``, and returns what was stored.
 """
@@ -34,8 +34,8 @@ from starmart.schema import (
 )
 from starmart.sources.scratch import Scratch
 from starmart.sources.sheets import restore_sheets
-from starmart.sources.tables import ParquetTables
-from starmart.sources.warehouse import Warehouse, sandbox
+from starmart.sources.tables import Tables
+from starmart.sources.warehouse import Warehouse, open_tables, sandbox
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,7 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of the lines of each archived sheet."""
-    return bronze.audit_sheets(ParquetTables(spark, data_dir)[SHEET_LINES])
+    return bronze.audit_sheets(open_tables(spark, data_dir)[SHEET_LINES])
 
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of days that a calendar for Silver has to cover."""
-    return calendar.date_bounds(ParquetTables(spark, data_dir)[SILVER])
+    return calendar.date_bounds(open_tables(spark, data_dir)[SILVER])
 
 
 def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +174,7 @@ def load_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeatable_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's sales numbered after the last stored fact, the same way on every run."""
-    source = ParquetTables(spark, data_dir)
+    source = open_tables(spark, data_dir)
     order = ["purchase_date", "customer_contact_number", "pc_make", "pc_model", "sale_price"]
     sales, last_id = source[SILVER].select(*order), last_ids(source, FACT)[FACT]
     numbered = number_rows(sales, FACT.id, Scratch(spark), after=last_id, order_by=order)
@@ -265,7 +265,7 @@ def star_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[facts.FLAT_SALES]
 
 
-def _sheet_folder(source: ParquetTables, warehouse: Warehouse) -> str:
+def _sheet_folder(source: Tables, warehouse: Warehouse) -> str:
     folder = f"{warehouse.root.path}/sheets"
     restore_sheets(source[SHEET_LINES], folder)
     return folder

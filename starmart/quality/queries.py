@@ -1,4 +1,4 @@
-"""Each profile and check, run on a folder of Parquet tables."""
+"""Each profile and check, run on the tables in ``data_dir``."""
 
 from __future__ import annotations
 
@@ -19,116 +19,137 @@ from starmart.schema import (
     TEXT,
     sheet_columns,
 )
-from starmart.sources.tables import ParquetTables
+from starmart.sources.warehouse import open_tables
 
 
 def validation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of all eight tables, with unshipped counts for Silver and the fact."""
-    return validation.validate(ParquetTables(spark, data_dir))
+    return validation.validate(open_tables(spark, data_dir))
+
+
+def validate_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The check after an ingest: Bronze's row count."""
+    return validation.validate(open_tables(spark, data_dir), [BRONZE]).drop("null_ship_dates")
+
+
+def validate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The check after cleaning: Silver's rows and null ship dates."""
+    return validation.validate(open_tables(spark, data_dir), [SILVER])
+
+
+def validate_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The check after the dimension loads: their five row counts."""
+    tables = open_tables(spark, data_dir)
+    return validation.validate(tables, [*DIMENSIONS, CALENDAR]).drop("null_ship_dates")
+
+
+def validate_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The check after the fact load: its rows and null ship date ids."""
+    return validation.validate(open_tables(spark, data_dir), [FACT])
 
 
 def profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks and N/A markers in Bronze's text and date columns."""
-    bronze = ParquetTables(spark, data_dir)[BRONZE]
+    bronze = open_tables(spark, data_dir)[BRONZE]
     return profiling.profile_text(bronze, sheet_columns(TEXT, DATE))
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, non-numbers and ranges in Bronze's numeric columns."""
-    bronze = ParquetTables(spark, data_dir)[BRONZE]
+    bronze = open_tables(spark, data_dir)[BRONZE]
     return profiling.profile_numbers(bronze, sheet_columns(INTEGER, MONEY))
 
 
 def profile_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Padded values in Silver's text columns."""
-    return profiling.profile_whitespace(ParquetTables(spark, data_dir)[SILVER], sheet_columns(TEXT))
+    return profiling.profile_whitespace(open_tables(spark, data_dir)[SILVER], sheet_columns(TEXT))
 
 
 def find_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze values that do not convert as they stand."""
-    return profiling.cast_failures(ParquetTables(spark, data_dir)[BRONZE])
+    return profiling.cast_failures(open_tables(spark, data_dir)[BRONZE])
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full value list of every Bronze column, which shows quirks that a sample misses."""
-    return profiling.value_counts(ParquetTables(spark, data_dir)[BRONZE], SHEET_COLUMNS)
+    return profiling.value_counts(open_tables(spark, data_dir)[BRONZE], SHEET_COLUMNS)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each Bronze column holds."""
-    return profiling.estimate_cardinality(ParquetTables(spark, data_dir)[BRONZE], SHEET_COLUMNS)
+    return profiling.estimate_cardinality(open_tables(spark, data_dir)[BRONZE], SHEET_COLUMNS)
 
 
 def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural-key values that Silver spells in several ways."""
     key_columns = [name for dimension in DIMENSIONS for name in dimension.key]
-    return profiling.spelling_variants(ParquetTables(spark, data_dir)[SILVER], key_columns)
+    return profiling.spelling_variants(open_tables(spark, data_dir)[SILVER], key_columns)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's nulls in the columns that Gold needs filled."""
-    return constraints.count_nulls(ParquetTables(spark, data_dir)[SILVER])
+    return constraints.count_nulls(open_tables(spark, data_dir)[SILVER])
 
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze values that break their column's length or type."""
-    return constraints.count_domain_violations(ParquetTables(spark, data_dir)[BRONZE])
+    return constraints.count_domain_violations(open_tables(spark, data_dir)[BRONZE])
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uniqueness of the star's six primary and four natural keys."""
-    return constraints.count_repeated_keys(ParquetTables(spark, data_dir))
+    return constraints.count_repeated_keys(open_tables(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orphans of each of the fact's six foreign keys."""
-    return constraints.count_orphans(ParquetTables(spark, data_dir))
+    return constraints.count_orphans(open_tables(spark, data_dir))
 
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts behind those orphan counts, so that they can be repaired."""
-    return validation.orphan_facts(ParquetTables(spark, data_dir))
+    return validation.orphan_facts(open_tables(spark, data_dir))
 
 
 def find_duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows that share customer, product, purchase date and price."""
-    return duplicates.duplicate_sales(ParquetTables(spark, data_dir)[SILVER])
+    return duplicates.duplicate_sales(open_tables(spark, data_dir)[SILVER])
 
 
 def doubled_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts that a replayed append may have doubled."""
-    return duplicates.doubled_facts(ParquetTables(spark, data_dir)[FACT])
+    return duplicates.doubled_facts(open_tables(spark, data_dir)[FACT])
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and arriving contact numbers, grouped by the e-mail addresses that they share."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return duplicates.identity_groups(tables[CUSTOMER], tables[SILVER])
 
 
 def find_unstable_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural keys whose attribute varies within Silver."""
-    return readiness.unstable_attributes(ParquetTables(spark, data_dir)[SILVER])
+    return readiness.unstable_attributes(open_tables(spark, data_dir)[SILVER])
 
 
 def dimension_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored members whose attribute an insert-only merge leaves stale."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return readiness.attribute_drift(tables[SILVER], tables)
 
 
 def customer_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact numbers that Silver holds with several names or e-mails."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return readiness.customer_conflicts(tables[SILVER], tables[CUSTOMER])
 
 
 def unresolved_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each Silver load would lose against the dimensions as stored."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return readiness.unresolved_lookups(tables[SILVER], tables)
 
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of days that the stored calendar lacks."""
-    return readiness.calendar_gaps(ParquetTables(spark, data_dir)[CALENDAR])
+    return readiness.calendar_gaps(open_tables(spark, data_dir)[CALENDAR])

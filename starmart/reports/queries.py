@@ -1,52 +1,51 @@
-"""Each report, run on a folder of Parquet tables."""
+"""Each report, run on the tables in ``data_dir``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.reports import estimates, geography, people, products, shipping, standard, trends
-from starmart.sources.tables import ParquetTables
-from starmart.sources.warehouse import sandbox
+from starmart.sources.warehouse import open_tables, sandbox
 
 
 def revenue_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and average order value by continent."""
-    return standard.revenue_by_continent(ParquetTables(spark, data_dir))
+    return standard.revenue_by_continent(open_tables(spark, data_dir))
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue by purchase month."""
-    return standard.monthly_sales_trend(ParquetTables(spark, data_dir))
+    return standard.monthly_sales_trend(open_tables(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest revenue."""
-    return standard.top_products(ParquetTables(spark, data_dir))
+    return standard.top_products(open_tables(spark, data_dir))
 
 
 def revenue_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue by sales department."""
-    return standard.revenue_by_department(ParquetTables(spark, data_dir))
+    return standard.revenue_by_department(open_tables(spark, data_dir))
 
 
 def shipment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipped against unshipped orders and revenue."""
-    return standard.shipment_status(ParquetTables(spark, data_dir))
+    return standard.shipment_status(open_tables(spark, data_dir))
 
 
 def avg_days_to_ship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average whole days from purchase to shipping."""
-    return standard.avg_days_to_ship(ParquetTables(spark, data_dir))
+    return standard.avg_days_to_ship(open_tables(spark, data_dir))
 
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per continent with year-to-date totals and growth."""
-    return trends.monthly_revenue_growth(ParquetTables(spark, data_dir))
+    return trends.monthly_revenue_growth(open_tables(spark, data_dir))
 
 
 def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue by day of the week."""
-    return trends.sales_by_weekday(ParquetTables(spark, data_dir))
+    return trends.sales_by_weekday(open_tables(spark, data_dir))
 
 
 def quarterly_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,59 +56,59 @@ def quarterly_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_and_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily series of purchases, shipments and open orders."""
-    return shipping.daily_sales_and_backlog(ParquetTables(spark, data_dir))
+    return shipping.daily_sales_and_backlog(open_tables(spark, data_dir))
 
 
 def purchase_to_ship_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase month crossed with ship month."""
-    return shipping.purchase_to_ship_months(ParquetTables(spark, data_dir))
+    return shipping.purchase_to_ship_months(open_tables(spark, data_dir))
 
 
 def days_to_ship_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipping time by priority and channel."""
-    return shipping.days_to_ship_by_priority(ParquetTables(spark, data_dir))
+    return shipping.days_to_ship_by_priority(open_tables(spark, data_dir))
 
 
 def margin_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The margin of each make and model."""
-    return products.margin_by_model(ParquetTables(spark, data_dir))
+    return products.margin_by_model(open_tables(spark, data_dir))
 
 
 def top_products_per_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products of every continent and year."""
-    return products.top_products_per_continent(ParquetTables(spark, data_dir))
+    return products.top_products_per_continent(open_tables(spark, data_dir))
 
 
 def geography_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue from the grand total down to the shop."""
-    return geography.geography_revenue_rollup(ParquetTables(spark, data_dir))
+    return geography.geography_revenue_rollup(open_tables(spark, data_dir))
 
 
 def purchases_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and their revenue by number of purchases."""
-    return people.purchases_per_customer(ParquetTables(spark, data_dir))
+    return people.purchases_per_customer(open_tables(spark, data_dir))
 
 
 def financing_by_credit_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The financed share of revenue by band of credit score."""
-    return people.financing_by_credit_band(ParquetTables(spark, data_dir))
+    return people.financing_by_credit_band(open_tables(spark, data_dir))
 
 
 def salesperson_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every salesperson's rank within their department."""
-    return people.salesperson_ranking(ParquetTables(spark, data_dir))
+    return people.salesperson_ranking(open_tables(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of order value per continent."""
-    return estimates.order_value_quantiles(ParquetTables(spark, data_dir))
+    return estimates.order_value_quantiles(open_tables(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that dominate the fact, with estimated row counts."""
-    return estimates.heavy_members(ParquetTables(spark, data_dir))
+    return estimates.heavy_members(open_tables(spark, data_dir))
 
 
 def approx_customers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per month, quarter, year and overall."""
-    return estimates.customers_by_period(ParquetTables(spark, data_dir))
+    return estimates.customers_by_period(open_tables(spark, data_dir))

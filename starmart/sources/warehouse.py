@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from hashlib import sha256
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,7 @@ from starmart.schema import LAYER_TABLES, Table
 from starmart.session import concurrently
 from starmart.sources.folders import Folder, TemporaryFolder
 from starmart.sources.scratch import Scratch
-from starmart.sources.tables import ParquetTables, read_parquet
+from starmart.sources.tables import ParquetTables, Tables, read_parquet
 
 _DATABASE_OF_LAYER = {"Bronze": "staging", "Silver": "staging", "Gold": "warehouse"}
 _VERSION = re.compile(r"v([0-9]+)")
@@ -124,7 +125,7 @@ class Warehouse:
             return
         name, folder = f"{self.name}_{role}", self.root / role
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(folder)}")
-        stored_at = dict(self.spark.sql(f"DESCRIBE DATABASE {name}").collect())["Location"]
+        stored_at = unquote(self.spark.catalog.getDatabase(name).locationUri)
         if Folder(self.spark, stored_at).path != folder.path:
             raise ValueError(f"database {name} already exists at {stored_at}")
         self._known_databases.add(role)
@@ -180,14 +181,21 @@ class Draft(TemporaryFolder):
         return f"{self.path}/{table.name}/{_FIRST_BATCH}"
 
 
+def open_tables(spark: SparkSession, location: str) -> Tables:
+    """The tables at a location, which is a warehouse or a folder of ``<name>.parquet``."""
+    if set(Folder(spark, location).names()) & set(_DATABASE_OF_LAYER.values()):
+        return Warehouse(spark, location)
+    return ParquetTables(spark, location)
+
+
 def sandbox(
     spark: SparkSession, data_dir: str, copies: Sequence[Table] = ()
-) -> tuple[ParquetTables, Warehouse]:
-    """The tables in a folder, and a warehouse to try loads in that holds ``copies`` of some.
+) -> tuple[Tables, Warehouse]:
+    """The tables at a location, and a warehouse to try loads in that holds ``copies`` of some.
 
     The warehouse lies in the shared scratch folder and lasts as long as the application.
     """
-    source, warehouse = ParquetTables(spark, data_dir), Warehouse(spark, Scratch(spark).path)
+    source, warehouse = open_tables(spark, data_dir), Warehouse(spark, Scratch(spark).path)
     if copies:
         warehouse.replace({table: source[table] for table in copies})
     return source, warehouse

@@ -1,4 +1,4 @@
-"""Each stream, fed by replaying a folder of Parquet tables with a restart after every delivery.
+"""Each stream, fed by replaying the tables in ``data_dir`` with a restart after every delivery.
 
 A function here writes to a sandbox warehouse and returns the table that the stream leaves behind.
 """

@@ -4,21 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from starmart.models import queries as models
 from starmart.plans import queries as plans
-from starmart.quality import queries as quality
-from starmart.reports import queries as reports
+from starmart.registry import QUERIES
 from starmart.schema import DIMENSIONS, FACT, Dimension, Table
 from starmart.statements import STATEMENT_FILES, statement
 from starmart.streaming import queries as streaming
 from tests.compare import assert_ids_follow, assert_same_rows, fetch
 
-FULLY_STATED = {
-    name: query
-    for module in (quality, reports, models, plans, streaming)
-    for name, query in vars(module).items()
-    if name in STATEMENT_FILES
-}
+FULLY_STATED = [name for name in QUERIES if name in STATEMENT_FILES]
 each_dimension = pytest.mark.parametrize("dimension", DIMENSIONS, ids=lambda each: each.label)
 
 
@@ -37,7 +30,7 @@ def members_statement(dimension: Dimension, unstored: bool = False) -> str:
 
 @pytest.mark.parametrize("name", FULLY_STATED)
 def test_query_returns_what_its_statement_does(spark, dataset, name):
-    actual = fetch(FULLY_STATED[name](spark, dataset.folder))
+    actual = fetch(QUERIES[name](spark, dataset.folder))
     assert_same_rows(actual, dataset.sql(statement(name)))
 
 
