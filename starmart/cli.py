@@ -33,7 +33,10 @@ _LOADS: dict[str, tuple[str, _Load]] = {
         "replace Bronze with sheets",
         lambda to, options: bronze.load_bronze(to, options.sheets),
     ),
-    "clean": ("replace Silver from Bronze", lambda to, _: silver.load_silver(to, to[BRONZE])),
+    "clean": (
+        "replace Silver from Bronze",
+        lambda to, options: silver.load_silver(to, to[BRONZE], strict=options.strict),
+    ),
     "refresh-gold": (
         "rebuild the star from Silver",
         lambda to, options: gold.refresh_gold(to, to[SILVER], strict=options.strict),
@@ -75,9 +78,10 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=_run_load, load=_LOADS[name][1])
     for name in ("refresh", "ingest"):
         loads[name].add_argument("sheets", help="folder of CSV sheets")
-    loads["refresh-gold"].add_argument(
-        "--strict", action="store_true", help="refuse the load instead of setting rows aside"
-    )
+    for name in ("clean", "refresh-gold"):
+        loads[name].add_argument(
+            "--strict", action="store_true", help="refuse the load instead of setting rows aside"
+        )
 
     audit = commands.add_parser("audit", help="account for every line of delivered sheets")
     audit.add_argument("sheets", help="folder of CSV sheets")

@@ -34,5 +34,5 @@ def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_revenue_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How that forecast would have done on the last three months."""
+    """How the revenue forecast would have done on the last three months."""
     return forecast.backtest_forecast(open_tables(spark, data_dir))

@@ -61,8 +61,8 @@ def _find_centres(placed: DataFrame, segments: int) -> list[list[float]]:
     training = points.select(array_to_vector(F.col("point")).alias("features"), "shops")
     # k-means can end with an empty cluster; another start almost surely does not.
     for seed in range(_ATTEMPTS):
-        model = KMeans(k=segments, weightCol="shops", maxIter=300, tol=1e-3, seed=seed).fit(training)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
+        k_means = KMeans(k=segments, weightCol="shops", maxIter=300, tol=1e-3, seed=seed)
+        centres = [centre.tolist() for centre in k_means.fit(training).clusterCenters()]
         if placed.select(_nearest(centres)).distinct().count() == segments:
             return centres
     raise RuntimeError(f"k-means found fewer than {segments} segments in {_ATTEMPTS} attempts")

@@ -60,7 +60,7 @@ def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if fits_broadcast(table) or not fits_broadcast(keys):
         return table
-    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+    return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
 
 
 def _hot_hashes(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> dict[str, list[int]]:

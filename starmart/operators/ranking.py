@@ -9,7 +9,7 @@ from starmart.functions.measures import or_zero
 from starmart.operators.lookup import Lookup, look_up
 from starmart.sources.scratch import materialize
 
-BAND_WIDTH = 10_000
+BAND_WIDTH = 1_000
 
 
 def rank_by_amount(

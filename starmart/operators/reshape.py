@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,8 +31,14 @@ def per_column(
     return rows.agg(labelled_rows("column_name", {name: measures(name) for name in columns}))
 
 
-def fill_labels(totals: DataFrame, names: Sequence[str], labels: Iterable[tuple]) -> DataFrame:
-    """One row per label, with its ``totals`` or else zeros. The first of ``names`` is the key."""
-    rows = [F.struct(*map(F.lit, label)) for label in labels]
-    expected = totals.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*rows))).toDF(*names)
-    return expected.join(totals, names[0], "left").fillna(0)
+def literal_rows(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows as part of the plan. ``createDataFrame`` would start Python workers for them."""
+    names = StructType.fromDDL(ddl).names
+    records = F.lit(json.dumps([dict(zip(names, row)) for row in rows], default=str))
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(records, f"array<struct<{ddl}>>")))
+
+
+def fill_labels(totals: DataFrame, ddl: str, labels: Iterable[Sequence]) -> DataFrame:
+    """One row per label, with its ``totals`` or else zeros. A label's first column is its key."""
+    expected = literal_rows(totals.sparkSession, ddl, labels)
+    return expected.join(totals, expected.columns[0], "left").fillna(0)

@@ -41,4 +41,5 @@ def date_of(star: Tables, role: str, how: str = "inner") -> Lookup:
 
 def date_id_of(star: Tables, role: str, how: str = "inner") -> Lookup:
     """The reverse of ``date_of``: gives a sale the calendar id of one of its dates."""
-    return Lookup(star[CALENDAR].select("full_date", "date_id").toDF(role, f"{role}_id"), [role], how)
+    days = star[CALENDAR].select("full_date", "date_id").toDF(role, f"{role}_id")
+    return Lookup(days, [role], how)

@@ -36,6 +36,16 @@ def with_date_ids(sales: DataFrame, star: Tables) -> DataFrame:
     return look_up(sales, *(date_id_of(star, role, "left") for role in DATE_ROLES))
 
 
+def without_member_columns(sales: DataFrame, *dimensions: Dimension) -> DataFrame:
+    """Null the columns that ids have replaced, except in rows with a ``reason`` to be set aside.
+
+    They are most of a row's bytes, and numbering the rows would write them out.
+    """
+    names = [name for dimension in dimensions for name in dimension.columns[1:]]
+    set_aside = F.isnotnull("reason")
+    return sales.withColumns({name: F.when(set_aside, F.col(name)) for name in names})
+
+
 def load_facts(warehouse: Warehouse, silver: DataFrame, dimensions: Tables) -> None:
     """Replace the fact with the sales that resolve in ``dimensions``, which stay unchanged.
 
@@ -46,8 +56,9 @@ def load_facts(warehouse: Warehouse, silver: DataFrame, dimensions: Tables) -> N
     }
     resolved = with_member_ids(with_date_ids(silver, dimensions), ids)
     judged = resolved.withColumn("reason", null_reason(FACT.required[1:]))
+    narrow = without_member_columns(judged, *DIMENSIONS)
     with Scratch(warehouse.spark) as scratch:
-        sales = number_rows(judged, FACT.id, scratch, only=F.isnull("reason"))
+        sales = number_rows(narrow, FACT.id, scratch, only=F.isnull("reason"))
         warehouse.replace(
             {
                 SET_ASIDE_SALES: sales.where(F.isnotnull("reason")),

@@ -22,7 +22,12 @@ from starmart.operators.numbering import last_ids, number_rows
 from starmart.operators.star import natural_key
 from starmart.plans.calendar import build_calendar, missing_days
 from starmart.plans.dimensions import conflict_reason, resolve_members
-from starmart.plans.facts import SET_ASIDE_SALES, with_date_ids, with_member_ids
+from starmart.plans.facts import (
+    SET_ASIDE_SALES,
+    with_date_ids,
+    with_member_ids,
+    without_member_columns,
+)
 from starmart.quality.constraints import enforce_constraints
 from starmart.schema import (
     ATTRIBUTE_DIMENSIONS,
@@ -194,7 +199,8 @@ class _StarLoad:
             "reason", F.coalesce(null_reason(REQUIRED_COLUMNS), conflict)
         )
         is_fact = F.isnull("reason") & F.isnotnull("purchase_date")
-        return number_rows(judged, FACT.id, self.scratch, after=self.last[FACT], only=is_fact)
+        narrow = without_member_columns(judged, CUSTOMER)
+        return number_rows(narrow, FACT.id, self.scratch, after=self.last[FACT], only=is_fact)
 
     def _usable_ids(self, dimension: Dimension, members: DataFrame) -> DataFrame:
         """The drafted ids and the matched stored ones: as many as the load, not the star."""

@@ -15,6 +15,7 @@ from starmart.plans import bronze, calendar, facts, gold, resends, silver, succe
 from starmart.plans.dimensions import load_dimension, merge_dimension
 from starmart.plans.drills import stop_after
 from starmart.plans.end_to_end import refresh_warehouse
+from starmart.plans.losses import account_for_sales
 from starmart.quality import validation
 from starmart.reports.trends import continent_month_activity
 from starmart.schema import (
@@ -90,13 +91,17 @@ def silver_trim_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry Bronze through Silver into Gold and compare the layers' counts."""
-    source, warehouse = sandbox(spark, data_dir)
-    silver.load_silver(warehouse, source[BRONZE])
-    gold.refresh_gold(warehouse, warehouse[SILVER])
+    source, warehouse = _refreshed_from_bronze(spark, data_dir)
     layers = {BRONZE: source[BRONZE], SILVER: warehouse[SILVER], FACT: warehouse[FACT]}
     return validation.reconcile(layers)
 
 
+def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry Bronze into Gold and account for every row: loaded, or lost for which reason."""
+    _, warehouse = _refreshed_from_bronze(spark, data_dir)
+    return account_for_sales(warehouse)
+
+
 def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh every layer from the sheets, and report the star by continent and month."""
     source, warehouse = sandbox(spark, data_dir)
@@ -271,6 +276,13 @@ def _sheet_folder(source: Tables, warehouse: Warehouse) -> str:
     return folder
 
 
+def _refreshed_from_bronze(spark: SparkSession, data_dir: str) -> tuple[Tables, Warehouse]:
+    source, warehouse = sandbox(spark, data_dir)
+    silver.load_silver(warehouse, source[BRONZE])
+    gold.refresh_gold(warehouse, warehouse[SILVER])
+    return source, warehouse
+
+
 def _loaded(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     source, warehouse = sandbox(spark, data_dir)
     load_dimension(warehouse, source[SILVER], dimension)

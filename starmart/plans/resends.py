@@ -39,7 +39,7 @@ def flag_replays(silver: DataFrame, star: Tables) -> DataFrame:
 
 def hold_back_replays(warehouse: Warehouse, silver: DataFrame, star: Tables) -> DataFrame:
     """Return the rows that are safe to append, and keep the others in ``REPLAYED_SALES``."""
-    flagged = materialize(flag_replays(silver, star))
+    flagged = flag_replays(silver, star)
     warehouse.append({REPLAYED_SALES: flagged.where("is_replay")})
     return flagged.where("NOT is_replay").drop("is_replay")
 

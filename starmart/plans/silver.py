@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.errors import refuse_violations
 from starmart.functions.conversion import invalid_columns, row_is_valid, typed_columns
 from starmart.functions.measures import or_zero
 from starmart.operators.lookup import Lookup, look_up
@@ -31,9 +32,24 @@ def rejects(bronze: DataFrame) -> DataFrame:
     return bronze.where(~row_is_valid()).withColumn("bad_columns", invalid_columns())
 
 
-def load_silver(warehouse: Warehouse, bronze: DataFrame, loaded_at: datetime | None = None) -> None:
-    """Replace Silver and its quarantine. A failed load leaves both as they were."""
-    warehouse.replace({QUARANTINE: rejects(bronze), SILVER: clean(bronze, loaded_at)})
+def load_silver(
+    warehouse: Warehouse,
+    bronze: DataFrame,
+    *,
+    strict: bool = False,
+    loaded_at: datetime | None = None,
+) -> None:
+    """Replace Silver and its quarantine. A failed load leaves both as they were.
+
+    With ``strict``, an invalid value raises ``ConstraintViolation`` instead of being quarantined.
+    """
+    with warehouse.draft() as draft:
+        draft.write_all({QUARANTINE: rejects(bronze), SILVER: clean(bronze, loaded_at)})
+        if strict:
+            faults = draft[QUARANTINE].select(F.explode(F.split("bad_columns", ",")).alias("name"))
+            counts = faults.groupBy("name").count().collect()
+            refuse_violations({f"invalid {name}": count for name, count in counts})
+        draft.replace(QUARANTINE, SILVER)
 
 
 def append_silver(warehouse: Warehouse, bronze: DataFrame, batch: str | None = None) -> None:

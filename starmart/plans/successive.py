@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.errors import ConstraintViolation
 from starmart.functions.measures import order_count, total_revenue
-from starmart.operators.reshape import union_all
+from starmart.operators.reshape import literal_rows, union_all
 from starmart.plans.gold import (
     CONFLICTING_NUMBERS,
     LOAD_LOG,
@@ -64,7 +64,7 @@ def refresh_from_each_load(warehouse: Warehouse, silver: DataFrame) -> DataFrame
         faults = broken.get(NULL_ROWS, 0), broken.get(CONFLICTING_NUMBERS, 0)
         state = warehouse[FACT].agg(order_count(), total_revenue()).first()
         outcomes.append((micros, offered_rows, *faults, not broken, *state))
-    table = warehouse.spark.createDataFrame(outcomes, _OUTCOME_SCHEMA)
+    table = literal_rows(warehouse.spark, _OUTCOME_SCHEMA, outcomes)
     return table.withColumn("load_date_time", F.timestamp_micros("load_date_time"))
 
 

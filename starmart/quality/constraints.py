@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +71,8 @@ def count_repeated_keys(star: Tables, tables: Sequence[Table] = STAR) -> DataFra
         )
     )
     labels = [(number, table.name, kind) for number, (table, kind) in enumerate(keys)]
-    return fill_labels(totals, ["key_number", "table_name", "key_kind"], labels).drop("key_number")
+    named = fill_labels(totals, "key_number int, table_name string, key_kind string", labels)
+    return named.drop("key_number")
 
 
 def foreign_key_usage(facts: DataFrame, dimensions: Tables) -> DataFrame:
@@ -102,7 +104,7 @@ def count_orphans(star: Tables) -> DataFrame:
             money_sum(F.when(is_missing, F.col("total_revenue"))).alias("orphan_revenue"),
         )
     )
-    return fill_labels(totals, ["key_name"], zip(FOREIGN_KEYS))
+    return fill_labels(totals, "key_name string", zip(FOREIGN_KEYS))
 
 
 def enforce_constraints(
@@ -113,26 +115,30 @@ def enforce_constraints(
     With ``parents``, the drafted facts' foreign keys must also resolve in them.
     """
     rows = {table: drafted[table] for table in tables}
+    checks = [partial(_null_violations, rows), partial(_unique_violations, rows)]
+    if parents:
+        checks.append(partial(_foreign_key_violations, rows[FACT], parents))
+    found = concurrently(rows[tables[0]].sparkSession, *checks)
+    refuse_violations({name: count for counts in found for name, count in counts.items()})
 
-    def nulls() -> DataFrame:
-        reasons = union_all(
-            rows[table]
-            .where(any_null(table.required))
-            .select(F.concat(F.lit(f"{table.name} "), null_reason(table.required)).alias("name"))
-            for table in tables
+
+def _null_violations(tables: Mapping[Table, DataFrame]) -> dict[str, int]:
+    reasons = union_all(
+        rows.where(any_null(table.required)).select(
+            F.lit(table.name).alias("table_name"), null_reason(table.required).alias("reason")
         )
-        return reasons.groupBy("name").count()
+        for table, rows in tables.items()
+    )
+    counts = reasons.groupBy("table_name", "reason").count().collect()
+    return {f"{table_name} {reason}": count for table_name, reason, count in counts}
+
 
-    def repeats() -> DataFrame:
-        name = F.format_string("%s repeated %s key", "table_name", "key_kind")
-        return count_repeated_keys(rows, tables).select(name, "repeated_keys")
+def _unique_violations(tables: Mapping[Table, DataFrame]) -> dict[str, int]:
+    keys = count_repeated_keys(tables, list(tables)).collect()
+    return {f"{key.table_name} repeated {key.key_kind} key": key.repeated_keys for key in keys}
 
-    def orphans() -> DataFrame:
-        missing = foreign_key_usage(rows[FACT], parents).where("is_missing")
-        name = F.concat(F.lit(f"{FACT.name} unresolved "), "key_name")
-        return missing.groupBy(name).sum("order_count")
 
-    checks = [nulls, repeats, orphans] if parents else [nulls, repeats]
-    spark = rows[tables[0]].sparkSession
-    found = concurrently(spark, *(lambda check=check: check().collect() for check in checks))
-    refuse_violations({name: count for counts in found for name, count in counts})
+def _foreign_key_violations(facts: DataFrame, parents: Tables) -> dict[str, int]:
+    missing = foreign_key_usage(facts, parents).where("is_missing")
+    counts = missing.groupBy("key_name").sum("order_count").collect()
+    return {f"{FACT.name} unresolved {key_name}": count for key_name, count in counts}

@@ -1,16 +1,17 @@
-"""Sales and customers that may be the same. Nothing is removed; these jobs only report."""
+"""Sales and members that may be the same. Nothing is removed; these jobs only report."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import fold, folded
+from starmart.functions.text import fold, folded, match_key
 from starmart.operators.components import connected_components
 from starmart.operators.lookup import Lookup, look_up
 from starmart.operators.reshape import union_all
-from starmart.schema import FACT, SALE_IDENTITY, SALE_TEXT, TEXT
+from starmart.schema import DIMENSIONS, FACT, SALE_IDENTITY, SALE_TEXT, TEXT
 from starmart.sources.scratch import Scratch, materialize
+from starmart.sources.tables import Tables
 
 
 def duplicate_sales(silver: DataFrame) -> DataFrame:
@@ -24,25 +25,28 @@ def duplicate_sales(silver: DataFrame) -> DataFrame:
 
 
 def doubled_facts(facts: DataFrame) -> DataFrame:
-    """The facts that equal an earlier one in all but their id, as a replayed append leaves them.
-
-    Groups are counted and joined back, since a window would send all copies to one task.
-    """
+    """The facts that equal an earlier one in all but their id, as after a replayed append."""
     # Inside a struct, null equals null in a join as it does in a grouping.
     content = F.struct(
         *(fold(each.name) if each.type == TEXT else each.name for each in FACT.fields[1:])
     )
     rows = facts.select(FACT.id, content.alias("content"))
-    groups = (
-        rows.groupBy("content")
-        .agg(F.min(FACT.id).alias("original_sale_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    return (
-        look_up(rows, Lookup(materialize(groups), ["content"], "inner"))
-        .where(F.col(FACT.id) != F.col("original_sale_id"))
-        .select(FACT.id, "original_sale_id", "copies", "content.sale_price")
+    repeats = _later_copies(rows, ["content"], FACT.id, "original_sale_id")
+    return repeats.select(FACT.id, "original_sale_id", "copies", "content.sale_price")
+
+
+def repeated_members(star: Tables) -> DataFrame:
+    """The members that repeat another's folded natural key, with the id that loads use instead."""
+    members = union_all(
+        star[dimension].select(
+            F.lit(dimension.label).alias("dimension"),
+            match_key(dimension.key).alias("key"),
+            F.col(dimension.id).alias("member_id"),
+        )
+        for dimension in DIMENSIONS
     )
+    repeats = _later_copies(members, ["dimension", "key"], "member_id", "kept_id")
+    return repeats.select("dimension", "member_id", "kept_id")
 
 
 def identity_groups(*customers: DataFrame) -> DataFrame:
@@ -70,6 +74,20 @@ def identity_groups(*customers: DataFrame) -> DataFrame:
     )
 
 
+def _later_copies(rows: DataFrame, key: list[str], id_column: str, first_id: str) -> DataFrame:
+    """The rows whose key also has a smaller id, with the least one and the key's ``copies``.
+
+    Groups are counted and joined back, since a window would send all copies to one task.
+    """
+    groups = (
+        rows.groupBy(*key)
+        .agg(F.min(id_column).alias(first_id), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    repeated = look_up(rows, Lookup(materialize(groups), key, "inner"))
+    return repeated.where(F.col(id_column) != F.col(first_id))
+
+
 def _shared_address_links(contacts: DataFrame, scratch: Scratch) -> DataFrame:
     """Link each number to the least one with the same address: n links, not n squared pairs."""
     addressed = contacts.where(F.col("email").contains("@"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.conversion import NOT_AVAILABLE, is_valid, parse_date, parse_number
@@ -67,22 +68,30 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def cast_failures(bronze: DataFrame) -> DataFrame:
-    """The numbers and dates that do not convert as they stand, and whether Silver repairs them.
+    """The numbers and dates that do not convert as they stand, and whether Silver repairs them."""
+    is_date = F.col("column_name").isin(sheet_columns(DATE))
+    converts = F.when(is_date, F.isnotnull(parse_date(F.trim("raw_value"))))
+    fails = ~converts.otherwise(F.col("is_valid"))
+    # Tying the test to the count keeps Catalyst from pushing it down to every row.
+    failing = _judged_values(bronze).where(F.when(F.col("total_rows") > 0, fails))
+    return failing.withColumnRenamed("is_valid", "repairable")
 
-    Values are counted first, so each distinct one is parsed once.
+
+def value_formats(bronze: DataFrame) -> DataFrame:
+    """The formats in which numbers and dates are written, with every digit shown as 9.
+
+    A few dozen rows show what the full value list hides, such as a period after every date.
     """
-    columns = sheet_columns(INTEGER, MONEY, DATE)
-    name, value = F.col("column_name"), F.col("raw_value")
-    valid = F.coalesce(
-        *(F.when(name == column, is_valid(SHEET_FIELDS[column], value)) for column in columns)
-    )
-    is_date = name.isin(sheet_columns(DATE))
-    fails = F.when(is_date, F.isnull(parse_date(F.trim(value)))).otherwise(~valid)
-    # Judging inside an aggregate keeps Catalyst from pushing the parse down to every row.
+    any_digit = F.translate("raw_value", string.digits, "9" * len(string.digits))
+    invalid_rows = F.sum(F.when(F.col("is_valid"), 0).otherwise(F.col("total_rows")))
     return (
-        value_counts(bronze, columns)
-        .where(value.isNotNull() & F.when(F.col("total_rows") > 0, fails))
-        .withColumn("repairable", valid)
+        _judged_values(bronze)
+        .groupBy("column_name", any_digit.alias("format"))
+        .agg(
+            *sums("total_rows"),
+            invalid_rows.alias("invalid_rows"),
+            F.min("raw_value").alias("example"),
+        )
     )
 
 
@@ -111,4 +120,16 @@ def estimate_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name")
         .agg(*sums("non_null_rows"), distinct_estimate("sketch").alias("approx_distinct"))
     )
-    return fill_labels(totals, ["column_name"], zip(columns))
+    return fill_labels(totals, "column_name string", zip(columns))
+
+
+def _judged_values(bronze: DataFrame) -> DataFrame:
+    """The distinct raw numbers and dates with ``is_valid``, so that each is parsed only once."""
+    columns = sheet_columns(INTEGER, MONEY, DATE)
+    value = F.col("raw_value")
+    verdicts = [
+        F.when(F.col("column_name") == name, is_valid(SHEET_FIELDS[name], value))
+        for name in columns
+    ]
+    counts = value_counts(bronze, columns).where(value.isNotNull())
+    return counts.withColumn("is_valid", F.coalesce(*verdicts))

@@ -70,6 +70,11 @@ def find_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.cast_failures(open_tables(spark, data_dir)[BRONZE])
 
 
+def profile_value_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats of Bronze's numbers and dates, and how many rows of each are invalid."""
+    return profiling.value_formats(open_tables(spark, data_dir)[BRONZE])
+
+
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full value list of every Bronze column, which shows quirks that a sample misses."""
     return profiling.value_counts(open_tables(spark, data_dir)[BRONZE], SHEET_COLUMNS)
@@ -101,13 +106,18 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.count_repeated_keys(open_tables(spark, data_dir))
 
 
+def repeated_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members that repeat a natural key, so that they can be merged."""
+    return duplicates.repeated_members(open_tables(spark, data_dir))
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orphans of each of the fact's six foreign keys."""
     return constraints.count_orphans(open_tables(spark, data_dir))
 
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts behind those orphan counts, so that they can be repaired."""
+    """The facts with a broken foreign key, so that they can be repaired."""
     return validation.orphan_facts(open_tables(spark, data_dir))
 
 

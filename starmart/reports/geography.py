@@ -7,28 +7,44 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import order_count, total_revenue
 from starmart.functions.text import folded
-from starmart.operators.lookup import look_up
-from starmart.operators.star import via
+from starmart.operators.lookup import Lookup, look_up
 from starmart.schema import CUSTOMER, FACT, LOCATION
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import Tables
 
+_DEPTHS = range(len(LOCATION.key) + 1)
+_NODES = [f"node_{depth}" for depth in _DEPTHS]
+
 
 def geography_revenue_rollup(star: Tables) -> DataFrame:
     """Orders, exact distinct customers and revenue from the grand total down to each shop.
 
     ``depth`` is the number of place columns in use. The large shuffle is keyed by place and
-    customer together, so neither the grand total nor a busy shop lands on one task.
+    customer together, so neither the grand total nor a busy shop lands on one task. It holds
+    each fact once per depth, so places travel as numbers and get their names afterwards.
     """
+    places = _places(star[LOCATION])
     facts = star[FACT].select(LOCATION.id, CUSTOMER.id, "sale_price")
-    depth = len(LOCATION.key) - F.bit_count(F.grouping_id())
-    return (
-        look_up(facts, via(star, LOCATION.id, *folded(*LOCATION.key)))
-        .rollup(*LOCATION.key)
-        .agg(
-            depth.alias("depth"),
-            order_count(),
-            F.count_distinct(CUSTOMER.id).alias("customers"),
-            total_revenue(),
-        )
-        .select("depth", *LOCATION.key, "order_count", "customers", "total_revenue")
+    totals = (
+        look_up(facts, Lookup(places.select(LOCATION.id, *_NODES), [LOCATION.id], "inner"))
+        .select(CUSTOMER.id, "sale_price", F.posexplode(F.array(*_NODES)).alias("depth", "node"))
+        .groupBy("depth", F.col("node").alias(LOCATION.id))
+        .agg(order_count(), F.count_distinct(CUSTOMER.id).alias("customers"), total_revenue())
     )
+    names = [
+        F.when(F.col("depth") > level, F.col(name)).alias(name)
+        for level, name in enumerate(LOCATION.key)
+    ]
+    named = totals.join(places, LOCATION.id, "left")
+    return named.select("depth", *names, "order_count", "customers", "total_revenue")
+
+
+def _places(locations: DataFrame) -> DataFrame:
+    """The folded locations with their node at each depth: the least location id below it."""
+    places = locations.select(LOCATION.id, *folded(*LOCATION.key))
+
+    def nodes(depth: int) -> Lookup:
+        path = LOCATION.key[:depth]
+        return Lookup(places.groupBy(*path).agg(F.min(LOCATION.id).alias(_NODES[depth])), path)
+
+    return materialize(look_up(places.withColumn(_NODES[0], F.lit(0)), *map(nodes, _DEPTHS[1:])))

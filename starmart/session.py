@@ -14,6 +14,8 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The default timestamp encoding has no statistics, so a filter on the load could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A Gold load compiles more than the default 100 classes, and every load compiles the same.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of each column expression triples the time to build a wide plan.

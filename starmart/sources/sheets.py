@@ -16,12 +16,13 @@ from starmart.operators.lookup import Lookup, look_up
 from starmart.schema import BRONZE, SHEET_COLUMNS
 from starmart.sources.scratch import materialize
 
-LINES_PER_CHUNK = 500_000
+LINES_PER_CHUNK = 50_000
 
 # Possessive quantifiers keep matching linear, whatever the length of the line.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(SHEET_COLUMNS) - 1}}}\z"
-_DIALECT = {"escape": '"', "nullValue": r"\N"}
+# The parser's second escape character, NUL by default, is set to one that no line can hold.
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": "\n", "nullValue": r"\N"}
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _HEADER_LINE = 1
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -33,9 +34,9 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     Pass ``spark.read`` or ``spark.readStream``. Headers and blank lines are skipped. A sheet is
     one file, or a folder ``sheet=<name>`` of files that each start with a header.
     """
-    # No line holds a line break, so with it as the separator the whole line is one field.
+    # No line holds a line break, so with those as the special characters it is one plain field.
     lines = reader.schema("raw_line string").csv(
-        folder, header=True, sep="\n", quote="", escape="", recursiveFileLookup=True
+        folder, header=True, sep="\n", quote="\r", escape="\r", recursiveFileLookup=True
     )
     return lines.select(_sheet_name(F.col("_metadata.file_path")).alias("file_name"), "raw_line")
 
@@ -122,15 +123,14 @@ def restore_sheets(
 
 
 def _sheet_name(uri: Column) -> Column:
-    path = _unescape(uri)
-    partition = F.regexp_extract(path, "/sheet=([^/]+)/", 1)
+    partition = F.substring_index(F.substring_index(uri, "/sheet=", -1), "/", 1)
     return (
-        F.when(partition == "", F.substring_index(path, "/", -1))
+        F.when(~uri.contains("/sheet="), _unescape(F.substring_index(uri, "/", -1)))
         .when(partition == _UNNAMED_PARTITION, "")
-        .otherwise(_unescape(partition))
+        .otherwise(_unescape(_unescape(partition)))  # Escaped as a folder name, then as a URI.
     )
 
 
 def _unescape(text: Column) -> Column:
     """Undo percent-encoding. In a path, unlike in a web form, a plus sign is no space."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

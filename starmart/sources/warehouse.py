@@ -30,7 +30,6 @@ from starmart.sources.tables import ParquetTables, Tables, read_parquet
 
 _DATABASE_OF_LAYER = {"Bronze": "staging", "Silver": "staging", "Gold": "warehouse"}
 _VERSION = re.compile(r"v([0-9]+)")
-_FIRST_BATCH = "base"
 
 
 class Warehouse:
@@ -46,27 +45,21 @@ class Warehouse:
         self.name = name or f"sales_{sha256(self.root.path.encode()).hexdigest()[:12]}"
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", self.name):
             raise ValueError(f"not a database name: {self.name!r}")
-        self._known_databases: set[str] = set()
-        self._known_tables: set[Table] = set()
+        self._checked_databases: set[str] = set()
+        self._registered_at: dict[Table, str] = {}
 
     def __getitem__(self, table: Table) -> DataFrame:
-        self.create([table])
+        """The table as it stands now, whichever process wrote it last."""
+        self._register(table)
         return self.spark.table(self.catalog_name(table))
 
     def catalog_name(self, table: Table) -> str:
         return f"{self.name}_{_DATABASE_OF_LAYER[table.layer]}.{table.name}"
 
     def create(self, tables: Iterable[Table] = LAYER_TABLES) -> None:
-        """Create the databases and tables that are absent. Existing ones stay as they are."""
+        """Create the databases and tables that are absent. Stored rows stay as they are."""
         for table in tables:
-            if table not in self._known_tables:
-                self._create_database(_DATABASE_OF_LAYER[table.layer])
-                self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {self.catalog_name(table)} ({table.ddl}) "
-                    "USING parquet OPTIONS (recursiveFileLookup 'true') "
-                    f"LOCATION {_quoted(self._version(table).create())}"
-                )
-                self._known_tables.add(table)
+            self._register(table)
 
     def draft(self) -> Draft:
         return Draft(self)
@@ -92,11 +85,8 @@ class Warehouse:
     def clear(self, *tables: Table) -> None:
         """Empty the tables in the order given, keeping their schemas."""
         for table in tables:
-            self._point(table, self._version(table, ahead=1).create())
-
-    def batch_rows(self, table: Table, batch: str) -> DataFrame:
-        """The rows that a named batch appended to a table."""
-        return read_parquet(self.spark, table, f"{self._version(table).path}/{batch}")
+            self._version(table, ahead=1).create()
+            self._register(table)
 
     def upsert(self, table: Table, changes: DataFrame, key: Sequence[str], part: Column) -> None:
         """Replace or insert rows by ``key``, rewriting only the partitions that they touch.
@@ -118,17 +108,29 @@ class Warehouse:
         merged.write.option("partitionOverwriteMode", "dynamic").parquet(
             path, mode="overwrite", partitionBy="part"
         )
-        self._refresh(table)
+        self._register(table)
 
-    def _create_database(self, role: str) -> None:
-        if role in self._known_databases:
-            return
-        name, folder = f"{self.name}_{role}", self.root / role
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(folder)}")
-        stored_at = unquote(self.spark.catalog.getDatabase(name).locationUri)
-        if Folder(self.spark, stored_at).path != folder.path:
-            raise ValueError(f"database {name} already exists at {stored_at}")
-        self._known_databases.add(role)
+    def adopt_version(self, table: Table, folder: Folder) -> None:
+        """Move a folder of batches in as the table's whole content."""
+        folder.move_to(self._version(table, ahead=1))
+        self._register(table)
+
+    def adopt_batch(self, table: Table, folder: Folder, batch: str) -> None:
+        """Move a folder of Parquet files in as a batch, unless the table has that batch."""
+        target = self._batch(table, batch)
+        if not target.exists():
+            folder.move_to(target)
+        self._register(table)
+
+    def batch_rows(self, table: Table, batch: str) -> DataFrame:
+        """The rows that a named batch appended to a table."""
+        return read_parquet(self.spark, table, self._batch(table, batch).path)
+
+    def _batch(self, table: Table, batch: str) -> Folder:
+        # Spark would skip a folder whose name starts with an underscore or a period.
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", batch):
+            raise ValueError(f"not a batch name: {batch!r}")
+        return self._version(table) / batch
 
     def _version(self, table: Table, ahead: int = 0) -> Folder:
         """The folder of the table's current version, or of a later one."""
@@ -137,13 +139,31 @@ class Warehouse:
         current = max((int(match[1]) for match in matches), default=0)
         return folder / f"v{current + ahead:06d}"
 
-    def _point(self, table: Table, version: Folder) -> None:
-        self.create([table])
-        self.spark.sql(f"ALTER TABLE {self.catalog_name(table)} SET LOCATION {_quoted(version)}")
+    def _register(self, table: Table) -> None:
+        """Make the catalog show the files of the table's current version."""
+        name, version = self.catalog_name(table), self._version(table).create()
+        if self._registered_at.get(table) == version.path:
+            self.spark.catalog.refreshTable(name)
+            return
+        self._create_database(_DATABASE_OF_LAYER[table.layer])
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(version)}")
+        else:
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet "
+                f"OPTIONS (recursiveFileLookup 'true') LOCATION {_quoted(version)}"
+            )
+        self._registered_at[table] = version.path
 
-    def _refresh(self, table: Table) -> None:
-        self.create([table])
-        self.spark.catalog.refreshTable(self.catalog_name(table))
+    def _create_database(self, role: str) -> None:
+        if role in self._checked_databases:
+            return
+        name, folder = f"{self.name}_{role}", self.root / role
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(folder)}")
+        stored_at = unquote(self.spark.catalog.getDatabase(name).locationUri)
+        if Folder(self.spark, stored_at).path != folder.path:
+            raise ValueError(f"database {name} already exists at {stored_at}")
+        self._checked_databases.add(role)
 
 
 class Draft(TemporaryFolder):
@@ -152,6 +172,7 @@ class Draft(TemporaryFolder):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.spark, f"{warehouse.root.path}/drafts")
         self._warehouse = warehouse
+        self._own_batch = uuid4().hex
 
     def __getitem__(self, table: Table) -> DataFrame:
         return read_parquet(self.spark, table, self._rows_path(table))
@@ -165,25 +186,22 @@ class Draft(TemporaryFolder):
     def replace(self, *tables: Table) -> None:
         """Publish the drafted rows as the whole content of the tables, in the order given."""
         for table in tables:
-            version = self._warehouse._version(table, ahead=1)
-            (self / table.name).move_to(version)
-            self._warehouse._point(table, version)
+            self._warehouse.adopt_version(table, self / table.name)
 
     def append(self, *tables: Table, batch: str | None = None) -> None:
-        """Publish the drafted rows as one more batch of each table that lacks that batch."""
+        """Publish the drafted rows as one more batch of the tables, in the order given."""
         for table in tables:
-            target = self._warehouse._version(table) / (batch or uuid4().hex)
-            if not target.exists():
-                Folder(self.spark, self._rows_path(table)).move_to(target)
-            self._warehouse._refresh(table)
+            rows = Folder(self.spark, self._rows_path(table))
+            self._warehouse.adopt_batch(table, rows, batch or self._own_batch)
 
     def _rows_path(self, table: Table) -> str:
-        return f"{self.path}/{table.name}/{_FIRST_BATCH}"
+        return f"{self.path}/{table.name}/{self._own_batch}"
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
     """The tables at a location, which is a warehouse or a folder of ``<name>.parquet``."""
-    if set(Folder(spark, location).names()) & set(_DATABASE_OF_LAYER.values()):
+    folder = Folder(spark, location)
+    if any((folder / role).exists() for role in set(_DATABASE_OF_LAYER.values())):
         return Warehouse(spark, location)
     return ParquetTables(spark, location)
 

@@ -20,18 +20,20 @@ BRONZE_BY_FILE = Table(
 )
 
 
-def feed_bronze(warehouse: Warehouse, sheet_folder: str, every: str | None = None) -> StreamingQuery:
+def feed_bronze(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each sheet that arrives in a folder once, with its name; keep bad lines aside."""
 
     def land(lines: DataFrame, batch: str) -> None:
         malformed = lines.where(~is_well_formed())
         warehouse.append({MALFORMED_LINES: malformed, BRONZE_BY_FILE: parse_lines(lines)}, batch)
 
-    lines = read_lines(warehouse.spark.readStream, sheet_folder)
+    lines = read_lines(warehouse.spark.readStream, folder)
     return start_batches(warehouse, "bronze", lines, land, every)
 
 
-def feed_silver(warehouse: Warehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
+def feed_silver(
+    warehouse: Warehouse, bronze: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Clean a stream of Bronze rows into Silver. Invalid rows go to the quarantine."""
     return start_batches(warehouse, "silver", bronze, partial(append_silver, warehouse), every)
 

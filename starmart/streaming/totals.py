@@ -123,7 +123,9 @@ def track_shop_totals(
     return _start_updates(warehouse, SHOP_TOTALS, totals, store, _LARGE_STATE, every)
 
 
-def track_sales(warehouse: Warehouse, silver: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_sales(
+    warehouse: Warehouse, silver: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep one ``SALE_STATE`` row per sale across repeats and re-sends in a Silver stream."""
     sales = (
         silver.dropna(subset=list(SALE_IDENTITY))

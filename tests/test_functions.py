@@ -23,7 +23,8 @@ from tests.sales import frame
 
 
 def evaluate(spark, expression, ddl, rows) -> list:
-    return [row["result"] for row in fetch(frame(spark, ddl, rows).withColumn("result", expression))]
+    results = frame(spark, ddl, rows).select(expression.alias("result"))
+    return [row["result"] for row in fetch(results)]
 
 
 def python_integer(text: str) -> int | None:

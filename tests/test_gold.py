@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -156,6 +157,21 @@ def test_each_load_is_appended_once_wherever_it_stops(spark, warehouse, step):
     assert values(first_buyer, "customer_surname", "shop_age") == [("One", 5)] * 2
 
 
+def test_refresh_is_exact_when_tasks_fail_once(spark, warehouse):
+    @F.udf("boolean")
+    def survives(_number):
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("planned failure")
+        return True
+
+    silver = silver_of(spark, SALES * 5).repartition(2).checkpoint()
+    gold.refresh_gold(warehouse, silver.where(survives("customer_contact_number")))
+    assert_ids_follow(number for (number,) in values(warehouse[FACT], FACT.id))
+    assert values(flatten(warehouse), "customer_name", "sale_price") == sorted(
+        (sale["customer_name"], sale["sale_price"]) for sale in SALES * 5
+    )
+
+
 def test_cleared_star_numbers_from_one_again(spark, star):
     gold.clear_gold(star)
     assert not star_files(star)

@@ -36,7 +36,7 @@ def star_of(spark, tables: dict) -> dict:
         (models.shipment_likelihood_model, "baseline_probability", 2, 1.02),
     ],
 )
-def test_shipping_models_keep_up_with_group_means(spark, dataset, query, baseline, power, allowance):
+def test_shipping_models_match_group_means(spark, dataset, query, baseline, power, allowance):
     scored = query(spark, dataset.folder)
     target = scored.columns[2]
     expected = dataset.sql(f"FROM ({statement('shipping_baselines')}) ORDER BY sale_id")
@@ -156,7 +156,8 @@ def test_every_country_with_sales_gets_three_months(spark, dataset):
         SELECT DISTINCT continent, country_or_state, unnest([1, 2, 3]) AS months_ahead
         FROM ({statement("dated_facts")}) JOIN ({statement("folded_locations")}) USING (location_id)
     """)
-    assert_same_rows(forecast, expected, ignore=["month_start", "history_months", "forecast_revenue"])
+    predicted = ["month_start", "history_months", "forecast_revenue"]
+    assert_same_rows(forecast, expected, ignore=predicted)
     assert all(row["forecast_revenue"] >= 0 for row in forecast)
 
 

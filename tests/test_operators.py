@@ -39,7 +39,8 @@ def half_identical_rows(spark):
 def test_salted_lookup_equals_a_plain_join(spark, no_broadcast, many_partitions, how):
     rows = half_identical_rows(spark)
     table = spark.range(30_000).selectExpr("id AS key", "id * 2 AS found")
-    assert values(look_up(rows, Lookup(table, ["key"], how))) == values(rows.join(table, "key", how))
+    salted = look_up(rows, Lookup(table, ["key"], how))
+    assert values(salted) == values(rows.join(table, "key", how))
 
 
 def test_lookup_spreads_identical_rows_of_a_hot_key(spark, no_broadcast, many_partitions):
@@ -117,8 +118,9 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, scratch):
 
 
 def test_heavy_keys_survive_merging_many_full_sketches(spark, many_partitions):
-    key = F.expr("CASE WHEN id < 3000 THEN -1 WHEN id % 90 = 0 THEN -2 WHEN id % 210 = 1 THEN -3 END")
-    rows = spark.range(0, 300_000, 1, 30).select(F.coalesce(key, "id").alias("key"))
+    rows = spark.range(0, 300_000, 1, 30).selectExpr(
+        "if(id < 3000, -1, if(id % 90 = 0, -2, if(id % 210 = 1, -3, id))) AS key"
+    )
     exact = Counter(key for (key,) in values(rows))
     found = dict(values(heavy_keys(rows, {"name": F.col("key")}, 0.0075), "key", "approx_rows"))
     assert found == pytest.approx({-1: exact[-1], -2: exact[-2]}, abs=300_000 * 0.0075 / 7)

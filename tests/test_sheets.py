@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from starmart import ConstraintViolation
 from starmart.plans import bronze, silver
 from starmart.schema import BRONZE, SHEET_LINES, SILVER
 from starmart.session import temporary_settings
@@ -33,6 +36,23 @@ def test_fields_keep_what_was_written(spark):
     assert parsed == [{value} for value in expected.values()]
 
 
+def test_any_text_survives_the_trip_through_a_sheet(spark, warehouse, tmp_path):
+    chance = random.Random(4)
+    alphabet = ['"', ",", "\\", " ", "\t", "\0", "#", "'", "a", "💻", "\N{BYTE ORDER MARK}"]
+    sales = [
+        tuple("".join(chance.choices(alphabet, k=chance.randrange(5))) for _ in range(29))
+        for _ in range(2_000)
+    ]
+
+    def written(text: str) -> str:
+        needs_quotes = not text or '"' in text or "," in text
+        return '"' + text.replace('"', '""') + '"' if needs_quotes else text
+
+    lines = [",".join(map(written, sale)) for sale in sales]
+    bronze.load_bronze(warehouse, write_sheet(tmp_path / "in", "sales.csv", lines))
+    assert values(warehouse[BRONZE]) == sorted(sales)
+
+
 def test_malformed_lines_are_kept_aside_with_their_file(spark, warehouse, tmp_path):
     malformed = [LINES[0] + ",", LINES[0][:40], '"' + LINES[0], LINES[0].replace("M1", 'M1"')]
     folder = write_sheet(tmp_path / "in", "day 1+2%.csv", [*malformed, "", *LINES])
@@ -79,6 +99,9 @@ def test_silver_is_typed_and_replaced_on_a_rerun(spark, warehouse, tmp_path):
         ("1e3", "sale_price,purchase_date")
     ]
 
+    with pytest.raises(ConstraintViolation) as refusal:
+        silver.load_silver(warehouse, warehouse[BRONZE], strict=True)
+    assert refusal.value.violations == {"invalid sale_price": 1, "invalid purchase_date": 1}
     unreadable = warehouse[BRONZE].withColumn("ram", F.raise_error("planned").cast("string"))
     with pytest.raises(Exception, match="planned"):
         silver.load_silver(warehouse, unreadable)

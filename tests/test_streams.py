@@ -87,11 +87,16 @@ def test_a_closed_day_is_published_once_and_never_changes(warehouse, deliver):
 
     in_time, too_late = (SALES[index] | {"load_date_time": SECOND_LOAD} for index in (5, 0))
     deliver(daily_close.close_days, [in_time, too_late])
-    closed = [(date(2024, 2, 20), 1, 1000), (date(2024, 2, 29), 2, 2900), (date(2024, 3, 16), 1, 1000)]
+    closed = [
+        (date(2024, 2, 20), 1, 1000),
+        (date(2024, 2, 29), 2, 2900),
+        (date(2024, 3, 16), 1, 1000),
+    ]
     assert values(warehouse[daily_close.CLOSED_DAYS]) == closed
 
     forget_last_commit(warehouse)
     deliver(daily_close.close_days, [SALES[2]])
     assert values(warehouse[daily_close.CLOSED_DAYS]) == closed
     assert values(warehouse[daily_close.CORRECTIONS], "customer_name") == [("Ari",), ("Cy",)]
-    assert values(daily_close.daily_ledger(warehouse))[-1] == (date(2024, 3, 21), 2, 901, 0, 0, False)
+    last_day = values(daily_close.daily_ledger(warehouse))[-1]
+    assert last_day == (date(2024, 3, 21), 2, 901, 0, 0, False)

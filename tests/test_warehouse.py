@@ -47,6 +47,21 @@ def test_location_alone_is_enough_to_reopen(spark, tmp_path):
     assert values(Warehouse(spark, location, "reopened")[ITEMS]) == [(2, "new"), (3, "by name")]
 
 
+def test_a_reader_sees_what_another_writer_published(spark, warehouse):
+    reader = Warehouse(spark, warehouse.root.path, "reader")
+    assert reader[ITEMS].isEmpty()
+    warehouse.replace({ITEMS: items(spark, (1, "a"))})
+    assert values(reader[ITEMS]) == [(1, "a")]
+    warehouse.append({ITEMS: items(spark, (2, "b"))})
+    assert values(reader[ITEMS]) == [(1, "a"), (2, "b")]
+
+
+@pytest.mark.parametrize("batch", ["_hidden", "../elsewhere", "day=1"])
+def test_a_batch_name_that_would_lose_the_rows_is_refused(spark, warehouse, batch):
+    with pytest.raises(ValueError, match="not a batch name"):
+        warehouse.append({ITEMS: items(spark, (1, "a"))}, batch)
+
+
 def test_failed_replace_changes_no_table_and_leaves_no_draft(spark, warehouse):
     warehouse.replace({ITEMS: items(spark, (1, "a")), NOTES: items(spark, (1, "a"))})
     failing = spark.range(1).select("id", F.raise_error("planned failure").alias("label"))
