@@ -21,8 +21,7 @@ _POSITION_MASK = (1 << 33) - 1
 def last_ids(stored: Tables, *tables: Table) -> dict[Table, int]:
     """The largest stored id of each table, 0 for an empty one."""
     ids = union_all(
-        stored[table].select(F.lit(table.name).alias("name"), F.col(table.id).alias("id"))
-        for table in tables
+        stored[table].selectExpr(f"'{table.name}' AS name", f"{table.id} AS id") for table in tables
     )
     largest = dict(ids.groupBy("name").max("id").collect())
     return {table: largest.get(table.name, 0) for table in tables}
@@ -58,10 +57,15 @@ def number_rows(
     placed = scratch.materialize(
         rows.withColumns({"_part": F.spark_partition_id(), "_position": position})
     )
+    number = _wanted_in_earlier_parts(placed) + F.col("_position") + (after + 1)
+    numbered = placed.withColumn(column, F.when(F.col("_wanted"), number))
+    return numbered.drop("_wanted", "_part", "_position")
+
 
+def _wanted_in_earlier_parts(placed: DataFrame) -> Column:
+    if len(placed.inputFiles()) <= 1:
+        return F.lit(0)
     sizes = dict(placed.where("_wanted").groupBy("_part").count().collect())
     earlier_sizes = (sizes.get(part, 0) for part in range(max(sizes, default=0)))
-    starts = json.dumps(list(accumulate(earlier_sizes, initial=after + 1)))
-    number = F.get(F.from_json(F.lit(starts), "array<bigint>"), "_part") + F.col("_position")
-    numbered = placed.withColumn(column, F.when(F.col("_wanted"), number))
-    return numbered.drop("_wanted", "_part", "_position")
+    offsets = json.dumps(list(accumulate(earlier_sizes, initial=0)))
+    return F.get(F.from_json(F.lit(offsets), "array<bigint>"), "_part")

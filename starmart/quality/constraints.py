@@ -52,12 +52,7 @@ def count_repeated_keys(star: Tables, tables: Sequence[Table] = STAR) -> DataFra
     keys += [(table, "natural") for table in tables if isinstance(table, Dimension)]
     # All keys share one shuffle, in which a number stands for the table and the kind of key.
     values = union_all(
-        star[table].select(
-            F.lit(number).alias("key_number"),
-            (F.col(table.id) if kind == "primary" else F.lit(None)).alias("id"),
-            (match_key(table.key) if kind == "natural" else F.lit(None)).alias("text"),
-        )
-        for number, (table, kind) in enumerate(keys)
+        _key_values(star[table], table, kind, number) for number, (table, kind) in enumerate(keys)
     )
     totals = (
         values.groupBy(*values.columns)
@@ -122,6 +117,14 @@ def enforce_constraints(
     refuse_violations({name: count for counts in found for name, count in counts.items()})
 
 
+def _key_values(rows: DataFrame, table: Table, kind: str, number: int) -> DataFrame:
+    """A key as either ``id`` or ``text``, so that keys of both kinds can be stacked."""
+    label = f"{number} AS key_number"
+    if kind == "primary":
+        return rows.selectExpr(label, f"{table.id} AS id", "NULL AS text")
+    return rows.select(F.expr(label), F.expr("NULL AS id"), match_key(table.key).alias("text"))
+
+
 def _null_violations(tables: Mapping[Table, DataFrame]) -> dict[str, int]:
     reasons = union_all(
         rows.where(any_null(table.required)).select(

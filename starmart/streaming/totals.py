@@ -77,15 +77,15 @@ LOAD_CHECKS = Table.of(
     last_purchase=DATE,
 )
 
-# State that grows with the sales lives on disk, and each batch uploads only its changes.
-_LARGE_STATE = {
+_STATE_STORES = "spark.sql.shuffle.partitions"
+# State with a row per month or load needs few stores, however large the cluster.
+_SMALL_STATE = {_STATE_STORES: "2"}
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# State with a row per month or load does not need a store for each of a cluster's partitions.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 _SHOP_PARTITIONS = 8
 
 
@@ -120,7 +120,7 @@ def track_shop_totals(
         part = F.pmod(F.hash(LOCATION.id), _SHOP_PARTITIONS)
         warehouse.upsert(SHOP_TOTALS, changed.join(locations, LOCATION.id), [LOCATION.id], part)
 
-    return _start_updates(warehouse, SHOP_TOTALS, totals, store, _LARGE_STATE, every)
+    return _start_updates(warehouse, SHOP_TOTALS, totals, store, _large_state(warehouse), every)
 
 
 def track_sales(
@@ -142,7 +142,7 @@ def track_sales(
     def store(changed: DataFrame) -> None:
         warehouse.upsert(SALE_STATE, changed, SALE_IDENTITY, part=month_index("purchase_date"))
 
-    return _start_updates(warehouse, SALE_STATE, sales, store, _LARGE_STATE, every)
+    return _start_updates(warehouse, SALE_STATE, sales, store, _large_state(warehouse), every)
 
 
 def monitor_loads(
@@ -169,6 +169,18 @@ def monitor_loads(
     return _start_updates(warehouse, LOAD_CHECKS, checks, store, _SMALL_STATE, every)
 
 
+def _large_state(warehouse: Warehouse) -> dict[str, str]:
+    """Settings for state that grows with the sales: on disk, in one store per core.
+
+    Every store commits in every batch, so more stores than cores only add delay. A cluster that
+    scales itself has no fixed number of cores, and keeps its number of shuffle partitions.
+    """
+    context = warehouse.spark.sparkContext
+    if context.getConf().get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return _STATE_ON_DISK
+    return {**_STATE_ON_DISK, _STATE_STORES: str(context.defaultParallelism)}
+
+
 def _start_updates(
     warehouse: Warehouse,
     table: Table,

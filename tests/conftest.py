@@ -7,9 +7,7 @@ import pytest
 
 from starmart import Warehouse, start_session
 from starmart.session import temporary_settings
-from tests.datasets import Dataset, write_awkward_tables, write_empty_tables
-
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.datasets import NO_BROADCAST, Dataset, write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
@@ -69,7 +67,7 @@ def empty(data_root, tmp_path_factory):
 
 @pytest.fixture(params=["typical", "awkward", "empty"])
 def dataset(request, spark):
-    """Each set of tables in turn. The awkward one also gets shuffled joins and a far time zone."""
-    harsh = {**NO_BROADCAST, "spark.sql.session.timeZone": "Pacific/Apia"}
-    with temporary_settings(spark, harsh if request.param == "awkward" else {}):
-        yield request.getfixturevalue(request.param)
+    """Each set of tables in turn, with its settings in force."""
+    chosen = request.getfixturevalue(request.param)
+    with temporary_settings(spark, chosen.settings):
+        yield chosen

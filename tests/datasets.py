@@ -30,6 +30,7 @@ from starmart.schema import (
 )
 
 ALL_TABLES = (SHEET_LINES, *LAYER_TABLES)
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # Damaged values, all made up for the tests.
 ODD_NUMBERS = [
@@ -49,8 +50,11 @@ ODD_FIELDS = [
 
 
 class Dataset:
-    def __init__(self, folder: Path):
+    """A folder of tables, and the session settings with which to query it."""
+
+    def __init__(self, folder: Path, settings: dict[str, str] | None = None):
         self.folder = str(folder)
+        self.settings = settings or {}
         self._connection = duckdb.connect()
         for table in ALL_TABLES:
             path = folder / f"{table.name}.parquet"
@@ -61,11 +65,15 @@ class Dataset:
 
 
 def write_empty_tables(source: Path, target: Path) -> Dataset:
-    return _write(source, target, {table: [] for table in ALL_TABLES})
+    _write(source, target, {table: [] for table in ALL_TABLES})
+    return Dataset(target)
 
 
 def write_awkward_tables(source: Path, target: Path, seed: int = 7) -> Dataset:
-    """A copy with hot keys, many nulls and repeats, odd spellings and ids beyond 32 bits."""
+    """A copy with hot keys, many nulls and repeats, odd spellings and ids beyond 32 bits.
+
+    It is queried without broadcasts and in a far time zone.
+    """
     chance = random.Random(seed)
     rows = {
         table: pq.read_table(source / f"{table.name}.parquet").to_pylist() for table in ALL_TABLES
@@ -74,14 +82,14 @@ def write_awkward_tables(source: Path, target: Path, seed: int = 7) -> Dataset:
     _damage_bronze(rows[BRONZE], chance)
     _damage_silver(rows[SILVER], chance)
     _damage_star(rows, chance)
-    return _write(source, target, rows)
+    _write(source, target, rows)
+    return Dataset(target, {**NO_BROADCAST, "spark.sql.session.timeZone": "Pacific/Apia"})
 
 
-def _write(source: Path, target: Path, rows: dict) -> Dataset:
+def _write(source: Path, target: Path, rows: dict) -> None:
     for table, content in rows.items():
         name = f"{table.name}.parquet"
         pq.write_table(pa.Table.from_pylist(content, pq.read_schema(source / name)), target / name)
-    return Dataset(target)
 
 
 def _respelled(text: str | None, chance: random.Random) -> str | None:

@@ -2,17 +2,40 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from starmart.plans import queries as plans
 from starmart.registry import QUERIES
 from starmart.schema import DIMENSIONS, FACT, Dimension, Table
+from starmart.session import temporary_settings
 from starmart.statements import STATEMENT_FILES, statement
-from starmart.streaming import queries as streaming
 from tests.compare import assert_ids_follow, assert_same_rows, fetch
 
-FULLY_STATED = [name for name in QUERIES if name in STATEMENT_FILES]
-each_dimension = pytest.mark.parametrize("dimension", DIMENSIONS, ids=lambda each: each.label)
+
+@pytest.fixture(scope="module")
+def running(request, spark):
+    """Runs the selected tests' queries side by side, since one small query leaves cores idle."""
+
+    def run(name: str, dataset) -> list[dict]:
+        session = spark.newSession()
+        with temporary_settings(session, dataset.settings):
+            return fetch(QUERIES[name](session, dataset.folder))
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    futures = {}
+    for test in selected:
+        given = test.callspec.params
+        futures[test] = pool.submit(run, given["name"], request.getfixturevalue(given["dataset"]))
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def actual(request, running, dataset, name):
+    """The rows that the query ``name`` returns for ``dataset``."""
+    return running.pop(request.node).result()
 
 
 def last_id(dataset, table: Table) -> int:
@@ -28,29 +51,30 @@ def members_statement(dimension: Dimension, unstored: bool = False) -> str:
     """
 
 
-@pytest.mark.parametrize("name", FULLY_STATED)
-def test_query_returns_what_its_statement_does(spark, dataset, name):
-    actual = fetch(QUERIES[name](spark, dataset.folder))
+def each_dimension(verb: str):
+    cases = [pytest.param(f"{verb}_{each.name}", each, id=each.label) for each in DIMENSIONS]
+    return pytest.mark.parametrize(("name", "dimension"), cases)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENT_FILES])
+def test_query_returns_what_its_statement_does(actual, dataset, name):
     assert_same_rows(actual, dataset.sql(statement(name)))
 
 
-@pytest.mark.parametrize("query", [plans.silver_clean, streaming.stream_silver_clean])
-def test_silver_holds_the_valid_bronze_rows(spark, dataset, query):
-    actual = fetch(query(spark, dataset.folder))
+@pytest.mark.parametrize("name", ["silver_clean", "stream_silver_clean"])
+def test_silver_holds_the_valid_bronze_rows(actual, dataset):
     assert_same_rows(actual, dataset.sql(statement("typed_bronze")), ignore=["load_date_time"])
     assert all(row["load_date_time"] for row in actual)
 
 
-@each_dimension
-def test_loaded_dimension_has_one_member_per_key(spark, dataset, dimension):
-    actual = fetch(getattr(plans, f"load_{dimension.name}")(spark, dataset.folder))
+@each_dimension("load")
+def test_loaded_dimension_has_one_member_per_key(actual, dataset, dimension):
     assert_same_rows(actual, dataset.sql(members_statement(dimension)), ignore=[dimension.id])
     assert_ids_follow(row[dimension.id] for row in actual)
 
 
-@each_dimension
-def test_merge_keeps_stored_members_and_adds_the_others(spark, dataset, dimension):
-    actual = fetch(getattr(plans, f"merge_{dimension.name}")(spark, dataset.folder))
+@each_dimension("merge")
+def test_merge_keeps_stored_members_and_adds_the_others(actual, dataset, dimension):
     stored = [row for row in actual if not row["is_new"]]
     added = [row for row in actual if row["is_new"]]
     assert_same_rows(stored, dataset.sql(f"FROM {dimension.name}"), ignore=["is_new"])
@@ -60,15 +84,14 @@ def test_merge_keeps_stored_members_and_adds_the_others(spark, dataset, dimensio
 
 
 @pytest.mark.parametrize(
-    ("query", "name", "appends"),
+    ("name", "stated_as", "appends"),
     [
-        (plans.load_fact_sales, "resolved_facts", False),
-        (plans.gold_full_refresh, "refreshed_sales", False),
-        (plans.gold_incremental_load, "appended_sales", True),
-        (streaming.stream_gold_load, "streamed_sales", True),
+        ("load_fact_sales", "resolved_facts", False),
+        ("gold_full_refresh", "refreshed_sales", False),
+        ("gold_incremental_load", "appended_sales", True),
+        ("stream_gold_load", "streamed_sales", True),
     ],
 )
-def test_loaded_facts_match_and_their_ids_have_no_gaps(spark, dataset, query, name, appends):
-    actual = fetch(query(spark, dataset.folder))
-    assert_same_rows(actual, dataset.sql(statement(name)), ignore=[FACT.id])
+def test_loaded_facts_match_and_their_ids_have_no_gaps(actual, dataset, stated_as, appends):
+    assert_same_rows(actual, dataset.sql(statement(stated_as)), ignore=[FACT.id])
     assert_ids_follow((row[FACT.id] for row in actual), last_id(dataset, FACT) if appends else 0)
