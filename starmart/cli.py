@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,38 +18,37 @@ from starmart.schema import BRONZE, SILVER
 from starmart.session import start_session
 from starmart.sources.sheets import archive_sheets
 from starmart.sources.warehouse import Warehouse
+from starmart.streaming.layers import feed_warehouse
 
 log = logging.getLogger(__name__)
 
-_Load = Callable[[Warehouse, argparse.Namespace], object]
-_LOADS: dict[str, tuple[str, _Load]] = {
-    "setup": ("create the databases and tables that are absent", lambda to, _: to.create()),
-    "refresh": (
-        "replace all three layers and the standard reports from sheets",
-        lambda to, options: refresh_warehouse(to, options.sheets),
-    ),
-    "ingest": (
-        "replace Bronze with sheets",
-        lambda to, options: bronze.load_bronze(to, options.sheets),
-    ),
-    "clean": (
-        "replace Silver from Bronze",
-        lambda to, options: silver.load_silver(to, to[BRONZE], strict=options.strict),
-    ),
-    "refresh-gold": (
-        "rebuild the star from Silver",
-        lambda to, options: gold.refresh_gold(to, to[SILVER], strict=options.strict),
-    ),
-    "append-gold": (
-        "add the Silver loads that the star does not hold yet",
-        lambda to, _: apply_pending_loads(to, to[SILVER]),
-    ),
-    "merge-ship-dates": (
-        "mark stored sales as shipped from their re-sent Silver rows",
-        lambda to, _: resends.merge_ship_dates(to, to[SILVER]),
-    ),
-    "export": ("write the star as one wide table", lambda to, _: facts.export_flat_sales(to, to)),
-    "clear-gold": ("empty the star", lambda to, _: gold.clear_gold(to)),
+_ARGUMENTS = {
+    "warehouse": {"help": "folder of the warehouse"},
+    "sheets": {"help": "folder of CSV sheets"},
+    "query": {"choices": QUERIES, "metavar": "query", "help": "a name from the list command"},
+    "tables": {"help": "a warehouse, or a folder of <table>.parquet"},
+    "--name": {"help": "prefix of the warehouse's two databases in the catalog"},
+    "--strict": {"action": "store_true", "help": "refuse the load instead of setting rows aside"},
+    "--every": {"help": "keep running at this interval, such as '5 minutes'"},
+    "--output": {"help": "write the whole result to this new Parquet folder"},
+    "--rows": {"type": int, "default": 40, "help": "rows to print without --output"},
+}
+_WAREHOUSE = ("warehouse", "--name")
+_RESULT = ("--output", "--rows")
+_COMMANDS = {
+    "setup": ("create the databases and tables that are absent", *_WAREHOUSE),
+    "refresh": ("replace all layers and the standard reports from sheets", *_WAREHOUSE, "sheets"),
+    "ingest": ("replace Bronze with sheets", *_WAREHOUSE, "sheets"),
+    "clean": ("replace Silver from Bronze", *_WAREHOUSE, "--strict"),
+    "refresh-gold": ("rebuild the star from Silver", *_WAREHOUSE, "--strict"),
+    "append-gold": ("add the Silver loads that the star does not hold yet", *_WAREHOUSE),
+    "merge-ship-dates": ("mark stored sales as shipped from re-sent Silver rows", *_WAREHOUSE),
+    "export": ("write the star as one wide table", *_WAREHOUSE),
+    "clear-gold": ("empty the star", *_WAREHOUSE),
+    "stream": ("carry newly arrived sheets into the star", *_WAREHOUSE, "sheets", "--every"),
+    "audit": ("account for every line of delivered sheets", "sheets", *_RESULT),
+    "query": ("run a named query; stored tables do not change", "query", "tables", *_RESULT),
+    "list": ("list the named queries",),
 }
 
 
@@ -60,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
     try:
-        options.run(options)
+        _run(options)
     except ConstraintViolation as refusal:
         log.error("%s", refusal)
         return 1
@@ -69,53 +67,53 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    loads = {name: commands.add_parser(name, help=summary) for name, (summary, _) in _LOADS.items()}
-    for name, command in loads.items():
-        command.add_argument("location", help="folder of the warehouse")
-        command.add_argument("--name", help="prefix of its two databases in the catalog")
-        command.set_defaults(run=_run_load, load=_LOADS[name][1])
-    for name in ("refresh", "ingest"):
-        loads[name].add_argument("sheets", help="folder of CSV sheets")
-    for name in ("clean", "refresh-gold"):
-        loads[name].add_argument(
-            "--strict", action="store_true", help="refuse the load instead of setting rows aside"
-        )
-
-    audit = commands.add_parser("audit", help="account for every line of delivered sheets")
-    audit.add_argument("sheets", help="folder of CSV sheets")
-    audit.set_defaults(run=_run_audit)
-
-    query = commands.add_parser("query", help="run a named query; stored tables do not change")
-    query.add_argument("query", choices=QUERIES, metavar="NAME", help="see the list command")
-    query.add_argument("location", help="a warehouse, or a folder of <table>.parquet")
-    query.set_defaults(run=_run_query)
-    for command in (audit, query):
-        command.add_argument("--output", help="write the whole result to this new Parquet folder")
-        command.add_argument("--rows", type=int, default=40, help="rows to print otherwise")
-
-    commands.add_parser("list", help="list the named queries").set_defaults(run=_list_queries)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (summary, *arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=summary, description=summary)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 
-def _run_load(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(start_session(), options.location, options.name)
-    options.load(warehouse, options)
-    validate(warehouse).show(truncate=False)
-
-
-def _run_audit(options: argparse.Namespace) -> None:
-    _deliver(bronze.audit_sheets(archive_sheets(start_session(), options.sheets)), options)
-
-
-def _run_query(options: argparse.Namespace) -> None:
-    _deliver(QUERIES[options.query](start_session(), options.location), options)
-
-
-def _list_queries(_options: argparse.Namespace) -> None:
-    for name, query in QUERIES.items():
-        print(f"{name:30}{inspect.getdoc(query)}")
+def _run(options: argparse.Namespace) -> None:
+    match options.command:
+        case "list":
+            for name, query in QUERIES.items():
+                print(f"{name:30}{query.__doc__}")
+        case "query":
+            _deliver(QUERIES[options.query](start_session(), options.tables), options)
+        case "audit":
+            _deliver(bronze.audit_sheets(archive_sheets(start_session(), options.sheets)), options)
+        case _:
+            warehouse = Warehouse(start_session(), options.warehouse, options.name)
+            _load(warehouse, options)
+            validate(warehouse).show(truncate=False)
+
+
+def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    match options.command:
+        case "setup":
+            warehouse.create()
+        case "refresh":
+            refresh_warehouse(warehouse, options.sheets)
+        case "ingest":
+            bronze.load_bronze(warehouse, options.sheets)
+        case "clean":
+            silver.load_silver(warehouse, warehouse[BRONZE], strict=options.strict)
+        case "refresh-gold":
+            gold.refresh_gold(warehouse, warehouse[SILVER], strict=options.strict)
+        case "append-gold":
+            apply_pending_loads(warehouse, warehouse[SILVER])
+        case "merge-ship-dates":
+            resends.merge_ship_dates(warehouse, warehouse[SILVER])
+        case "export":
+            facts.export_flat_sales(warehouse, star=warehouse)
+        case "clear-gold":
+            gold.clear_gold(warehouse)
+        case "stream":
+            feed_warehouse(warehouse, options.sheets, options.every)
+            if options.every:
+                warehouse.spark.streams.awaitAnyTermination()
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

@@ -2,8 +2,8 @@
 
 One web shop or walk-in customer may hold a third of all sales. A table that passes the size
 check is broadcast, and the rows are not shuffled at all. Against a larger table the rows of hot
-keys are spread over all partitions, and only those keys' table rows are copied. Spark's own
-skew handling is not enough: it does not apply when the table comes out of an aggregation.
+keys are spread over all partitions, and only those keys' table rows are copied. Milder skew is
+left to Spark's adaptive execution, which alone would miss a table that comes out of a grouping.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.sketches import heavy_keys
+from starmart.sources.scratch import Scratch
 
 HOT_SHARE = 0.002
 
@@ -53,6 +54,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def measured(table: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """A filtered or aggregated table, written out if that might show it to fit a broadcast.
+
+    Catalyst's estimate does not shrink with a filter or a grouping; the size of the files does.
+    """
+    if fits_broadcast(table):
+        return table
+    return (scratch or Scratch(table.sparkSession)).materialize(table)
+
+
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Cut a large table down to the rows with these keys, if that takes no shuffle.
 

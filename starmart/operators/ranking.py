@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import or_zero
-from starmart.operators.lookup import Lookup, look_up
-from starmart.sources.scratch import materialize
+from starmart.operators.lookup import Lookup, look_up, measured
 
 BAND_WIDTH = 1_000
 
@@ -33,7 +32,7 @@ def rank_by_amount(
         .join(_count_higher(bands, [group], "_band", "_above"), [group, "_band"])
         .select(group, amount, (F.col("_above") + F.col("_within") + 1).alias(rank))
     )
-    return look_up(rows, Lookup(materialize(ranks), [group, amount]))
+    return look_up(rows, Lookup(measured(ranks), [group, amount]))
 
 
 def _count_higher(counts: DataFrame, within: list[str], order: str, name: str) -> DataFrame:

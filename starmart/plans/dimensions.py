@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.nulls import any_null, null_reason
 from starmart.functions.text import disagree, least_spelling
-from starmart.operators.lookup import Lookup, look_up, narrow_to
+from starmart.operators.lookup import Lookup, look_up, measured, narrow_to
 from starmart.operators.numbering import last_ids, number_rows
 from starmart.operators.star import natural_key
 from starmart.quality.constraints import enforce_constraints
@@ -105,17 +105,19 @@ def _draft_members(
         draft.write_all(
             {
                 dimension: members.where("is_new"),
-                set_aside_table(dimension): _unused_rows(silver, dimension, members),
+                set_aside_table(dimension): _unused_rows(silver, dimension, members, scratch),
             }
         )
     enforce_constraints(draft, [dimension])
 
 
-def _unused_rows(silver: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
+def _unused_rows(
+    silver: DataFrame, dimension: Dimension, members: DataFrame, scratch: Scratch
+) -> DataFrame:
     reason = null_reason(dimension.required_input)
     if dimension.details:
         refused = members.where(F.isnull(dimension.id)).select(dimension.key_column, "conflicting")
         keyed = silver.select("*", natural_key(dimension))
-        silver = look_up(keyed, Lookup(refused, [dimension.key_column]))
+        silver = look_up(keyed, Lookup(measured(refused, scratch), [dimension.key_column]))
         reason = F.coalesce(reason, F.when(F.col("conflicting"), conflict_reason(dimension)))
     return silver.withColumn("reason", reason).where(F.isnotnull("reason"))

@@ -65,7 +65,7 @@ LOGGED_COUNTS = {
 LOAD_LOG = Table.of(
     "load_log", "Gold", load_date_time=TIMESTAMP, **dict.fromkeys(LOGGED_COUNTS, BIGINT)
 )
-CONFLICTING_CUSTOMERS = Table("conflicting_customers", "Gold", CUSTOMER.fields)
+CONFLICTING_CUSTOMERS = Table("conflicting_customers", "Gold", CUSTOMER.fields[1:])
 
 NULL_ROWS = "rows with a null required column"
 CONFLICTING_NUMBERS = "contact numbers with conflicting details"
@@ -79,8 +79,8 @@ _NUMBERED_TABLES = (*DIMENSIONS, FACT)
 
 
 def clear_gold(warehouse: Warehouse) -> None:
-    """Empty the fact, then the dimensions and the load log. New ids then start at 1."""
-    warehouse.clear(FACT, *DIMENSIONS, CALENDAR, LOAD_LOG)
+    """Empty the fact, then the dimensions and the records of past loads. Ids restart at 1."""
+    warehouse.clear(FACT, *DIMENSIONS, CALENDAR, SET_ASIDE_SALES, LOAD_LOG)
 
 
 def refresh_gold(
@@ -106,7 +106,7 @@ def refresh_gold(
         warehouse.clear(FACT, LOAD_LOG)
         draft.replace(CALENDAR, *DIMENSIONS)
         on_step(DIMENSIONS_PUBLISHED)
-        draft.replace(SET_ASIDE_SALES, FACT, LOAD_LOG)
+        draft.replace(SET_ASIDE_SALES, LOAD_LOG, FACT)
         on_step(FACTS_PUBLISHED)
 
 
@@ -120,9 +120,9 @@ def append_gold(
 ) -> int:
     """Add the days, members and facts of ``silver`` to the star; stored rows and ids stay.
 
-    Sales have no id, so every row given is a new sale. Name the ``batch`` to make the call safe
-    to repeat after a stop. With ``admit_conflicts``, a new customer with conflicting details is
-    stored and listed in ``CONFLICTING_CUSTOMERS`` rather than set aside.
+    Sales have no id, so every row given is a new sale. Name the ``batch`` to make the same
+    call safe to repeat after a stop. With ``admit_conflicts``, a new customer with conflicting
+    details is stored and listed in ``CONFLICTING_CUSTOMERS`` rather than set aside.
 
     Returns the sale id that the new facts follow.
     """

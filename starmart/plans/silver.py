@@ -17,9 +17,6 @@ from starmart.sources.sheets import is_data_line, parse_lines
 from starmart.sources.warehouse import Warehouse
 
 QUARANTINE = Table("quarantined_sales", "Bronze", (*BRONZE.fields, Field("bad_columns", TEXT)))
-SILVER_BY_FILE = Table(
-    "cleaned_sales_by_file", "Silver", (Field("file_name", TEXT), *SILVER.fields)
-)
 
 
 def clean(bronze: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
@@ -60,13 +57,13 @@ def append_silver(warehouse: Warehouse, bronze: DataFrame, batch: str | None = N
 def append_whole_sheets(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     """Append the faultless sheets of a line archive to Silver, and nothing of the others.
 
-    The rows keep their file name. Returns each sheet's verdict with what Silver holds of it.
+    Returns each sheet's verdict, with what Silver then holds of it.
     """
     verdicts = materialize(judge_sheets(archive))
     accepted = Lookup(verdicts.where("accepted").select("file_name"), ["file_name"], "inner")
     lines = look_up(archive.where(is_data_line()), accepted)
-    warehouse.append({SILVER_BY_FILE: _typed(parse_lines(lines))})
-    stored = warehouse[SILVER_BY_FILE].groupBy("file_name")
+    warehouse.append({SILVER: _typed(parse_lines(lines))})
+    stored = warehouse.with_lineage(SILVER).groupBy("file_name")
     counts = stored.agg(
         F.count("*").alias("silver_rows"),
         F.count_if(F.isnull("ship_date")).alias("null_ship_dates"),

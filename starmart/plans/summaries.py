@@ -28,7 +28,10 @@ def build_monthly_summary(warehouse: Warehouse, star: Tables) -> None:
 
 
 def upsert_monthly_summary(warehouse: Warehouse, silver: DataFrame) -> None:
-    """Add new sales to the summary, however old their month; ``merge_action`` records how."""
+    """Add new sales to the summary, however old their month; ``merge_action`` records how.
+
+    Every row given counts, so pass each sale once. A failed call leaves the summary unchanged.
+    """
     usable = silver.dropna(subset=["continent", "purchase_date", "sale_price"])
     arriving = continent_month_totals(usable).withColumn("is_new", F.lit(True))
     stored = warehouse[MONTHLY_SUMMARY].drop("merge_action").withColumn("is_new", F.lit(False))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import fold, folded, match_key
 from starmart.operators.components import connected_components
-from starmart.operators.lookup import Lookup, look_up
+from starmart.operators.lookup import Lookup, look_up, measured
 from starmart.operators.reshape import union_all
 from starmart.schema import DIMENSIONS, FACT, SALE_IDENTITY, SALE_TEXT, TEXT
 from starmart.sources.scratch import Scratch, materialize
@@ -65,7 +65,7 @@ def identity_groups(*customers: DataFrame) -> DataFrame:
     with Scratch(contacts.sparkSession) as scratch:
         linked = connected_components(_shared_address_links(contacts, scratch), scratch)
         sizes = linked.groupBy("root").agg(F.count("*").alias("size"))
-        grouped = materialize(look_up(linked, Lookup(sizes, ["root"])))
+        grouped = materialize(look_up(linked, Lookup(measured(sizes, scratch), ["root"])))
     numbers = contacts.select(F.col("number").alias("node")).distinct()
     return numbers.join(grouped, "node", "left").select(
         F.col("node").alias("customer_contact_number"),
@@ -84,7 +84,7 @@ def _later_copies(rows: DataFrame, key: list[str], id_column: str, first_id: str
         .agg(F.min(id_column).alias(first_id), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    repeated = look_up(rows, Lookup(materialize(groups), key, "inner"))
+    repeated = look_up(rows, Lookup(measured(groups), key, "inner"))
     return repeated.where(F.col(id_column) != F.col(first_id))
 
 
@@ -97,5 +97,5 @@ def _shared_address_links(contacts: DataFrame, scratch: Scratch) -> DataFrame:
         .where(F.col("least") != F.col("greatest"))
         .drop("greatest")
     )
-    hubs = Lookup(scratch.materialize(shared), ["email"], "inner")
+    hubs = Lookup(measured(shared, scratch), ["email"], "inner")
     return look_up(addressed, hubs).select("number", "least")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import money_sum, order_count, ratio, sums, total_revenue
 from starmart.functions.text import folded
-from starmart.operators.lookup import Lookup, look_up
+from starmart.operators.lookup import Lookup, look_up, measured
 from starmart.operators.ranking import rank_by_amount
 from starmart.schema import CUSTOMER, EMPLOYEE, FACT, Dimension
 from starmart.sources.scratch import materialize
@@ -48,7 +48,7 @@ def salesperson_ranking(star: Tables) -> DataFrame:
         )
     )
     totals = staff.groupBy(department).agg(F.sum("total_revenue").alias("department_revenue"))
-    compared = look_up(staff, Lookup(totals, [department]))
+    compared = look_up(staff, Lookup(measured(totals), [department]))
     share = ratio(F.col("total_revenue"), F.col("department_revenue"))
     ranked = rank_by_amount(compared, department, "total_revenue", "department_rank")
     return ranked.select(*staff.columns, "department_rank", share.alias("revenue_share"))

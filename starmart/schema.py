@@ -29,11 +29,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table of the Bronze, Silver or Gold layer."""
+    """A table of the Bronze, Silver or Gold layer.
+
+    ``lineage`` columns say where a row came from. They are stored if a load knows them, but are
+    no part of the declared schema.
+    """
 
     name: str
     layer: str
     fields: tuple[Field, ...]
+    lineage: tuple[Field, ...] = ()
 
     @classmethod
     def of(cls, name: str, layer: str, /, **types: str) -> Table:
@@ -143,17 +148,19 @@ def sheet_columns(*types: str) -> list[str]:
 def _dimension(
     label: str, key: tuple[str, ...], attribute: str | None = None, details: tuple[str, ...] = ()
 ) -> Dimension:
-    fields = [field for field in SHEET if field.name in (*key, attribute, *details)]
-    return Dimension(
-        f"dim_{label}", "Gold", (Field(f"{label}_id", BIGINT), *fields), key, attribute, details
-    )
+    own = [field for field in SHEET if field.name in (*key, attribute, *details)]
+    fields = (Field(f"{label}_id", BIGINT), *own)
+    return Dimension(f"dim_{label}", "Gold", fields, key=key, attribute=attribute, details=details)
+
 
+_RAW_SHEET = tuple(Field(name, TEXT, required=False) for name in SHEET_COLUMNS)
+_SOURCE_FILE = (Field("file_name", TEXT),)
 
 SHEET_LINES = Table.of("sheet_lines", "Bronze", file_name=TEXT, line_no=BIGINT, raw_line=TEXT)
-BRONZE = Table(
-    "staging_sales", "Bronze", tuple(Field(name, TEXT, required=False) for name in SHEET_COLUMNS)
+BRONZE = Table("staging_sales", "Bronze", _RAW_SHEET, lineage=_SOURCE_FILE)
+SILVER = Table(
+    "cleaned_sales", "Silver", (*SHEET, Field("load_date_time", TIMESTAMP)), lineage=_SOURCE_FILE
 )
-SILVER = Table("cleaned_sales", "Silver", (*SHEET, Field("load_date_time", TIMESTAMP)))
 
 LOCATION = _dimension(
     "location",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -53,9 +54,9 @@ class TemporaryFolder(Folder):
         self.create()
         self._files.deleteOnExit(self._handle)
 
-    def __enter__(self):
+    def __enter__(self) -> Self:
         return self
 
-    def __exit__(self, *error) -> None:
+    def __exit__(self, *error: object) -> None:
         self._files.cancelDeleteOnExit(self._handle)
         self._files.delete(self._handle, True)

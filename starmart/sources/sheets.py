@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from starmart.operators.lookup import Lookup, look_up
+from starmart.operators.lookup import Lookup, look_up, measured
 from starmart.schema import BRONZE, SHEET_COLUMNS
 from starmart.sources.scratch import materialize
 
@@ -61,7 +61,7 @@ def archive_sheets(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
         .select("file_name", "block", (lines_so_far - F.col("last_position")).alias("shift"))
     )
-    return look_up(lines, Lookup(blocks, ["file_name", "block"])).select(
+    return look_up(lines, Lookup(measured(blocks), ["file_name", "block"])).select(
         "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "raw_line"
     )
 

@@ -41,3 +41,8 @@ class EmptyTables:
 def read_parquet(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """Read with the declared schema, which spares the job that would infer one."""
     return spark.read.schema(table.ddl).parquet(path)
+
+
+def read_parquet_stream(spark: SparkSession, table: Table, folder: str) -> DataFrame:
+    """The Parquet files that arrive anywhere below a folder, with the declared schema."""
+    return spark.readStream.schema(table.ddl).parquet(folder, recursiveFileLookup=True)

@@ -26,7 +26,7 @@ from starmart.schema import LAYER_TABLES, Table
 from starmart.session import concurrently
 from starmart.sources.folders import Folder, TemporaryFolder
 from starmart.sources.scratch import Scratch
-from starmart.sources.tables import ParquetTables, Tables, read_parquet
+from starmart.sources.tables import ParquetTables, Tables, read_parquet, read_parquet_stream
 
 _DATABASE_OF_LAYER = {"Bronze": "staging", "Silver": "staging", "Gold": "warehouse"}
 _VERSION = re.compile(r"v([0-9]+)")
@@ -53,6 +53,16 @@ class Warehouse:
         self._register(table)
         return self.spark.table(self.catalog_name(table))
 
+    def with_lineage(self, table: Table) -> DataFrame:
+        """The table's lineage columns, null where a load did not know them, and its own."""
+        traced = Table(table.name, table.layer, (*table.lineage, *table.fields))
+        path = self._version(table).create().path
+        return self.spark.read.schema(traced.ddl).parquet(path, recursiveFileLookup=True)
+
+    def follow(self, table: Table) -> DataFrame:
+        """The table's rows as a stream, with all that is appended until it is next replaced."""
+        return read_parquet_stream(self.spark, table, self._version(table).create().path)
+
     def catalog_name(self, table: Table) -> str:
         return f"{self.name}_{_DATABASE_OF_LAYER[table.layer]}.{table.name}"
 
@@ -221,9 +231,8 @@ def sandbox(
 
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
     """Pick the table's columns by name, in its order and types."""
-    return rows.selectExpr(
-        *(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields)
-    )
+    fields = [*table.fields, *(field for field in table.lineage if field.name in rows.columns)]
+    return rows.selectExpr(*(f"CAST({each.name} AS {each.type}) AS {each.name}" for each in fields))
 
 
 def _quoted(folder: Folder) -> str:

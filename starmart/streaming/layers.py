@@ -10,14 +10,30 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.plans.bronze import MALFORMED_LINES
 from starmart.plans.gold import append_gold
 from starmart.plans.silver import append_silver
-from starmart.schema import BRONZE, TEXT, Field, Table
+from starmart.schema import BRONZE, SILVER
 from starmart.sources.sheets import is_well_formed, parse_lines, read_lines
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.sinks import start_batches
 
-BRONZE_BY_FILE = Table(
-    "staging_sales_by_file", "Bronze", (Field("file_name", TEXT), *BRONZE.fields)
-)
+
+def feed_warehouse(
+    warehouse: Warehouse, folder: str, every: str | None = None
+) -> list[StreamingQuery]:
+    """Chain the three streams, so that each sheet arriving in a folder reaches the star once.
+
+    Without ``every``, this returns when the sheets that have arrived so far are in the star.
+    """
+    starts = [
+        partial(feed_bronze, warehouse, folder),
+        partial(feed_silver, warehouse, warehouse.follow(BRONZE)),
+        partial(feed_gold, warehouse, warehouse.follow(SILVER)),
+    ]
+    streams = []
+    for start in starts:
+        streams.append(start(every))
+        if every is None:
+            streams[-1].awaitTermination()
+    return streams
 
 
 def feed_bronze(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
@@ -25,7 +41,7 @@ def feed_bronze(warehouse: Warehouse, folder: str, every: str | None = None) ->
 
     def land(lines: DataFrame, batch: str) -> None:
         malformed = lines.where(~is_well_formed())
-        warehouse.append({MALFORMED_LINES: malformed, BRONZE_BY_FILE: parse_lines(lines)}, batch)
+        warehouse.append({MALFORMED_LINES: malformed, BRONZE: parse_lines(lines)}, batch)
 
     lines = read_lines(warehouse.spark.readStream, folder)
     return start_batches(warehouse, "bronze", lines, land, every)

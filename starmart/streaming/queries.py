@@ -33,7 +33,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, with file names, after all sheets have arrived."""
     source, warehouse = sandbox(spark, data_dir)
     replay_sheets(source[SHEET_LINES], partial(layers.feed_bronze, warehouse))
-    return warehouse[layers.BRONZE_BY_FILE]
+    return warehouse.with_lineage(BRONZE)
 
 
 def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:

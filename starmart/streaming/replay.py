@@ -16,7 +16,7 @@ from starmart.schema import Table
 from starmart.sources.folders import Folder
 from starmart.sources.scratch import Scratch
 from starmart.sources.sheets import restore_sheets
-from starmart.streaming.sinks import read_table_stream
+from starmart.sources.tables import read_parquet_stream
 
 DELIVERIES = 3
 
@@ -35,7 +35,7 @@ def replay_table(
         _deliver(
             waiting,
             scratch / "inbox",
-            lambda inbox: start(read_table_stream(rows.sparkSession, table, inbox)),
+            lambda inbox: start(read_parquet_stream(rows.sparkSession, table, inbox)),
         )
 
 

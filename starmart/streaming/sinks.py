@@ -1,4 +1,4 @@
-"""Reading tables as streams, and writing streams to the warehouse.
+"""Writing streams to the warehouse.
 
 Spark repeats a micro-batch after a failure, so every write must be safe to repeat. Checkpoints lie
 inside the warehouse, and starting a stream again under its name resumes it.
@@ -8,18 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.schema import Table
 from starmart.sources.warehouse import Warehouse
 
 
-def read_table_stream(spark: SparkSession, table: Table, folder: str) -> DataFrame:
-    """The Parquet files that arrive anywhere below a folder, with the table's declared schema."""
-    return spark.readStream.schema(table.ddl).parquet(folder, recursiveFileLookup=True)
-
-
 def start_batches(
     warehouse: Warehouse,
     name: str,

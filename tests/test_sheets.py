@@ -123,5 +123,4 @@ def test_one_fault_refuses_a_whole_sheet(spark, warehouse, tmp_path):
         ("invalid.csv", 7, 1, False, 0, 0),
         ("nothing.csv", 0, 0, True, 0, 0),
     ]
-    stored = fetch(warehouse[silver.SILVER_BY_FILE])
-    assert_same_rows(stored, SALES, ignore=["file_name", "load_date_time"])
+    assert_same_rows(fetch(warehouse[SILVER]), SALES, ignore=["load_date_time"])

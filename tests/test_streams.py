@@ -11,9 +11,10 @@ import pytest
 from starmart.plans.bronze import MALFORMED_LINES
 from starmart.plans.facts import SET_ASIDE_SALES
 from starmart.plans.gold import CONFLICTING_CUSTOMERS
-from starmart.schema import CUSTOMER, FACT, SILVER
+from starmart.quality.validation import reconcile
+from starmart.schema import BRONZE, CUSTOMER, FACT, SILVER
+from starmart.sources.tables import read_parquet_stream
 from starmart.streaming import daily_close, layers, totals
-from starmart.streaming.sinks import read_table_stream
 from tests.compare import values
 from tests.sales import LINES, SALES, SECOND_LOAD, silver_of, write_sheet
 
@@ -26,7 +27,7 @@ def deliver(spark, warehouse, tmp_path):
     def run(start, sales=()):
         if sales:
             silver_of(spark, sales).write.parquet(inbox, mode="append")
-        query = start(warehouse, read_table_stream(spark, SILVER, inbox))
+        query = start(warehouse, read_parquet_stream(spark, SILVER, inbox))
         query.awaitTermination()
         return query
 
@@ -47,7 +48,7 @@ def test_sheets_land_once_although_a_batch_is_repeated(warehouse, tmp_path):
     forget_last_commit(warehouse)
     write_sheet(tmp_path / "in", "second.csv", [LINES[0]])
     layers.feed_bronze(warehouse, folder).awaitTermination()
-    assert values(warehouse[layers.BRONZE_BY_FILE], "file_name", "customer_name") == [
+    assert values(warehouse.with_lineage(BRONZE), "file_name", "customer_name") == [
         ("first.csv", "Ari"),
         ("first.csv", "Bo"),
         ("second.csv", "Ari"),
@@ -55,13 +56,22 @@ def test_sheets_land_once_although_a_batch_is_repeated(warehouse, tmp_path):
     assert values(warehouse[MALFORMED_LINES]) == [("first.csv", "TOTAL,2")]
 
 
+def test_chained_streams_carry_only_new_sheets_into_the_star(warehouse, tmp_path):
+    layers.feed_warehouse(warehouse, write_sheet(tmp_path / "in", "first.csv", LINES[:2]))
+    folder = write_sheet(tmp_path / "in", "second.csv", LINES[2:])
+    for stream in layers.feed_warehouse(warehouse, folder, every="1 second"):
+        stream.processAllAvailable()
+        stream.stop()
+    assert values(reconcile(warehouse), "total_rows", "unshipped") == [(6, 3)] * 3
+
+
 def test_repeated_gold_batch_doubles_nothing_and_conflicts_are_reported(warehouse, deliver):
     sales = [SALES[0], SALES[3] | {"customer_surname": "Other"}, SALES[1] | {"ram": None}]
     deliver(layers.feed_gold, sales)
     forget_last_commit(warehouse)
     assert deliver(layers.feed_gold).recentProgress[0].numInputRows > 0
     assert values(warehouse[FACT], FACT.id, CUSTOMER.id) == [(1, 1), (2, 1)]
-    assert values(warehouse[CONFLICTING_CUSTOMERS]) == values(warehouse[CUSTOMER])
+    assert values(warehouse[CONFLICTING_CUSTOMERS]) == [("Ari", "One", "0001", "c1@example.com")]
     assert values(warehouse[SET_ASIDE_SALES], "reason") == [("null in ram",)]
 
 
