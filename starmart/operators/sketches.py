@@ -23,12 +23,12 @@ def merge_group() -> Column:
     return F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("merge_group")
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate: a mergeable HyperLogLog sketch of the non-null values.
+def distinct_sketch(name: str) -> Column:
+    """Aggregate: a mergeable HyperLogLog sketch of a column's non-null values.
 
     Values are hashed first because the sketch would otherwise ignore empty text.
     """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_PRECISION)
+    return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _DISTINCT_PRECISION)
 
 
 def distinct_estimate(sketch: str) -> Column:

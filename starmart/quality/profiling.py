@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.functions.conversion import NOT_AVAILABLE, is_valid, parse_date, parse_number
 from starmart.functions.measures import sums
 from starmart.functions.text import fold
-from starmart.operators.reshape import fill_labels, per_column
+from starmart.operators.reshape import fill_labels, labelled_rows, per_column
 from starmart.operators.sketches import distinct_estimate, distinct_sketch, merge_group
 from starmart.schema import ANY_NUMBER, DATE, INTEGER, MONEY, SHEET_FIELDS, sheet_columns
 
@@ -111,12 +111,13 @@ def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimate_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The non-null values of each text column, and about how many of them are distinct."""
-    value = F.col("raw_value")
+    sketches = {
+        name: {"non_null_rows": F.count(name), "sketch": distinct_sketch(name)} for name in columns
+    }
     totals = (
         rows.select(merge_group(), *columns)
-        .unpivot("merge_group", list(columns), "column_name", "raw_value")
-        .groupBy("column_name", "merge_group")
-        .agg(F.count(value).alias("non_null_rows"), distinct_sketch(value).alias("sketch"))
+        .groupBy("merge_group")
+        .agg(labelled_rows("column_name", sketches))
         .groupBy("column_name")
         .agg(*sums("non_null_rows"), distinct_estimate("sketch").alias("approx_distinct"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import order_count, total_revenue
 from starmart.functions.text import folded
+from starmart.operators.distinct import count_distinct_ids
 from starmart.operators.lookup import Lookup, look_up
 from starmart.schema import CUSTOMER, FACT, LOCATION
 from starmart.sources.scratch import materialize
@@ -19,23 +20,26 @@ _NODES = [f"node_{depth}" for depth in _DEPTHS]
 def geography_revenue_rollup(star: Tables) -> DataFrame:
     """Orders, exact distinct customers and revenue from the grand total down to each shop.
 
-    ``depth`` is the number of place columns in use. The large shuffle is keyed by place and
-    customer together, so neither the grand total nor a busy shop lands on one task. It holds
-    each fact once per depth, so places travel as numbers and get their names afterwards.
+    ``depth`` is the number of place columns in use. Distinct customers do not add up, so each
+    fact is counted once per depth. To keep that shuffle narrow, places travel as numbers and get
+    their names afterwards.
     """
     places = _places(star[LOCATION])
     facts = star[FACT].select(LOCATION.id, CUSTOMER.id, "sale_price")
-    totals = (
-        look_up(facts, Lookup(places.select(LOCATION.id, *_NODES), [LOCATION.id], "inner"))
-        .select(CUSTOMER.id, "sale_price", F.posexplode(F.array(*_NODES)).alias("depth", "node"))
-        .groupBy("depth", F.col("node").alias(LOCATION.id))
-        .agg(order_count(), F.count_distinct(CUSTOMER.id).alias("customers"), total_revenue())
+    placed = look_up(facts, Lookup(places.select(LOCATION.id, *_NODES), [LOCATION.id], "inner"))
+    each_depth = F.posexplode(F.array(*_NODES)).alias("depth", "node")
+    totals = count_distinct_ids(
+        placed.select("*", each_depth),
+        group=["depth", "node"],
+        id_column=CUSTOMER.id,
+        name="customers",
+        additive={"order_count": order_count(), "total_revenue": total_revenue()},
     )
     names = [
         F.when(F.col("depth") > level, F.col(name)).alias(name)
         for level, name in enumerate(LOCATION.key)
     ]
-    named = totals.join(places, LOCATION.id, "left")
+    named = totals.join(places, F.col("node") == F.col(LOCATION.id), "left")
     return named.select("depth", *names, "order_count", "customers", "total_revenue")
 
 

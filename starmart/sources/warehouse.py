@@ -98,27 +98,32 @@ class Warehouse:
             self._version(table, ahead=1).create()
             self._register(table)
 
+    def overwrite_partitions(self, table: Table, rows: DataFrame, part: Column) -> None:
+        """Replace the partitions that ``rows`` fall into, in place and without a new version.
+
+        ``part`` gives a row's partition as a non-null integer. This suits tables that change
+        every few minutes; they must not be appended to or replaced as well.
+        """
+        placed = _partitioned(rows, table, part).hint("rebalance", "part")
+        placed.write.option("partitionOverwriteMode", "dynamic").parquet(
+            self._version(table).path, mode="overwrite", partitionBy="part"
+        )
+        self._register(table)
+
     def upsert(self, table: Table, changes: DataFrame, key: Sequence[str], part: Column) -> None:
-        """Replace or insert rows by ``key``, rewriting only the partitions that they touch.
+        """Replace or insert rows by ``key``, overwriting only the partitions that they touch.
 
-        ``part`` derives a row's partition, a non-null integer, from its key. A table that is
-        upserted must be written in no other way. ``changes`` is read more than once. Repeating
-        an upsert changes nothing.
+        ``part`` may depend on the key only. ``changes`` is read more than once.
         """
-        path = self._version(table).create().path
-        changes = _conform(changes, table).withColumn("part", part.cast("int"))
+        changes = _partitioned(changes, table, part)
         touched = [row.part for row in changes.select("part").distinct().collect()]
         unchanged = (
-            self.spark.read.schema(f"{table.ddl}, part int")
-            .parquet(path)
+            self.spark.read.schema(changes.schema)
+            .parquet(self._version(table).create().path)
             .where(F.col("part").isin(touched))
             .join(changes, list(key), "left_anti")
         )
-        merged = unchanged.unionByName(changes).hint("rebalance", "part")
-        merged.write.option("partitionOverwriteMode", "dynamic").parquet(
-            path, mode="overwrite", partitionBy="part"
-        )
-        self._register(table)
+        self.overwrite_partitions(table, unchanged.unionByName(changes), part)
 
     def adopt_version(self, table: Table, folder: Folder) -> None:
         """Move a folder of batches in as the table's whole content."""
@@ -235,6 +240,10 @@ def _conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST({each.name} AS {each.type}) AS {each.name}" for each in fields))
 
 
+def _partitioned(rows: DataFrame, table: Table, part: Column) -> DataFrame:
+    return _conform(rows, table).withColumn("part", part.cast("int"))
+
+
 def _quoted(folder: Folder) -> str:
     escaped = folder.path.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -6,13 +6,25 @@ inside the warehouse, and starting a stream again under its name resumes it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.schema import Table
+from starmart.session import temporary_settings
+from starmart.sources.scratch import Scratch
 from starmart.sources.warehouse import Warehouse
 
+_STATE_STORES = "spark.sql.shuffle.partitions"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_batches(
     warehouse: Warehouse,
@@ -40,3 +52,51 @@ def start_batches(
         .trigger(**trigger)
         .start(checkpointLocation=f"{warehouse.root.path}/checkpoints/{name}")
     )
+
+
+def keep_small_table(
+    warehouse: Warehouse, table: Table, totals: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Store a streaming aggregate of few groups, such as months, whole after every batch."""
+
+    def store(rows: DataFrame, _batch: str) -> None:
+        warehouse.overwrite_partitions(table, rows, part=F.lit(0))
+
+    with temporary_settings(totals.sparkSession, {_STATE_STORES: "2"}):
+        return start_batches(warehouse, table.name, totals, store, every, "complete")
+
+
+def keep_large_table(
+    warehouse: Warehouse,
+    table: Table,
+    totals: DataFrame,
+    every: str | None = None,
+    *,
+    key: Sequence[str],
+    part: Column,
+    enrich: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+) -> StreamingQuery:
+    """Upsert the changed groups of a streaming aggregate whose state grows with the data.
+
+    The rows hold totals, not increments, so upserting them again is harmless.
+    """
+
+    def store(changed: DataFrame, _batch: str) -> None:
+        # Each pass over the batch would update the state store again, so there is only one.
+        with Scratch(warehouse.spark) as scratch:
+            warehouse.upsert(table, enrich(scratch.materialize(changed)), key, part)
+
+    with temporary_settings(totals.sparkSession, _large_state_settings(warehouse)):
+        return start_batches(warehouse, table.name, totals, store, every, "update")
+
+
+def _large_state_settings(warehouse: Warehouse) -> dict[str, str]:
+    """State on disk, in one store per core.
+
+    Every store commits in every batch, so more stores than cores only add delay. A cluster that
+    scales itself has no fixed number of cores, and keeps its number of shuffle partitions.
+    """
+    context = warehouse.spark.sparkContext
+    if context.getConf().get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return _STATE_ON_DISK
+    return {**_STATE_ON_DISK, _STATE_STORES: str(context.defaultParallelism)}

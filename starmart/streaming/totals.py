@@ -5,8 +5,6 @@ None has a watermark: a sale may be sent or corrected at any age, and must still
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,12 +27,11 @@ from starmart.schema import (
     TIMESTAMP,
     Table,
 )
-from starmart.session import temporary_settings
-from starmart.sources.scratch import Scratch
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.sinks import start_batches
+from starmart.streaming.sinks import keep_large_table, keep_small_table
 
 LATE_AFTER_DAYS = 45
+_SHOP_PARTITIONS = 8
 
 MONTHLY_TREND = Table.of(
     "monthly_trend",
@@ -77,17 +74,6 @@ LOAD_CHECKS = Table.of(
     last_purchase=DATE,
 )
 
-_STATE_STORES = "spark.sql.shuffle.partitions"
-# State with a row per month or load needs few stores, however large the cluster.
-_SMALL_STATE = {_STATE_STORES: "2"}
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_SHOP_PARTITIONS = 8
-
 
 def track_monthly_trend(
     warehouse: Warehouse, silver: DataFrame, every: str | None = None
@@ -99,12 +85,7 @@ def track_monthly_trend(
         .groupBy(F.year(day).alias("year_number"), F.month(day).alias("month_number"))
         .agg(month_name(F.min(day)).alias("month_name"), order_count(), total_revenue())
     )
-
-    def store(changed: DataFrame) -> None:
-        key = ["year_number", "month_number"]
-        warehouse.upsert(MONTHLY_TREND, changed, key, part=F.col("year_number"))
-
-    return _start_updates(warehouse, MONTHLY_TREND, totals, store, _SMALL_STATE, every)
+    return keep_small_table(warehouse, MONTHLY_TREND, totals, every)
 
 
 def track_shop_totals(
@@ -115,12 +96,15 @@ def track_shop_totals(
     Names are joined to the changed totals, so neither the facts nor the state carry them.
     """
     totals = facts.groupBy(LOCATION.id).agg(order_count(), unshipped(), total_revenue())
-
-    def store(changed: DataFrame) -> None:
-        part = F.pmod(F.hash(LOCATION.id), _SHOP_PARTITIONS)
-        warehouse.upsert(SHOP_TOTALS, changed.join(locations, LOCATION.id), [LOCATION.id], part)
-
-    return _start_updates(warehouse, SHOP_TOTALS, totals, store, _large_state(warehouse), every)
+    return keep_large_table(
+        warehouse,
+        SHOP_TOTALS,
+        totals,
+        every,
+        key=[LOCATION.id],
+        part=F.pmod(F.hash(LOCATION.id), _SHOP_PARTITIONS),
+        enrich=lambda changed: changed.join(locations, LOCATION.id),
+    )
 
 
 def track_sales(
@@ -138,11 +122,8 @@ def track_sales(
             newest_ship_date(),
         )
     )
-
-    def store(changed: DataFrame) -> None:
-        warehouse.upsert(SALE_STATE, changed, SALE_IDENTITY, part=month_index("purchase_date"))
-
-    return _start_updates(warehouse, SALE_STATE, sales, store, _large_state(warehouse), every)
+    month = month_index("purchase_date")
+    return keep_large_table(warehouse, SALE_STATE, sales, every, key=SALE_IDENTITY, part=month)
 
 
 def monitor_loads(
@@ -162,39 +143,4 @@ def monitor_loads(
         F.min("purchase_date").alias("first_purchase"),
         F.max("purchase_date").alias("last_purchase"),
     )
-
-    def store(changed: DataFrame) -> None:
-        warehouse.upsert(LOAD_CHECKS, changed, ["load_date_time"], part=F.year(loaded_on))
-
-    return _start_updates(warehouse, LOAD_CHECKS, checks, store, _SMALL_STATE, every)
-
-
-def _large_state(warehouse: Warehouse) -> dict[str, str]:
-    """Settings for state that grows with the sales: on disk, in one store per core.
-
-    Every store commits in every batch, so more stores than cores only add delay. A cluster that
-    scales itself has no fixed number of cores, and keeps its number of shuffle partitions.
-    """
-    context = warehouse.spark.sparkContext
-    if context.getConf().get("spark.dynamicAllocation.enabled", "false").lower() == "true":
-        return _STATE_ON_DISK
-    return {**_STATE_ON_DISK, _STATE_STORES: str(context.defaultParallelism)}
-
-
-def _start_updates(
-    warehouse: Warehouse,
-    table: Table,
-    totals: DataFrame,
-    store: Callable[[DataFrame], None],
-    state_settings: Mapping[str, str],
-    every: str | None,
-) -> StreamingQuery:
-    """Pass each batch's changed groups to ``store``. They hold totals, so repeats are harmless."""
-
-    def store_once_computed(changed: DataFrame, _batch: str) -> None:
-        # Each pass over the batch would update the state store again.
-        with Scratch(warehouse.spark) as scratch:
-            store(scratch.materialize(changed))
-
-    with temporary_settings(totals.sparkSession, state_settings):
-        return start_batches(warehouse, table.name, totals, store_once_computed, every, "update")
+    return keep_small_table(warehouse, LOAD_CHECKS, checks, every)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.components import connected_components
+from starmart.operators.distinct import count_distinct_ids
 from starmart.operators.lookup import Lookup, fits_broadcast, look_up, narrow_to
 from starmart.operators.numbering import number_rows
 from starmart.operators.ranking import rank_by_amount
@@ -104,6 +105,14 @@ def test_rank_counts_the_higher_rows_across_bands(spark, no_broadcast, many_part
     assert values(ranked, "team", "amount", "rank") == sorted(expected)
 
 
+def test_distinct_ids_are_counted_exactly_at_every_block_border(spark, many_partitions):
+    ids = [None, -(2**63), 2**63 - 1, 2**32, *range(-130, 130)]
+    rows = [*(("many", each) for each in ids * 2), ("last bit", 63), ("none", None)]
+    table = frame(spark, "team string, id bigint", rows).repartition(5)
+    counts = count_distinct_ids(table, ["team"], "id", "ids", {"rows": F.count("*")})
+    assert values(counts) == [("last bit", 1, 1), ("many", 263, 528), ("none", 0, 1)]
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark, scratch):
     chance = random.Random(2)
     chain = chance.sample(range(300), 300)
