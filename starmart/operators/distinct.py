@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.bits import bit_of, word_of
 from starmart.functions.measures import or_zero, sums
 
 
@@ -19,10 +20,11 @@ def count_distinct_ids(
     in sequence, so that takes far fewer rows than ``count_distinct``, and never more. The
     shuffle is keyed by group and block, which spreads a large group over all tasks.
     """
-    bit = F.expr(f"shiftleft(1L, int(`{id_column}` & 63))")
+    ids = F.col(id_column)
+    subtotals = [measure.alias(column) for column, measure in additive.items()]
     return (
-        rows.groupBy(*group, F.shiftright(id_column, 6))
-        .agg(F.bit_or(bit).alias("_bits"), *(each.alias(key) for key, each in additive.items()))
+        rows.groupBy(*group, word_of(ids))
+        .agg(F.bit_or(bit_of(ids)).alias("_bits"), *subtotals)
         .groupBy(*group)
         .agg(or_zero(F.sum(F.bit_count("_bits"))).alias(name), *sums(*additive))
     )

@@ -14,11 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.bits import bit_of, word_of
 from starmart.operators.sketches import heavy_keys
 from starmart.sources.scratch import Scratch
 
 HOT_SHARE = 0.002
 
+_FILTER_WORDS = 1 << 19
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -65,13 +68,28 @@ def measured(table: DataFrame, scratch: Scratch | None = None) -> DataFrame:
 
 
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Cut a large table down to the rows with these keys, if that takes no shuffle.
+    """Cut a large table down to the rows with one of a few keys, and some others by chance.
 
-    A small load then only scans a large dimension. The result may hold other rows too.
+    A small load then only scans a large dimension instead of shuffling it. What is broadcast is a
+    bitmap of the keys' hashes, of at most ``_FILTER_WORDS`` rows however many keys there are.
     """
     if fits_broadcast(table) or not fits_broadcast(keys):
         return table
-    return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
+    _require_same_types(keys.columns, table, keys)
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(word_of(hashed), _FILTER_WORDS).alias("_word")
+    bitmap = keys.groupBy(word).agg(F.bit_or(bit_of(hashed)).alias("_bits"))
+    return (
+        table.select("*", word)
+        .join(F.broadcast(bitmap), "_word")
+        .where(F.col("_bits").bitwiseAND(bit_of(hashed)) != 0)
+        .select(*table.columns)
+    )
+
+
+def _require_same_types(columns: Sequence[str], one: DataFrame, other: DataFrame) -> None:
+    if one.select(*columns).dtypes != other.select(*columns).dtypes:
+        raise TypeError(f"{list(columns)} must have the same types on both sides to hash alike")
 
 
 def _hot_hashes(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> dict[str, list[int]]:
@@ -84,8 +102,7 @@ def _hot_hashes(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> dict[str,
 def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int]) -> DataFrame:
     if not hot_hashes:
         return rows.join(lookup.table, list(lookup.on), lookup.how)
-    if rows.select(*lookup.on).dtypes != lookup.table.select(*lookup.on).dtypes:
-        raise TypeError(f"{list(lookup.on)} must have the same types on both sides to hash alike")
+    _require_same_types(lookup.on, rows, lookup.table)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     listed = ", ".join(f"{value}L" for value in hot_hashes)
     is_hot = F.expr(f"xxhash64({', '.join(lookup.on)}) IN ({listed})")

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.schema import MONEY
+
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
 _DISTINCT_PRECISION = 14
 
+# At this size a quantile is off by about 0.1% of the rows at most.
+_QUANTILE_SIZE = 3_000
+
 # Sketches are merged in two steps, so that no task receives one from every input partition.
 _MERGE_GROUPS = 256
 
@@ -36,6 +42,18 @@ def distinct_estimate(sketch: str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
 
+def money_sketch(name: str) -> Column:
+    """Aggregate: a mergeable KLL sketch of the distribution of a money column."""
+    return F.kll_sketch_agg_bigint((F.col(name) * 100).cast("bigint"), _QUANTILE_SIZE)
+
+
+def money_quantile(sketch: str, share: float) -> Column:
+    """Aggregate: an amount behind a group of sketches with about ``share`` of all below it."""
+    merged = F.kll_merge_agg_bigint(sketch, _QUANTILE_SIZE)
+    cents = F.kll_sketch_get_quantile_bigint(merged, F.lit(share))
+    return (cents * F.lit(Decimal("0.01"))).cast(MONEY)
+
+
 def heavy_keys(rows: DataFrame, keys: Mapping[str, Column], min_share: float) -> DataFrame:
     """The values that hold about ``min_share`` of the rows or more, for several bigint keys.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import match_key
 from starmart.operators.lookup import Lookup
-from starmart.schema import CALENDAR, FACT, FOREIGN_KEYS, Dimension
+from starmart.schema import FACT, FOREIGN_KEYS, Dimension
 from starmart.sources.tables import Tables
 
 
@@ -37,9 +37,3 @@ def via(star: Tables, foreign_key: str, *columns: Column | str, how: str = "inne
 def date_of(star: Tables, role: str, how: str = "inner") -> Lookup:
     """The calendar in one of its roles: gives a fact its ``purchase_date`` or ``ship_date``."""
     return via(star, f"{role}_id", F.col("full_date").alias(role), how=how)
-
-
-def date_id_of(star: Tables, role: str, how: str = "inner") -> Lookup:
-    """The reverse of ``date_of``: gives a sale the calendar id of one of its dates."""
-    days = star[CALENDAR].select("full_date", "date_id").toDF(role, f"{role}_id")
-    return Lookup(days, [role], how)

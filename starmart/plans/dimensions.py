@@ -65,17 +65,20 @@ def resolve_members(
     stored: DataFrame,
     last_id: int,
     scratch: Scratch,
+    *,
     admit_conflicts: bool = False,
+    repeatable_ids: bool = False,
 ) -> DataFrame:
     """The ``candidates`` with their ids, stored or, where ``is_new``, following ``last_id``.
 
     An unstored key with conflicting details gets no id, since no winner can be picked, unless
-    ``admit_conflicts`` lets its least spelling in.
+    ``admit_conflicts`` lets its least spelling in. ``repeatable_ids`` numbers in key order.
     """
     known = member_ids(stored, dimension, sales)
     matched = candidates(sales, dimension).join(known, dimension.key_column, "left")
     is_new = F.isnull(dimension.id) & (F.lit(admit_conflicts) | ~F.col("conflicting"))
-    numbered = number_rows(matched, "new_id", scratch, after=last_id, only=is_new)
+    order = [dimension.key_column] if repeatable_ids else []
+    numbered = number_rows(matched, "new_id", scratch, after=last_id, order_by=order, only=is_new)
     return numbered.withColumns(
         {dimension.id: F.coalesce(dimension.id, "new_id"), "is_new": F.isnotnull("new_id")}
     ).drop("new_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 
-from starmart.plans.gold import StepListener
+from starmart.plans.gold import Step, StepListener
 
 
 class _Stopped(Exception):
@@ -13,10 +13,10 @@ class _Stopped(Exception):
 
 
 @contextmanager
-def stop_after(step: str) -> Iterator[StepListener]:
+def stop_after(step: Step) -> Iterator[StepListener]:
     """Gives a listener that aborts the block's load when it first reports ``step``."""
 
-    def listener(reached: str) -> None:
+    def listener(reached: Step) -> None:
         if reached == step:
             raise _Stopped
 

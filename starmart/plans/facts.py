@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from starmart.functions.nulls import null_reason
 from starmart.operators.lookup import Lookup, look_up
 from starmart.operators.numbering import number_rows
-from starmart.operators.star import date_id_of, date_of, natural_key, via
+from starmart.operators.star import date_of, natural_key, via
 from starmart.plans.dimensions import member_ids, set_aside_table
-from starmart.schema import DATE_ROLES, DIMENSIONS, FACT, SHEET, Dimension, Table
+from starmart.schema import CALENDAR, DATE_ROLES, DIMENSIONS, FACT, SHEET, Dimension, Table
 from starmart.sources.scratch import Scratch
 from starmart.sources.tables import Tables
 from starmart.sources.warehouse import Warehouse
@@ -31,9 +31,10 @@ def with_member_ids(sales: DataFrame, ids: Mapping[Dimension, DataFrame]) -> Dat
     return look_up(keyed, *lookups).drop(*(dimension.key_column for dimension in ids))
 
 
-def with_date_ids(sales: DataFrame, star: Tables) -> DataFrame:
+def with_date_ids(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add both calendar ids. Outer joins keep the unshipped sales, which are half of all."""
-    return look_up(sales, *(date_id_of(star, role, "left") for role in DATE_ROLES))
+    days = calendar.select("full_date", "date_id")
+    return look_up(sales, *(Lookup(days.toDF(role, f"{role}_id"), [role]) for role in DATE_ROLES))
 
 
 def without_member_columns(sales: DataFrame, *dimensions: Dimension) -> DataFrame:
@@ -54,7 +55,7 @@ def load_facts(warehouse: Warehouse, silver: DataFrame, dimensions: Tables) -> N
     ids = {
         dimension: member_ids(dimensions[dimension], dimension, silver) for dimension in DIMENSIONS
     }
-    resolved = with_member_ids(with_date_ids(silver, dimensions), ids)
+    resolved = with_member_ids(with_date_ids(silver, dimensions[CALENDAR]), ids)
     judged = resolved.withColumn("reason", null_reason(FACT.required[1:]))
     narrow = without_member_columns(judged, *DIMENSIONS)
     with Scratch(warehouse.spark) as scratch:

@@ -8,7 +8,8 @@ missing member. A refresh is an append to an empty star that is published as a r
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,66 +17,35 @@ from pyspark.sql import functions as F
 
 from starmart.errors import refuse_violations
 from starmart.functions.measures import or_zero
-from starmart.functions.nulls import any_null, null_reason
+from starmart.functions.nulls import any_null
 from starmart.functions.text import disagree
-from starmart.operators.numbering import last_ids, number_rows
+from starmart.operators.numbering import last_ids
 from starmart.operators.star import natural_key
-from starmart.plans.calendar import build_calendar, missing_days
-from starmart.plans.dimensions import conflict_reason, resolve_members
-from starmart.plans.facts import (
-    SET_ASIDE_SALES,
-    with_date_ids,
-    with_member_ids,
-    without_member_columns,
-)
-from starmart.quality.constraints import enforce_constraints
-from starmart.schema import (
-    ATTRIBUTE_DIMENSIONS,
-    BIGINT,
-    CALENDAR,
-    CUSTOMER,
-    DIMENSIONS,
-    EMPLOYEE,
-    FACT,
-    LOCATION,
-    PRODUCT,
-    REQUIRED_COLUMNS,
-    STAR,
-    TIMESTAMP,
-    Dimension,
-    Table,
-)
+from starmart.plans.facts import SET_ASIDE_SALES
+from starmart.plans.load_log import LOAD_LOG, log_of_refresh
+from starmart.plans.star_builder import CONFLICTING_CUSTOMERS, StarBuilder
+from starmart.schema import CALENDAR, CUSTOMER, DIMENSIONS, FACT, REQUIRED_COLUMNS, STAR
 from starmart.session import concurrently
 from starmart.sources.scratch import Scratch
-from starmart.sources.tables import EmptyTables, Tables
-from starmart.sources.warehouse import Draft, Warehouse
+from starmart.sources.tables import EmptyTables
+from starmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The counts that the load log keeps, and the table whose rows each of them counts.
-LOGGED_COUNTS = {
-    "set_aside_rows": SET_ASIDE_SALES,
-    "new_days": CALENDAR,
-    "new_locations": LOCATION,
-    "new_customers": CUSTOMER,
-    "new_products": PRODUCT,
-    "new_employees": EMPLOYEE,
-    "new_facts": FACT,
-}
-LOAD_LOG = Table.of(
-    "load_log", "Gold", load_date_time=TIMESTAMP, **dict.fromkeys(LOGGED_COUNTS, BIGINT)
-)
-CONFLICTING_CUSTOMERS = Table("conflicting_customers", "Gold", CUSTOMER.fields[1:])
-
+# The constraints that a strict refresh names when it refuses a load.
 NULL_ROWS = "rows with a null required column"
 CONFLICTING_NUMBERS = "contact numbers with conflicting details"
 
-CHECKED = "draft checked"
-DIMENSIONS_PUBLISHED = "dimensions published"
-FACTS_PUBLISHED = "facts published"
-StepListener = Callable[[str], None]
 
-_NUMBERED_TABLES = (*DIMENSIONS, FACT)
+class Step(StrEnum):
+    """The milestones that a load reports to its ``on_step`` listener, in order."""
+
+    CHECKED = "draft checked"
+    DIMENSIONS = "dimensions published"
+    FACTS = "facts published"
+
+
+StepListener = Callable[[Step], None]
 
 
 def clear_gold(warehouse: Warehouse) -> None:
@@ -88,26 +58,32 @@ def refresh_gold(
     silver: DataFrame,
     *,
     strict: bool = False,
+    repeatable_ids: bool = False,
     on_step: StepListener = log.info,
 ) -> None:
     """Rebuild the star from ``silver``, with all ids from 1. After a stop, just run it again.
 
     Incomplete rows and those of conflicting customers are set aside. With ``strict``, any such
-    row raises ``ConstraintViolation`` instead, and the last good star stays.
+    row raises ``ConstraintViolation`` instead, and the last good star stays. With
+    ``repeatable_ids``, equal input gives equal ids, at the price of sorting each table.
     """
+    spark = warehouse.spark
     if strict:
         refuse_violations(_strict_violations(silver))
-    with warehouse.draft() as draft, Scratch(warehouse.spark) as scratch:
-        nothing = EmptyTables(warehouse.spark)
-        load = _StarLoad(draft, scratch, nothing, dict.fromkeys(_NUMBERED_TABLES, 0))
-        load.write(silver, {LOAD_LOG: _loads_in(silver)})
-        on_step(CHECKED)
+    with warehouse.draft() as draft, Scratch(spark) as scratch:
+        builder = StarBuilder(draft, scratch, EmptyTables(spark), {}, repeatable_ids=repeatable_ids)
+        concurrently(
+            spark,
+            partial(builder.write, silver),
+            partial(draft.write, LOAD_LOG, log_of_refresh(silver)),
+        )
+        on_step(Step.CHECKED)
         # The old facts go first: their ids mean other members in the new dimensions.
         warehouse.clear(FACT, LOAD_LOG)
         draft.replace(CALENDAR, *DIMENSIONS)
-        on_step(DIMENSIONS_PUBLISHED)
+        on_step(Step.DIMENSIONS)
         draft.replace(SET_ASIDE_SALES, LOAD_LOG, FACT)
-        on_step(FACTS_PUBLISHED)
+        on_step(Step.FACTS)
 
 
 def append_gold(
@@ -126,88 +102,20 @@ def append_gold(
 
     Returns the sale id that the new facts follow.
     """
+    stored = {table: warehouse[table] for table in STAR}
+    last = last_ids(stored, *DIMENSIONS, FACT)
     with warehouse.draft() as draft, Scratch(warehouse.spark) as scratch:
-        last = last_ids(warehouse, *_NUMBERED_TABLES)
-        _StarLoad(draft, scratch, warehouse, last, admit_conflicts).write(silver)
-        on_step(CHECKED)
+        StarBuilder(draft, scratch, stored, last, admit_conflicts=admit_conflicts).write(silver)
+        on_step(Step.CHECKED)
         if admit_conflicts:
             draft.append(CONFLICTING_CUSTOMERS, batch=batch)
         draft.append(SET_ASIDE_SALES, CALENDAR, *DIMENSIONS, batch=batch)
-        on_step(DIMENSIONS_PUBLISHED)
+        on_step(Step.DIMENSIONS)
         draft.append(FACT, batch=batch)
-        on_step(FACTS_PUBLISHED)
+        on_step(Step.FACTS)
     return last[FACT]
 
 
-class _StarLoad:
-    """Drafts and checks the rows that some Silver sales add to a stored star."""
-
-    def __init__(
-        self,
-        draft: Draft,
-        scratch: Scratch,
-        stored: Tables,
-        last: Mapping[Table, int],
-        admit_conflicts: bool = False,
-    ):
-        self.draft = draft
-        self.scratch = scratch
-        self.stored = {table: stored[table] for table in (*DIMENSIONS, CALENDAR)}
-        self.last = last
-        self.admit_conflicts = admit_conflicts
-
-    def write(self, silver: DataFrame, alongside: Mapping[Table, DataFrame] | None = None) -> None:
-        """Draft the six tables, the rows set aside and any tables to write ``alongside``."""
-        # Customers come first, because their conflicts decide which sales the rest may use.
-        customers = self._resolve(silver.where(~any_null(REQUIRED_COLUMNS)), CUSTOMER)
-        sales = self._screen(silver, customers)
-        admitted = sales.where(F.isnull("reason"))
-        new_days = missing_days(build_calendar(admitted), self.stored[CALENDAR])
-        _, *resolved = concurrently(
-            self.draft.spark,
-            partial(self.draft.write, CALENDAR, new_days),
-            *(partial(self._resolve, admitted, dimension) for dimension in ATTRIBUTE_DIMENSIONS),
-        )
-        others = dict(zip(ATTRIBUTE_DIMENSIONS, resolved))
-        members = {CUSTOMER: customers, **others}
-        calendar = {CALENDAR: self.stored[CALENDAR].unionByName(self.draft[CALENDAR])}
-        dated = with_date_ids(admitted.where(F.isnotnull("purchase_date")), calendar)
-
-        contents = {
-            FACT: with_member_ids(dated, others),
-            SET_ASIDE_SALES: sales.where(F.isnotnull("reason")),
-            **{dimension: rows.where("is_new") for dimension, rows in members.items()},
-            **(alongside or {}),
-        }
-        if self.admit_conflicts:
-            contents[CONFLICTING_CUSTOMERS] = customers.where("is_new AND conflicting")
-        self.draft.write_all(contents)
-
-        parents = {each: self._usable_ids(each, rows) for each, rows in members.items()}
-        enforce_constraints(self.draft, STAR, parents | calendar)
-
-    def _resolve(self, sales: DataFrame, dimension: Dimension) -> DataFrame:
-        stored, last_id = self.stored[dimension], self.last[dimension]
-        return resolve_members(
-            sales, dimension, stored, last_id, self.scratch, self.admit_conflicts
-        )
-
-    def _screen(self, silver: DataFrame, customers: DataFrame) -> DataFrame:
-        """All rows with their customer id, a ``reason`` if set aside, and an id if a fact."""
-        conflict = F.when(F.isnull(CUSTOMER.id), conflict_reason(CUSTOMER))
-        judged = with_member_ids(silver, {CUSTOMER: customers}).withColumn(
-            "reason", F.coalesce(null_reason(REQUIRED_COLUMNS), conflict)
-        )
-        is_fact = F.isnull("reason") & F.isnotnull("purchase_date")
-        narrow = without_member_columns(judged, CUSTOMER)
-        return number_rows(narrow, FACT.id, self.scratch, after=self.last[FACT], only=is_fact)
-
-    def _usable_ids(self, dimension: Dimension, members: DataFrame) -> DataFrame:
-        """The drafted ids and the matched stored ones: as many as the load, not the star."""
-        matched = members.where("NOT is_new").select(dimension.id).dropna()
-        return matched.union(self.draft[dimension].select(dimension.id))
-
-
 def _strict_violations(silver: DataFrame) -> dict[str, int]:
     numbers = silver.groupBy(natural_key(CUSTOMER)).agg(
         F.count_if(any_null(REQUIRED_COLUMNS)).alias("null_rows"),
@@ -218,9 +126,3 @@ def _strict_violations(silver: DataFrame) -> dict[str, int]:
         F.count_if(F.col("conflicting") & F.isnotnull(CUSTOMER.key_column)),
     ).first()
     return {NULL_ROWS: null_rows, CONFLICTING_NUMBERS: conflicts}
-
-
-def _loads_in(silver: DataFrame) -> DataFrame:
-    """Log rows that mark the loads of a refresh as finished. They have no counts of their own."""
-    loads = silver.select("load_date_time").distinct()
-    return loads.withColumns(dict.fromkeys(LOGGED_COUNTS, F.lit(None)))

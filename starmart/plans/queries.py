@@ -15,6 +15,7 @@ from starmart.plans import bronze, calendar, facts, gold, resends, silver, succe
 from starmart.plans.dimensions import load_dimension, merge_dimension
 from starmart.plans.drills import stop_after
 from starmart.plans.end_to_end import refresh_warehouse
+from starmart.plans.load_log import LOAD_LOG
 from starmart.plans.losses import account_for_sales
 from starmart.quality import validation
 from starmart.reports.trends import continent_month_activity
@@ -218,7 +219,7 @@ def gold_refresh_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame
 def gold_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a refresh of the stored star halfway, run it again, and inspect the tables."""
     source, warehouse = sandbox(spark, data_dir, STAR)
-    with stop_after(gold.DIMENSIONS_PUBLISHED) as stop:
+    with stop_after(gold.Step.DIMENSIONS) as stop:
         gold.refresh_gold(warehouse, source[SILVER], on_step=stop)
     gold.refresh_gold(warehouse, source[SILVER])
     return validation.inspect_star(warehouse)
@@ -235,10 +236,10 @@ def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append Silver load by load, with a stop inside the first, and return the load log."""
     source, warehouse = sandbox(spark, data_dir, STAR)
-    with stop_after(gold.DIMENSIONS_PUBLISHED) as stop:
+    with stop_after(gold.Step.DIMENSIONS) as stop:
         successive.apply_pending_loads(warehouse, source[SILVER], on_step=stop)
     successive.apply_pending_loads(warehouse, source[SILVER])
-    return warehouse[gold.LOAD_LOG]
+    return warehouse[LOAD_LOG]
 
 
 def filter_replayed_sales(spark: SparkSession, data_dir: str) -> DataFrame:

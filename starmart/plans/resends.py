@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
-from starmart.operators.lookup import Lookup, look_up
-from starmart.operators.star import date_of, natural_key, via
+from starmart.operators.lookup import Lookup, look_up, narrow_to
+from starmart.operators.star import date_of, natural_key
 from starmart.plans.calendar import describe_days, missing_days
-from starmart.schema import CALENDAR, CUSTOMER, FACT, PRODUCT, SILVER, Table
+from starmart.schema import CALENDAR, CUSTOMER, FACT, PRODUCT, SILVER, Dimension, Table
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import Tables
 from starmart.sources.warehouse import Warehouse
@@ -88,10 +88,15 @@ def _identify_sales(silver: DataFrame) -> DataFrame:
 
 
 def _identify_facts(facts: DataFrame, star: Tables, silver: DataFrame) -> DataFrame:
-    """The id and identity of the facts that were purchased on one of Silver's purchase days."""
+    """The id and identity of at least those facts that a row of ``silver`` matches."""
     purchase_days = silver.select(F.col("purchase_date").alias("full_date")).distinct()
     calendar = {CALENDAR: star[CALENDAR].join(purchase_days, "full_date", "left_semi")}
     keys = facts.select(FACT.id, CUSTOMER.id, PRODUCT.id, "purchase_date_id", "sale_price")
     recent = look_up(keys, date_of(calendar, "purchase_date"))
-    members = [via(star, each.id, natural_key(each)) for each in (CUSTOMER, PRODUCT)]
+    members = [_member_keys(star, dimension, silver) for dimension in (CUSTOMER, PRODUCT)]
     return look_up(recent, *members).select(FACT.id, *_IDENTITY)
+
+
+def _member_keys(star: Tables, dimension: Dimension, silver: DataFrame) -> Lookup:
+    keys = star[dimension].select(dimension.id, natural_key(dimension))
+    return Lookup(narrow_to(keys, silver.select(natural_key(dimension))), [dimension.id], "inner")

@@ -1,90 +1,58 @@
-"""Working through Silver load by load. A load is the rows that share a ``load_date_time``."""
+"""Working through Silver load by load, oldest first."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import ConstraintViolation
 from starmart.functions.measures import order_count, total_revenue
-from starmart.operators.reshape import literal_rows, union_all
-from starmart.plans.gold import (
-    CONFLICTING_NUMBERS,
-    LOAD_LOG,
-    LOGGED_COUNTS,
-    NULL_ROWS,
-    StepListener,
-    append_gold,
-    refresh_gold,
-)
+from starmart.operators.reshape import literal_rows
+from starmart.plans import gold
+from starmart.plans.load_log import LOAD_LOG, list_loads, log_appended_load
 from starmart.schema import FACT, MONEY_TOTAL, STAR
 from starmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_OUTCOME_SCHEMA = (
+_OUTCOME_COLUMNS = (
     "load_date_time bigint, offered_rows bigint, null_rows bigint, conflicting_numbers bigint, "
     f"accepted boolean, fact_rows bigint, total_revenue {MONEY_TOTAL}"
 )
 
 
 def apply_pending_loads(
-    warehouse: Warehouse, silver: DataFrame, on_step: StepListener = log.info
+    warehouse: Warehouse, silver: DataFrame, on_step: gold.StepListener = log.info
 ) -> None:
-    """Append each load that ``LOAD_LOG`` does not list, oldest first, exactly once.
+    """Append each load that ``LOAD_LOG`` does not list, exactly once.
 
     A load's rows are published under a batch named after it, and it is logged last. After a stop
     the next run thus completes the tables that lack the batch and skips the others.
     """
-    for micros, _, rows in _loads(silver, finished=warehouse[LOAD_LOG]):
-        batch = f"load-{micros}"
-        append_gold(warehouse, rows, batch, on_step=on_step)
-        counts = _batch_counts(warehouse, batch)
-        entry = counts.withColumn("load_date_time", F.timestamp_micros(F.lit(micros)))
-        warehouse.append({LOAD_LOG: entry}, batch)
+    for load in list_loads(silver, finished=warehouse[LOAD_LOG]):
+        log.info("appending %s: %d rows", load.batch, load.total_rows)
+        gold.append_gold(warehouse, load.rows_in(silver), load.batch, on_step=on_step)
+        log_appended_load(warehouse, load)
 
 
 def refresh_from_each_load(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
-    """Treat each load as a full extract and offer it to a strict refresh, oldest first.
+    """Treat each load as a full extract and offer it to a strict refresh.
 
     Returns, per load, why it was refused, if it was, and what the fact held afterwards.
     """
     warehouse.create(STAR)
     outcomes = []
-    for micros, offered_rows, rows in _loads(silver):
+    for load in list_loads(silver):
         broken: dict[str, int] = {}
         try:
-            refresh_gold(warehouse, rows, strict=True)
+            gold.refresh_gold(warehouse, load.rows_in(silver), strict=True)
         except ConstraintViolation as refusal:
-            log.warning("load-%d: %s", micros, refusal)
+            log.warning("%s: %s", load.batch, refusal)
             broken = refusal.violations
-        faults = broken.get(NULL_ROWS, 0), broken.get(CONFLICTING_NUMBERS, 0)
+        faults = broken.get(gold.NULL_ROWS, 0), broken.get(gold.CONFLICTING_NUMBERS, 0)
         state = warehouse[FACT].agg(order_count(), total_revenue()).first()
-        outcomes.append((micros, offered_rows, *faults, not broken, *state))
-    table = literal_rows(warehouse.spark, _OUTCOME_SCHEMA, outcomes)
+        outcomes.append((load.micros, load.total_rows, *faults, not broken, *state))
+    table = literal_rows(warehouse.spark, _OUTCOME_COLUMNS, outcomes)
     return table.withColumn("load_date_time", F.timestamp_micros("load_date_time"))
-
-
-def _loads(
-    silver: DataFrame, finished: DataFrame | None = None
-) -> Iterator[tuple[int, int, DataFrame]]:
-    """Each load's time, row count and rows. Times are microseconds, which no time zone shifts."""
-    sizes = silver.groupBy("load_date_time").count()
-    if finished is not None:
-        sizes = sizes.join(finished, "load_date_time", "left_anti")
-    for micros, size in sorted(sizes.select(F.unix_micros("load_date_time"), "count").collect()):
-        loaded_at = F.timestamp_micros(F.lit(micros))
-        yield micros, size, silver.where(F.col("load_date_time") == loaded_at)
-
-
-def _batch_counts(warehouse: Warehouse, batch: str) -> DataFrame:
-    """One row with what a batch added, counted in the tables so that a stop cannot skew it."""
-    added = union_all(
-        warehouse.batch_rows(table, batch).select(F.lit(name).alias("counted_as"))
-        for name, table in LOGGED_COUNTS.items()
-    )
-    counts = [F.count_if(F.col("counted_as") == name).alias(name) for name in LOGGED_COUNTS]
-    return added.agg(*counts)

@@ -6,6 +6,7 @@ whole, tested against the strict grammar, and only then parsed with the declared
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from starmart.operators.lookup import Lookup, look_up, measured
 from starmart.schema import BRONZE, SHEET_COLUMNS
+from starmart.sources.folders import Folder
 from starmart.sources.scratch import materialize
 
 LINES_PER_CHUNK = 50_000
@@ -42,14 +44,16 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 
 def archive_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file in a folder, as ``file_name``, ``line_no`` and ``raw_line``.
+    """Every line of every file below a folder, as ``file_name``, ``line_no`` and ``raw_line``.
 
-    Large files are read in parallel blocks. A line's number is its position in its block plus
-    the lines of the file's earlier blocks.
+    Names are relative to the folder. Large files are read in parallel blocks; a line's number is
+    its position in its block plus the lines of the file's earlier blocks.
     """
+    root = re.sub(r"\A\w+:(//[^/]*)?", "", Folder(spark, folder).path)
+    name = F.regexp_replace(_unescape(F.col("_metadata.file_path")), rf"\A.*?\Q{root}\E/", "")
     lines = materialize(
-        spark.read.text(folder).select(
-            _unescape(F.col("_metadata.file_name")).alias("file_name"),
+        spark.read.text(folder, recursiveFileLookup=True).select(
+            name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("raw_line"),

@@ -9,8 +9,11 @@ import pytest
 from starmart.quality.profiling import estimate_cardinality
 from starmart.quality.queries import approx_column_cardinality
 from starmart.reports import queries as reports
+from starmart.reports.estimates import order_value_quantiles
+from starmart.schema import FACT, LOCATION
 from starmart.statements import statement
 from tests.compare import values
+from tests.sales import frame
 
 
 def assert_close_counts(estimated: list[tuple], exact_rows: list[dict]) -> None:
@@ -54,6 +57,15 @@ def test_quantiles_are_prices_of_nearly_the_right_rank(spark, dataset):
             assert bisect_right(prices, price) >= (share - 0.005) * count - 1
 
 
+def test_quantiles_of_many_merged_sketches_stay_close(spark):
+    facts = spark.range(0, 1_000_000, 1, 40).selectExpr(
+        "1L AS location_id", "CAST(id / 100 AS decimal(10,2)) AS sale_price"
+    )
+    star = {FACT: facts, LOCATION: frame(spark, LOCATION.ddl, [(1, "Asia")])}
+    [(_, _, *quantiles)] = values(order_value_quantiles(star))
+    assert list(map(float, quantiles)) == pytest.approx([2_500, 5_000, 7_500, 9_500], abs=25)
+
+
 def test_heavy_keys_are_all_found_and_none_is_light(spark, dataset):
     facts = dataset.sql("SELECT count(*) AS facts FROM fact_sales")[0]["facts"]
     counts = dataset.sql("""

@@ -16,6 +16,7 @@ from starmart.plans.calendar import extend_calendar
 from starmart.plans.dimensions import merge_dimension, set_aside_table
 from starmart.plans.drills import stop_after
 from starmart.plans.facts import SET_ASIDE_SALES, flatten, load_facts
+from starmart.plans.load_log import LOAD_LOG
 from starmart.quality.constraints import enforce_constraints
 from starmart.reports import standard
 from starmart.schema import CALENDAR, CUSTOMER, EMPLOYEE, FACT, LOCATION, PRODUCT, SILVER, STAR
@@ -126,7 +127,7 @@ def test_strict_refresh_names_the_faults_and_keeps_the_star(spark, star):
 
 def test_stopped_refresh_shows_no_stale_facts_and_a_rerun_completes_it(spark, star):
     silver = silver_of(spark, [*SALES[:5], SALES[5] | {"purchase_date": None}, RENAMED, INCOMPLETE])
-    with stop_after(gold.DIMENSIONS_PUBLISHED) as stop:
+    with stop_after(gold.Step.DIMENSIONS) as stop:
         gold.refresh_gold(star, silver, on_step=stop)
     assert (star[FACT].count(), star[CUSTOMER].count()) == (0, 4)
 
@@ -138,17 +139,17 @@ def test_stopped_refresh_shows_no_stale_facts_and_a_rerun_completes_it(spark, st
     ]
 
 
-@pytest.mark.parametrize("step", [gold.DIMENSIONS_PUBLISHED, gold.FACTS_PUBLISHED])
+@pytest.mark.parametrize("step", [gold.Step.DIMENSIONS, gold.Step.FACTS])
 def test_each_load_is_appended_once_wherever_it_stops(spark, warehouse, step):
     later = [sale | {"load_date_time": SECOND_LOAD} for sale in [RENAMED, *SALES[4:]]]
     silver = silver_of(spark, [*later, *SALES[:3]])
     with stop_after(step) as stop:
         apply_pending_loads(warehouse, silver, on_step=stop)
-    assert warehouse[gold.LOAD_LOG].isEmpty()
+    assert warehouse[LOAD_LOG].isEmpty()
 
     for _ in range(2):
         apply_pending_loads(Warehouse(spark, warehouse.root.path), silver)
-    assert values(warehouse[gold.LOAD_LOG]) == [
+    assert values(warehouse[LOAD_LOG]) == [
         (FIRST_LOAD, 0, 26, 2, 3, 3, 2, 3),
         (SECOND_LOAD, 0, 16, 2, 2, 1, 2, 3),
     ]
@@ -172,6 +173,16 @@ def test_refresh_is_exact_when_tasks_fail_once(spark, warehouse):
     )
 
 
+def test_repeatable_ids_do_not_depend_on_order_or_partitioning(spark, warehouse, many_partitions):
+    sales, stars = [*SALES, SALES[0]], []
+    for silver in (silver_of(spark, sales).coalesce(1), silver_of(spark, sales[::-1])):
+        gold.refresh_gold(warehouse, silver, repeatable_ids=True)
+        stars.append({table: values(warehouse[table]) for table in STAR})
+    assert stars[0] == stars[1]
+    cities = [city for _, _, _, city, _, _ in stars[0][LOCATION]]
+    assert cities == ["Nairobi", "Osaka", "Lyon", "Paris"]
+
+
 def test_cleared_star_numbers_from_one_again(spark, star):
     gold.clear_gold(star)
     assert not star_files(star)

@@ -63,8 +63,11 @@ def test_only_tables_within_the_threshold_are_broadcast(spark):
     assert not fits_broadcast(spark.range(100_000_000))
 
 
-def test_few_keys_narrow_a_large_table(spark):
-    assert values(narrow_to(spark.range(5_000_000), spark.range(3, 5))) == [(3,), (4,)]
+def test_narrowing_keeps_every_wanted_row_and_few_others(spark):
+    table, keys = spark.range(5_000_000), spark.range(0, 5_000_000, 5_000)
+    kept = set(values(narrow_to(table, keys)))
+    assert kept >= set(values(keys))
+    assert len(kept) < 1_500
 
 
 def test_numbers_have_no_gaps_and_stay_the_same(spark, scratch, many_partitions):

@@ -9,9 +9,12 @@ from contextlib import redirect_stdout
 import pytest
 
 from starmart import open_tables
+from starmart.operators.lookup import fits_broadcast
 from starmart.plans import silver
 from starmart.registry import QUERIES
-from starmart.schema import BRONZE, SHEET_LINES
+from starmart.schema import BRONZE, CUSTOMER, SHEET_LINES, SILVER
+from starmart.session import temporary_settings
+from tests.compare import values
 
 READ_ONLY = [
     name
@@ -60,3 +63,17 @@ def test_judging_sheets_parses_each_line_once(spark, typical):
 @pytest.mark.parametrize("name", ["profile_text", "check_domains", "approx_column_cardinality"])
 def test_a_profile_of_all_columns_scans_once(spark, typical, name):
     assert plan_of(QUERIES[name](spark, typical.folder)).count("ReadSchema") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["merge_dim_customer", "customer_conflicts", "filter_replayed_sales"]
+)
+def test_a_small_load_against_a_large_dimension_gives_the_same_rows(spark, typical, name):
+    def rows() -> list[tuple]:
+        return values(QUERIES[name](spark, typical.folder).drop(CUSTOMER.id))
+
+    expected, tables = rows(), open_tables(spark, typical.folder)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "30k"}):
+        assert fits_broadcast(tables[SILVER].select(*CUSTOMER.key))
+        assert not fits_broadcast(tables[CUSTOMER].select(*CUSTOMER.key))
+        assert rows() == expected

@@ -67,14 +67,14 @@ def test_malformed_lines_are_kept_aside_with_their_file(spark, warehouse, tmp_pa
 
 def test_archive_numbers_the_lines_of_a_file_read_in_blocks(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(2_000)]
-    write_sheet(tmp_path / "in", "short one.csv", ["x"])
-    folder = write_sheet(tmp_path / "in", "long.csv", lines)
+    folder = write_sheet(tmp_path / "in box", "long.csv", lines)
+    write_sheet(tmp_path / "in box" / "may", "short one.csv", ["x"])
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         archive = values(archive_sheets(spark, folder))
     assert archive == [
         *(("long.csv", number, line) for number, line in enumerate([HEADER, *lines], start=1)),
-        ("short one.csv", 1, HEADER),
-        ("short one.csv", 2, "x"),
+        ("may/short one.csv", 1, HEADER),
+        ("may/short one.csv", 2, "x"),
     ]
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from starmart.plans.bronze import MALFORMED_LINES
 from starmart.plans.facts import SET_ASIDE_SALES
-from starmart.plans.gold import CONFLICTING_CUSTOMERS
+from starmart.plans.star_builder import CONFLICTING_CUSTOMERS
 from starmart.quality.validation import reconcile
 from starmart.schema import BRONZE, CUSTOMER, FACT, SILVER
 from starmart.sources.tables import read_parquet_stream
