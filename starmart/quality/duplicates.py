@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import fold, folded, match_key
-from starmart.operators.components import connected_components
+from starmart.functions.text import fold, match_key
 from starmart.operators.lookup import Lookup, look_up, measured
 from starmart.operators.reshape import union_all
 from starmart.schema import DIMENSIONS, FACT, SALE_IDENTITY, SALE_TEXT, TEXT
-from starmart.sources.scratch import Scratch, materialize
 from starmart.sources.tables import Tables
 
 
@@ -49,31 +47,6 @@ def repeated_members(star: Tables) -> DataFrame:
     return repeats.select("dimension", "member_id", "kept_id")
 
 
-def identity_groups(*customers: DataFrame) -> DataFrame:
-    """Group the contact numbers that chains of shared e-mail addresses connect.
-
-    The number alone splits a buyer with two phones into two customers. Numbers without a digit
-    and addresses without an @ are placeholders and are ignored. A group is named after its
-    least number.
-    """
-    contact = folded("customer_contact_number", "customer_email_address")
-    contacts = (
-        union_all(rows.select(*contact) for rows in customers)
-        .toDF("number", "email")
-        .where(F.col("number").rlike("[0-9]"))
-    )
-    with Scratch(contacts.sparkSession) as scratch:
-        linked = connected_components(_shared_address_links(contacts, scratch), scratch)
-        sizes = linked.groupBy("root").agg(F.count("*").alias("size"))
-        grouped = materialize(look_up(linked, Lookup(measured(sizes, scratch), ["root"])))
-    numbers = contacts.select(F.col("number").alias("node")).distinct()
-    return numbers.join(grouped, "node", "left").select(
-        F.col("node").alias("customer_contact_number"),
-        F.coalesce("root", "node").alias("group_number"),
-        F.coalesce("size", F.lit(1)).alias("group_size"),
-    )
-
-
 def _later_copies(rows: DataFrame, key: list[str], id_column: str, first_id: str) -> DataFrame:
     """The rows whose key also has a smaller id, with the least one and the key's ``copies``.
 
@@ -86,16 +59,3 @@ def _later_copies(rows: DataFrame, key: list[str], id_column: str, first_id: str
     )
     repeated = look_up(rows, Lookup(measured(groups), key, "inner"))
     return repeated.where(F.col(id_column) != F.col(first_id))
-
-
-def _shared_address_links(contacts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Link each number to the least one with the same address: n links, not n squared pairs."""
-    addressed = contacts.where(F.col("email").contains("@"))
-    shared = (
-        addressed.groupBy("email")
-        .agg(F.min("number").alias("least"), F.max("number").alias("greatest"))
-        .where(F.col("least") != F.col("greatest"))
-        .drop("greatest")
-    )
-    hubs = Lookup(measured(shared, scratch), ["email"], "inner")
-    return look_up(addressed, hubs).select("number", "least")

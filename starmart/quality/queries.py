@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.quality import constraints, duplicates, profiling, readiness, validation
+from starmart.quality import constraints, duplicates, identity, profiling, readiness, validation
 from starmart.schema import (
     BRONZE,
     CALENDAR,
@@ -134,7 +134,7 @@ def doubled_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and arriving contact numbers, grouped by the e-mail addresses that they share."""
     tables = open_tables(spark, data_dir)
-    return duplicates.identity_groups(tables[CUSTOMER], tables[SILVER])
+    return identity.identity_groups(tables[CUSTOMER], tables[SILVER])
 
 
 def find_unstable_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,17 @@ from starmart.schema import BIGINT, BRONZE, FACT, FOREIGN_KEYS, LAYER_TABLES, SI
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import Tables
 
+# The label under which each table appears in the validation report.
+_CHECK_NAMES = {
+    "staging_sales": "Bronze - StagingSales",
+    "cleaned_sales": "Silver - CleanedSales",
+    "dim_location": "DimLocation",
+    "dim_customer": "DimCustomer",
+    "dim_product": "DimProduct",
+    "dim_employee": "DimEmployee",
+    "dim_date": "DimDate",
+    "fact_sales": "FactSales",
+}
 _SHIP_COLUMNS = {SILVER: "ship_date", FACT: "ship_date_id"}
 
 
@@ -48,7 +59,7 @@ def validate(stored: Tables, tables: Sequence[Table] = LAYER_TABLES) -> DataFram
         if table in _SHIP_COLUMNS:
             unshipped = F.sum(F.isnull(_SHIP_COLUMNS[table]).cast(BIGINT))
         return stored[table].agg(
-            F.lit(_check_name(table)).alias("check_name"),
+            F.lit(_CHECK_NAMES[table.name]).alias("check_name"),
             F.count("*").alias("total_rows"),
             unshipped.alias("null_ship_dates"),
         )
@@ -114,9 +125,3 @@ def inspect_star(star: Tables) -> DataFrame:
     )
     orphans = orphan_facts(star).agg(F.count("*")).scalar()
     return ranges.withColumn("orphan_rows", F.when(F.col("table_name") == FACT.name, orphans))
-
-
-def _check_name(table: Table) -> str:
-    """A label such as ``DimDate`` or, outside Gold, ``Silver - CleanedSales``."""
-    title = table.name.title().replace("_", "")
-    return title if table.layer == "Gold" else f"{table.layer} - {title}"
