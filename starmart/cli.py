@@ -99,7 +99,7 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
         case "ingest":
             bronze.load_bronze(warehouse, options.sheets)
         case "clean":
-            silver.load_silver(warehouse, warehouse[BRONZE], strict=options.strict)
+            silver.load_silver(warehouse, warehouse.with_lineage(BRONZE), strict=options.strict)
         case "refresh-gold":
             gold.refresh_gold(warehouse, warehouse[SILVER], strict=options.strict)
         case "append-gold":

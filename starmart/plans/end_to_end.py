@@ -18,7 +18,7 @@ def refresh_warehouse(warehouse: Warehouse, sheet_folder: str) -> None:
     """
     warehouse.create()
     load_bronze(warehouse, sheet_folder)
-    load_silver(warehouse, warehouse[BRONZE])
+    load_silver(warehouse, warehouse.with_lineage(BRONZE))
     refresh_gold(warehouse, warehouse[SILVER])
     publish_reports(warehouse)
 

@@ -16,7 +16,9 @@ from starmart.sources.scratch import materialize
 from starmart.sources.sheets import is_data_line, parse_lines
 from starmart.sources.warehouse import Warehouse
 
-QUARANTINE = Table("quarantined_sales", "Bronze", (*BRONZE.fields, Field("bad_columns", TEXT)))
+QUARANTINE = Table(
+    "quarantined_sales", "Bronze", (*BRONZE.fields, Field("bad_columns", TEXT)), BRONZE.lineage
+)
 
 
 def clean(bronze: DataFrame, loaded_at: datetime | None = None) -> DataFrame:

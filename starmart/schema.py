@@ -63,6 +63,11 @@ class Table:
         """The primary key of a star table, which is always its first column."""
         return self.fields[0].name
 
+    @property
+    def traced(self) -> Table:
+        """The table with its lineage columns in front."""
+        return Table(self.name, self.layer, (*self.lineage, *self.fields))
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)

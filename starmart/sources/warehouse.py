@@ -55,13 +55,12 @@ class Warehouse:
 
     def with_lineage(self, table: Table) -> DataFrame:
         """The table's lineage columns, null where a load did not know them, and its own."""
-        traced = Table(table.name, table.layer, (*table.lineage, *table.fields))
         path = self._version(table).create().path
-        return self.spark.read.schema(traced.ddl).parquet(path, recursiveFileLookup=True)
+        return self.spark.read.schema(table.traced.ddl).parquet(path, recursiveFileLookup=True)
 
     def follow(self, table: Table) -> DataFrame:
-        """The table's rows as a stream, with all that is appended until it is next replaced."""
-        return read_parquet_stream(self.spark, table, self._version(table).create().path)
+        """``with_lineage`` as a stream of all that is appended until the table is replaced."""
+        return read_parquet_stream(self.spark, table.traced, self._version(table).create().path)
 
     def catalog_name(self, table: Table) -> str:
         return f"{self.name}_{_DATABASE_OF_LAYER[table.layer]}.{table.name}"

@@ -43,7 +43,8 @@ def feed_bronze(warehouse: Warehouse, folder: str, every: str | None = None) ->
         malformed = lines.where(~is_well_formed())
         warehouse.append({MALFORMED_LINES: malformed, BRONZE: parse_lines(lines)}, batch)
 
-    lines = read_lines(warehouse.spark.readStream, folder)
+    # By default Spark skips a file that is dated a week before the newest, as a restored one is.
+    lines = read_lines(warehouse.spark.readStream.option("maxFileAge", "36500d"), folder)
     return start_batches(warehouse, "bronze", lines, land, every)
 
 

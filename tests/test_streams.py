@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
@@ -56,6 +57,15 @@ def test_sheets_land_once_although_a_batch_is_repeated(warehouse, tmp_path):
     assert values(warehouse[MALFORMED_LINES]) == [("first.csv", "TOTAL,2")]
 
 
+def test_a_sheet_that_arrives_with_an_old_timestamp_still_lands(warehouse, tmp_path):
+    folder = write_sheet(tmp_path / "in", "today.csv", LINES[:1])
+    layers.feed_bronze(warehouse, folder).awaitTermination()
+    write_sheet(tmp_path / "in", "from a backup.csv", LINES[1:2])
+    os.utime(tmp_path / "in" / "from a backup.csv", (10**9, 10**9))
+    layers.feed_bronze(warehouse, folder).awaitTermination()
+    assert warehouse[BRONZE].count() == 2
+
+
 def test_chained_streams_carry_only_new_sheets_into_the_star(warehouse, tmp_path):
     layers.feed_warehouse(warehouse, write_sheet(tmp_path / "in", "first.csv", LINES[:2]))
     folder = write_sheet(tmp_path / "in", "second.csv", LINES[2:])
@@ -63,6 +73,8 @@ def test_chained_streams_carry_only_new_sheets_into_the_star(warehouse, tmp_path
         stream.processAllAvailable()
         stream.stop()
     assert values(reconcile(warehouse), "total_rows", "unshipped") == [(6, 3)] * 3
+    by_file = warehouse.with_lineage(SILVER).groupBy("file_name").count()
+    assert values(by_file) == [("first.csv", 2), ("second.csv", 4)]
 
 
 def test_repeated_gold_batch_doubles_nothing_and_conflicts_are_reported(warehouse, deliver):
