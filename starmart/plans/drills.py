@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from itertools import count
 
 from starmart.plans.gold import Step, StepListener
 
@@ -13,11 +14,12 @@ class _Stopped(Exception):
 
 
 @contextmanager
-def stop_after(step: Step) -> Iterator[StepListener]:
-    """Gives a listener that aborts the block's load when it first reports ``step``."""
+def stop_after(step: Step, spared_loads: int = 0) -> Iterator[StepListener]:
+    """Gives a listener that ends the block at ``step``, once ``spared_loads`` have passed it."""
+    passed = count()
 
     def listener(reached: Step) -> None:
-        if reached == step:
+        if reached == step and next(passed) == spared_loads:
             raise _Stopped
 
     with suppress(_Stopped):

@@ -15,7 +15,7 @@ from starmart.plans import bronze, calendar, facts, gold, resends, silver, succe
 from starmart.plans.dimensions import load_dimension, merge_dimension
 from starmart.plans.drills import stop_after
 from starmart.plans.end_to_end import refresh_warehouse
-from starmart.plans.load_log import LOAD_LOG
+from starmart.plans.load_log import LOAD_LOG, list_loads
 from starmart.plans.losses import account_for_sales
 from starmart.quality import validation
 from starmart.reports.trends import continent_month_activity
@@ -234,9 +234,10 @@ def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append Silver load by load, with a stop inside the first, and return the load log."""
+    """Append Silver load by load, with a stop inside the middle one, and return the load log."""
     source, warehouse = sandbox(spark, data_dir, STAR)
-    with stop_after(gold.Step.DIMENSIONS) as stop:
+    first_half = len(list_loads(source[SILVER])) // 2
+    with stop_after(gold.Step.DIMENSIONS, spared_loads=first_half) as stop:
         successive.apply_pending_loads(warehouse, source[SILVER], on_step=stop)
     successive.apply_pending_loads(warehouse, source[SILVER])
     return warehouse[LOAD_LOG]
