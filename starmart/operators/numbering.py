@@ -63,6 +63,7 @@ def number_rows(
 
 
 def _wanted_in_earlier_parts(placed: DataFrame) -> Column:
+    """For each row, how many rows get a number in the partitions before its own."""
     if len(placed.inputFiles()) <= 1:
         return F.lit(0)
     sizes = dict(placed.where("_wanted").groupBy("_part").count().collect())

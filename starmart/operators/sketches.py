@@ -14,7 +14,7 @@ from starmart.schema import MONEY
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
 _DISTINCT_PRECISION = 14
 
-# At this size a quantile is off by about 0.1% of the rows at most.
+# At this size, 99 in 100 quantiles are off by less than 0.1% of the rows.
 _QUANTILE_SIZE = 3_000
 
 # Sketches are merged in two steps, so that no task receives one from every input partition.
