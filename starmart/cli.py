@@ -29,6 +29,7 @@ _ARGUMENTS = {
     "tables": {"help": "a warehouse, or a folder of <table>.parquet"},
     "--name": {"help": "prefix of the warehouse's two databases in the catalog"},
     "--strict": {"action": "store_true", "help": "refuse the load instead of setting rows aside"},
+    "--skip-replays": {"action": "store_true", "help": "hold back sales that the star has already"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--rows": {"type": int, "default": 40, "help": "rows to print without --output"},
@@ -41,7 +42,7 @@ _COMMANDS = {
     "ingest": ("replace Bronze with sheets", *_WAREHOUSE, "sheets"),
     "clean": ("replace Silver from Bronze", *_WAREHOUSE, "--strict"),
     "refresh-gold": ("rebuild the star from Silver", *_WAREHOUSE, "--strict"),
-    "append-gold": ("add the Silver loads that the star does not hold yet", *_WAREHOUSE),
+    "append-gold": ("add Silver's pending loads to the star", *_WAREHOUSE, "--skip-replays"),
     "merge-ship-dates": ("mark stored sales as shipped from re-sent Silver rows", *_WAREHOUSE),
     "export": ("write the star as one wide table", *_WAREHOUSE),
     "clear-gold": ("empty the star", *_WAREHOUSE),
@@ -103,7 +104,7 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
         case "refresh-gold":
             gold.refresh_gold(warehouse, warehouse[SILVER], strict=options.strict)
         case "append-gold":
-            apply_pending_loads(warehouse, warehouse[SILVER])
+            apply_pending_loads(warehouse, warehouse[SILVER], skip_replays=options.skip_replays)
         case "merge-ship-dates":
             resends.merge_ship_dates(warehouse, warehouse[SILVER])
         case "export":

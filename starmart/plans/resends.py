@@ -37,10 +37,12 @@ def flag_replays(silver: DataFrame, star: Tables) -> DataFrame:
     return flagged.select(*silver.columns, F.isnotnull("is_replay").alias("is_replay"))
 
 
-def hold_back_replays(warehouse: Warehouse, silver: DataFrame, star: Tables) -> DataFrame:
+def hold_back_replays(
+    warehouse: Warehouse, silver: DataFrame, star: Tables, batch: str | None = None
+) -> DataFrame:
     """Return the rows that are safe to append, and keep the others in ``REPLAYED_SALES``."""
     flagged = flag_replays(silver, star)
-    warehouse.append({REPLAYED_SALES: flagged.where("is_replay")})
+    warehouse.append({REPLAYED_SALES: flagged.where("is_replay")}, batch)
     return flagged.where("NOT is_replay").drop("is_replay")
 
 

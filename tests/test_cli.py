@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from starmart.cli import main
 from starmart.registry import QUERIES
 from tests.compare import values
@@ -20,6 +22,27 @@ def test_commands_carry_sheets_to_a_report(spark, tmp_path, capsys):
     assert values(spark.read.parquet(output)) == [(15,)]
 
 
+def test_a_resent_sale_ships_without_being_doubled(spark, tmp_path):
+    location = str(tmp_path / "store")
+    resent = LINES[1].replace("N/A", "2024-03-09")
+    for command, *arguments in [
+        ["setup"],
+        ["ingest", write_sheet(tmp_path / "may", "sales.csv", [LINES[1]])],
+        ["clean"],
+        ["refresh-gold"],
+        ["ingest", write_sheet(tmp_path / "june", "sales.csv", [resent])],
+        ["clean"],
+        ["append-gold", "--skip-replays"],
+        ["merge-ship-dates"],
+        ["export"],
+        ["clear-gold"],
+    ]:
+        assert main([command, location, *arguments, "--name", "resending"]) == 0
+    exported = spark.table("resending_warehouse.flat_sales")
+    assert values(exported, "sale_id", "ship_date") == [(1, date(2024, 3, 9))]
+    assert spark.table("resending_warehouse.fact_sales").isEmpty()
+
+
 def test_audit_points_at_the_first_malformed_line(spark, tmp_path, capsys):
     assert main(["audit", write_sheet(tmp_path / "in", "sales.csv", [LINES[0], "cut,off"])]) == 0
     assert "|sales.csv|2|1|1|3|" in capsys.readouterr().out.replace(" ", "")

@@ -246,6 +246,16 @@ def test_resent_sales_are_held_back(spark, star):
     assert values(star[resends.REPLAYED_SALES], "pc_make") == [("ACME ",)] * 2
 
 
+def test_a_restarted_load_does_not_take_its_own_facts_for_replays(spark, star):
+    silver = silver_of(spark, [SALES[1], SALES[1] | {"sale_price": Decimal(901)}])
+    with stop_after(gold.Step.FACTS) as stop:
+        apply_pending_loads(star, silver, skip_replays=True, on_step=stop)
+    apply_pending_loads(star, silver, skip_replays=True)
+    assert values(star[FACT], FACT.id, "sale_price")[len(SALES) :] == [(7, 901)]
+    assert values(star[resends.REPLAYED_SALES], "sale_price") == [(900,)]
+    assert values(star[LOAD_LOG], "new_facts") == [(1,)]
+
+
 def test_late_ship_date_of_the_latest_load_changes_only_that_column(spark, star):
     silver = silver_of(
         spark,
