@@ -56,9 +56,8 @@ class Dataset:
         self.folder = str(folder)
         self.settings = settings or {}
         self._connection = duckdb.connect()
-        for table in ALL_TABLES:
-            path = folder / f"{table.name}.parquet"
-            self._connection.read_parquet(str(path)).create_view(table.name)
+        for path in folder.glob("*.parquet"):
+            self._connection.read_parquet(str(path)).create_view(path.stem)
 
     def sql(self, text: str) -> list[dict]:
         return self._connection.sql(text).to_arrow_table().to_pylist()
