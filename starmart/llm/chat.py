@@ -62,9 +62,10 @@ class ChatTemplate:
         return content
 
     def escape_all(self, content: Column) -> Column:
-        """Also escape what looks like an escape. This always parses back."""
-        entities = "|".join(_entity(character) for character in [*self._initials, "&"])
-        return self.escape_controls(F.regexp_replace(content, f"(?={entities})&", _entity("&")))
+        """Escape whatever could begin an escape or a control string. This always parses back."""
+        for character in ["&", *self._initials]:
+            content = F.replace(content, F.lit(character), F.lit(_entity(character)))
+        return content
 
     @property
     def _initials(self) -> list[str]:
