@@ -33,11 +33,15 @@ EQUIVALENT_SPELLINGS = {
     "licence": "license",
     "licenced": "licensed",
     "licences": "licenses",
+    "noncommercial": "non commercial",
+    "noninfringement": "non infringement",
     "organisation": "organization",
     "owner": "holder",
     "owners": "holders",
     "programme": "program",
-    "sublicence": "sublicense",
+    "sharealike": "share alike",
+    "sublicence": "sub license",
+    "sublicense": "sub license",
     "whilst": "while",
 }
 
@@ -117,11 +121,11 @@ def _units(lines: list[str]) -> Iterator[tuple[str, int, int]]:
 
 
 def _canonical_line(line: str) -> bytes:
-    """Words are joined without spaces, so hyphens and wrapping make no difference."""
+    """Each word is followed by one space, so it makes no difference where lines are wrapped."""
     folded = unicodedata.normalize("NFKC", line).casefold()
     if _COPYRIGHT_LINE.match(folded):
         return b""
     if number := _CLAUSE_NUMBER.match(folded):
         folded = folded[number.end() :]
     words = _WORD.findall(folded.replace("&", " and "))
-    return "".join(map(EQUIVALENT_SPELLINGS.get, words, words)).encode()
+    return " ".join([*map(EQUIVALENT_SPELLINGS.get, words, words), ""]).encode()
