@@ -11,7 +11,7 @@ and repetition do not count. A null text is empty and has no paragraphs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import counting, let
@@ -48,20 +48,24 @@ def fingerprint(text: Column | str, width: int = WIDTH) -> Column:
     return F.concat_ws(",", F.lit(str(width)), cells)
 
 
-def compare_fingerprints(old: Column | str, new: Column | str) -> Column:
-    """What two stored fingerprints tell without their texts; see ``compare_versions``.
+def compare_fingerprints(rows: DataFrame, old: str, new: str, into: str = "change") -> DataFrame:
+    """As ``compare_versions``, but from two columns of stored fingerprints, without their texts.
 
-    The result is null if either is null, their widths differ, or they are too narrow to decode.
+    The change is null if either is null, their widths differ, or they are too narrow to decode.
     """
     old_width, new_width = (F.substring_index(one, ",", 1).cast("bigint") for one in (old, new))
-    return F.when(old_width == new_width, _difference(_parse(old), _parse(new), old_width))
+    change = _difference(_parse(old), _parse(new), old_width)
+    return rows.withColumn(into, F.when(old_width == new_width, change))
 
 
-def compare_versions(old: Column | str, new: Column | str, width: int = WIDTH) -> Column:
-    """Subtract the tables of two texts, with wider ones each time that peeling gets stuck.
+def compare_versions(
+    rows: DataFrame, old: str, new: str, into: str = "change", width: int = WIDTH
+) -> DataFrame:
+    """Subtract the tables of two text columns, with wider ones each time that peeling gets stuck.
 
-    Returns a struct of the sorted digests of the ``removed`` and the ``added`` paragraphs, the
-    ``likeness`` (shared paragraphs over all, 1 for two empty texts) and the ``width`` that worked.
+    Sets the column ``into`` to the sorted digests of the ``removed`` and the ``added`` paragraphs,
+    the ``likeness`` (shared paragraphs over all, 1 for two empty texts) and the ``width`` that
+    worked. Each row stands alone, repeated or not, and its other columns stay as they are.
     """
     widths = [width]
     while widths[-1] < _WIDEST:
@@ -74,7 +78,8 @@ def compare_versions(old: Column | str, new: Column | str, width: int = WIDTH) -
 
         return F.aggregate(F.lit(widths), F.lit(None).cast(_DIFFERENCE), attempt)
 
-    return let(F.array(paragraph_digests(old), paragraph_digests(new)), first_decoded)
+    both = F.array(paragraph_digests(old), paragraph_digests(new))
+    return rows.withColumn(into, let(both, first_decoded))
 
 
 def _cell(*values: Column) -> Column:
