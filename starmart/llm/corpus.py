@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from starmart.functions.bits import bit_of, word_of
 from starmart.session import temporary_settings
 from starmart.sources.scratch import Scratch
 
@@ -25,6 +26,9 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # How many rows of an Arrow batch exist as Python objects at a time.
 _ROWS_AT_ONCE = 128
 
+# The most 64-bit words, and so the most rows, of the bitmap that ``split_by_keys`` broadcasts.
+_BITMAP_WORDS = 1 << 22
+
 
 class Steps(Scratch):
     """Scratch space for a job of several steps, whose shuffles should not pile up on disk."""
@@ -56,6 +60,27 @@ def packed(documents: DataFrame) -> DataFrame:
     return documents.select(document_key(), F.struct("*").alias("document"))
 
 
+def split_by_keys(rows: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among those of ``found``, and the rows whose key is not.
+
+    Findings are usually too many to broadcast, yet concern a small part of the corpus. A bitmap of
+    their hashed keys lets the other texts stay where they are. If it fills up, more rows count as
+    possible; none is ever missed.
+    """
+    hashed = F.xxhash64("key")
+    word = F.pmod(word_of(hashed), _BITMAP_WORDS).alias("word")
+    bitmap = found.groupBy(word).agg(F.bit_or(bit_of(hashed)).alias("bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    possible = F.coalesce("bits", F.lit(0)).bitwiseAND(bit_of(hashed)) != 0
+    return marked.where(possible).select(rows.columns), marked.where(~possible).select(rows.columns)
+
+
+def with_findings(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """A left join on ``key`` that shuffles only the rows which may have a partner."""
+    possible, others = split_by_keys(rows, found)
+    return possible.join(found, "key", "left").unionByName(others, allowMissingColumns=True)
+
+
 def row_wise(function: Callable[..., Any], returns: str, **arguments: Column) -> Column:
     """Call ``function`` with each row's arguments by name. Rows travel in Arrow batches."""
     result_type = DataType.fromDDL(returns)

@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import counting, let, sliding
-from starmart.llm.corpus import Steps, broadcast_if_few, document_key, packed, whole_text
+from starmart.llm.corpus import (
+    Steps,
+    broadcast_if_few,
+    document_key,
+    packed,
+    whole_text,
+    with_findings,
+)
 
 # A word is a run of digits, small ASCII letters and anything outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -58,11 +65,9 @@ def find_contamination(
             ),
         )
 
-    return (
-        documents.select(document_key(), "text")
-        .join(_candidates(documents, benchmark, overlap), "key", "left")
-        .select("key.doc_id", F.inline(F.array(let(words_of("text"), report))))
-    )
+    candidates = _candidates(documents, benchmark, overlap)
+    texts = with_findings(documents.select(document_key(), "text"), candidates)
+    return texts.select("key.doc_id", F.inline(F.array(let(words_of("text"), report))))
 
 
 def drop_contaminated(
@@ -71,8 +76,7 @@ def drop_contaminated(
     """The rows in which no benchmark window occurs, with all their columns."""
     found = let(words_of("document.text"), lambda words: _verified(words, F.col("candidates")))
     return (
-        packed(documents)
-        .join(_candidates(documents, benchmark, overlap), "key", "left")
+        with_findings(packed(documents), _candidates(documents, benchmark, overlap))
         .where(F.isnull("candidates") | (F.size(found) == 0))
         .select("document.*")
     )

@@ -15,7 +15,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import Steps, document_key, packed, row_wise, whole_text
+from starmart.llm.corpus import Steps, document_key, packed, row_wise, whole_text, with_findings
 from starmart.operators.lookup import Lookup, look_up
 from starmart.sources.folders import Folder
 
@@ -187,7 +187,7 @@ def redact_secrets(
     affected = F.when(F.isnotnull("findings"), F.make_valid_utf8("document.text"))
     redacted = row_wise(masked, "string", text=affected, findings=F.col("findings"))
     document = F.col("document").withField("text", F.coalesce(redacted, "document.text"))
-    joined = packed(documents).join(found, "key", "left")
+    joined = with_findings(packed(documents), found)
     return joined.select(document.alias("document")).select("document.*")
 
 
