@@ -1,4 +1,4 @@
-"""Removing long repeated strings, by longest-previous-factor arrays over a partitioned suffix array.
+"""Removing repeated strings by longest-previous-factor arrays over a partitioned suffix array.
 
 Shuffling a row per suffix would move a hundred times the corpus. Instead suffixes are dealt out by
 an anchor, a minimizer of their first bytes. Suffixes that begin alike meet in one bucket, a run of
@@ -19,10 +19,17 @@ from itertools import chain, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import Steps, document_key, row_wise, text_bytes
+from starmart.llm.corpus import (
+    Steps,
+    document_key,
+    row_wise,
+    split_by_keys,
+    text_bytes,
+    with_findings,
+)
 from starmart.llm.suffix_arrays import anchored_runs, previous_factors
 from starmart.operators.reshape import union_all
 
@@ -56,7 +63,7 @@ def remove_repeats(
     covered = _covered_ranges(texts, min_length, keep_first, bucket_suffixes)
     remainder = row_wise(_cut_out, _REMAINDER, data=F.col("data"), ranges=F.col("ranges"))
     return (
-        texts.join(covered, "key", "left")
+        with_findings(texts, covered)
         .select("key.doc_id", F.length("data").alias("n_bytes"), remainder.alias("remainder"))
         .select("doc_id", F.col("n_bytes").cast("bigint"), "remainder.*")
     )
@@ -69,7 +76,7 @@ def _covered_ranges(
     spark = texts.sparkSession
     judge = partial(_judge_buckets, depth=depth, keep_first=keep_first)
     # At full length an anchor stands for one string, of which each bucket leaves one suffix open.
-    anchor_lengths = chain((-(-depth // 4), depth - depth // 8), repeat(depth))
+    anchor_lengths = chain((depth // 3 + 1, depth - depth // 8), repeat(depth))
     stretches = texts.withColumn("start", F.lit(0))
     found = []
     with Steps(spark) as steps:
@@ -109,16 +116,22 @@ def _shared_runs(stretches: DataFrame, cut, bucket_suffixes: int, steps: Steps)
         F.xxhash64("anchor", salt).alias("bucket"),
         (F.col("buckets") > 1).alias("spread"),
     )
-    return runs.join(anchors, "anchor").groupBy("key", "start").agg(F.collect_set(run).alias("runs"))
+    by_stretch = runs.join(anchors, "anchor").groupBy(_stretch_key())
+    return steps.materialize(by_stretch.agg(F.collect_set(run).alias("runs")))
+
+
+def _stretch_key() -> Column:
+    return F.struct("key", "start").alias("key")
 
 
 def _pieces(stretches: DataFrame, runs: DataFrame, depth: int) -> DataFrame:
     """Each run with the bytes that its suffixes begin with."""
     data = F.substring("data", F.col("offset") + 1, F.col("suffixes") + (depth - 1))
+    possible, _ = split_by_keys(stretches.select(_stretch_key(), "data"), runs)
     return (
-        stretches.dropDuplicates(["key", "start"])
-        .join(runs, ["key", "start"])
-        .select("key", "start", "data", F.inline("runs"))
+        possible.dropDuplicates(["key"])
+        .join(runs, "key")
+        .select("key.*", "data", F.inline("runs"))
         .withColumns({"start": F.col("start") + F.col("offset"), "data": data})
         .drop("offset")
     )

@@ -42,6 +42,34 @@ def anchored_runs(
     return runs
 
 
+def sort_suffixes(
+    data: np.ndarray, positions: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes at ``positions`` by ``depth`` bytes, and what neighbours share.
+
+    The first eight bytes, compared as one number, settle most of it. Only the ties that turn out to
+    differ later are sorted as strings.
+    """
+    heads = sliding_window_view(data, depth)
+    leading = np.zeros((len(positions), 8), np.uint8)
+    leading[:, :depth] = heads[:, :8][positions]
+    numbers = leading.view(">u8").ravel().astype(np.uint64)
+    order = np.argsort(numbers)
+    common = _common_prefixes(heads[positions[order]])
+
+    tied = common >= min(depth, 8)
+    tie = np.concatenate(([0], np.cumsum(~tied)))
+    unsettled = np.zeros(len(tie), bool)
+    unsettled[tie[1:][tied & (common < depth)]] = True
+    ranks = np.flatnonzero(unsettled[tie])
+    strings = heads[positions[order[ranks]]]
+    finer = np.argsort(strings.view(f"V{depth}").ravel())
+    order[ranks] = order[ranks][finer]
+    adjacent = np.diff(ranks) == 1
+    common[ranks[:-1][adjacent]] = _common_prefixes(strings[finer])[adjacent]
+    return order, common
+
+
 def previous_factors(
     data: np.ndarray, positions: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -51,9 +79,7 @@ def previous_factors(
     position in suffix order (Crochemore and Ilie, 2008). Only factors of ``depth`` bytes matter
     here: longer ones are reported as ``depth``, and shorter ones as 0 with the source -1.
     """
-    heads = sliding_window_view(data, depth)[positions]
-    suffix_array = np.argsort(heads.view(f"S{depth}").ravel())
-    common = _common_prefixes(heads[suffix_array])
+    suffix_array, common = sort_suffixes(data, positions, depth)
     left, left_common = _nearest_smaller(suffix_array, common, depth)
     right, right_common = _nearest_smaller(suffix_array[::-1], common[::-1], depth)
     right, right_common = right[::-1], right_common[::-1]

@@ -2,7 +2,8 @@ from __future__ import annotations
 
 from collections import Counter
 from hashlib import sha256
-from itertools import groupby
+from itertools import groupby, pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from starmart.llm import queries
 from starmart.llm.repeats import remove_repeats
-from starmart.llm.suffix_arrays import anchored_runs, previous_factors
+from starmart.llm.suffix_arrays import anchored_runs, previous_factors, sort_suffixes
 from tests.compare import fetch, values
 from tests.llm.corpus import documents, edited, prose, stored
 
@@ -38,6 +39,16 @@ def outcome(result) -> list[tuple[int, bytes]]:
     return [(len(row["spans"]), row["kept"]) for row in fetch(result.orderBy("doc_id"))]
 
 
+@settings(deadline=None)
+@given(few_letters, st.integers(1, 20))
+def test_suffixes_are_sorted_with_their_common_prefixes(part, depth):
+    data = part + b"\xff" + part * 2
+    heads = [data[at : at + depth] for at in range(len(data) - depth + 1)]
+    order, common = sort_suffixes(np.frombuffer(data, np.uint8), np.arange(len(heads)), depth)
+    assert [heads[at] for at in order] == sorted(heads)
+    assert common.tolist() == [len(commonprefix(pair)) for pair in pairwise(sorted(heads))]
+
+
 @settings(deadline=None)
 @given(few_letters, st.integers(1, 8))
 def test_previous_factors_name_an_earlier_match_wherever_there_is_one(data, depth):
