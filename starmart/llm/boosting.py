@@ -43,7 +43,7 @@ class Forest:
 
 
 def fit_forest(values: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()) -> Forest:
-    """Minimise the log loss for labels from 0 to 1. Without examples every probability is a half."""
+    """Minimise the log loss for labels from 0 to 1. Without examples, all is a toss-up."""
     inner_nodes = (1 << boosting.depth) - 1
     forest = Forest(
         bias=float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))),
@@ -80,7 +80,7 @@ def _best_splits(
     hessian: np.ndarray,
     boosting: Boosting,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each of a level's ``width`` nodes, the feature to test and the last bin that goes left."""
+    """For each of a level's ``width`` nodes, the feature to test and its last bin to go left."""
     shape = (width, binned.shape[1], boosting.bins)
     cells = ((place[:, None] * shape[1] + np.arange(shape[1])) * shape[2] + binned).ravel()
     pull, weight = (

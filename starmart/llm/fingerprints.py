@@ -2,8 +2,8 @@
 
 Each distinct paragraph is added to one cell in each of three rows. Subtracting two tables cancels
 the shared paragraphs, and peeling cells that hold a single digest recovers the others (Goodrich and
-Mitzenmacher, 2011; Eppstein et al., 2011). Empty cells are not stored, so a wide table costs no more
-than its content. All of it is column expressions: nothing is shuffled or runs in Python.
+Mitzenmacher, 2011; Eppstein et al., 2011). Empty cells are not stored, so a wide table costs no
+more than its content. All of it is column expressions: nothing is shuffled or runs in Python.
 
 A paragraph is a line with more than white space, without the white space around it. Their order
 and repetition do not count. A null text is empty and has no paragraphs.
@@ -151,10 +151,7 @@ def _peeled(table: Column, width: Column) -> Column:
     """The ``digest`` and signed ``count`` of all that a table holds, or null if peeling sticks."""
 
     def state(cells: Column, found: Column) -> Column:
-        single = F.filter(
-            cells,
-            lambda cell: (F.abs(cell["count"]) == 1) & (cell["check"] == F.xxhash64(cell["digest"])),
-        )
+        single = F.filter(cells, _holds_one_digest)
         pure = F.transform(single, lambda cell: F.struct(cell["digest"], cell["count"]))
         return F.struct(
             cells.alias("cells"), _distinct(pure.cast(_PEELED)).alias("pure"), found.alias("found")
@@ -174,6 +171,10 @@ def _peeled(table: Column, width: Column) -> Column:
     )
 
 
+def _holds_one_digest(cell: Column) -> Column:
+    return (F.abs(cell["count"]) == 1) & (cell["check"] == F.xxhash64(cell["digest"]))
+
+
 def _distinct(structs: Column) -> Column:
     """``array_distinct`` by sorting. On structs the built-in compares all pairs."""
     return let(

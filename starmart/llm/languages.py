@@ -65,8 +65,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit on rows of ``text`` and ``lang``; those without a language or a letter are left out.
 
-    At most ``max_examples`` distinct whole texts are used, of 16 kB of features each. They are drawn
-    by a hash of the text, about equally from each language, so rare languages are learned as well.
+    At most ``max_examples`` distinct whole texts are used, of 16 kB of features each. They are
+    drawn by a hash of the text, about equally from each language, so rare ones are learned as well.
     """
     sample = _balanced_sample(examples, max_examples).toArrow()
     labels = np.array(sample["lang"].to_pylist(), object)
@@ -84,7 +84,7 @@ def train_language_model(
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """For every row ``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1, from its whole text alone.
+    """For every row ``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1, from its whole text.
 
     A text that is null or has no letter is ``und`` with the score 0, as is every text under a model
     that had no examples. Ties go to the first name. Repeated rows get the same result, and no rows

@@ -97,7 +97,7 @@ def canonical_digest(text: str) -> bytes | None:
 
 
 def unit_digests(text: str) -> list[tuple[str, int, int, bytes]]:
-    """Scope, start, end and digest of each unit. Of nested units that are equal, the widest stays."""
+    """Scope, start, end and digest of each unit. Of equal nested units, the widest stays."""
     lines = text.splitlines(keepends=True)
     offsets = list(accumulate(map(len, lines), initial=0))
     canonical = list(map(_canonical_line, lines))

@@ -31,7 +31,7 @@ _BYTE_KINDS = {
     "symbols": b"#$%&*+=@\\^_`|~",
     "beyond_ascii": bytes(range(128, 256)),
 }
-_KIND_MASKS = np.array([[code in kind for code in range(256)] for kind in _BYTE_KINDS.values()], int)
+_KIND_MASKS = np.array([np.bincount(list(kind), minlength=256) for kind in _BYTE_KINDS.values()])
 
 
 def text_statistics(text: bytes) -> dict[str, float]:
@@ -85,7 +85,8 @@ def train_quality_model(
     out, a repeated row counts once, and a document with both labels counts as half of each. Without
     any example the model scores everything 0.5.
     """
-    verdicts = labels.groupBy("doc_id").agg(((F.min("quality") + F.max("quality")) / 2).alias("label"))
+    label = (F.min("quality") + F.max("quality")) / 2
+    verdicts = labels.groupBy("doc_id").agg(label.alias("label"))
     with Steps(statistics.sparkSession) as steps:
         examples = steps.materialize(statistics.distinct().join(verdicts.dropna(), "doc_id"))
         sample = (

@@ -24,7 +24,7 @@ QUALITY_THRESHOLD = 0.3
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the generic ones."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of generic ones."""
     kinds = [rule.kind for rule in GENERIC_RULES]
 
     def of_kinds(*wanted: str) -> Column:
@@ -43,7 +43,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten consecutive words of a benchmark item."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents = read_table(spark, data_dir, "documents")
+    benchmark = read_table(spark, data_dir, "benchmark")
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(documents, benchmark).select(
         "doc_id",

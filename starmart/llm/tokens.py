@@ -97,9 +97,9 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode each text and decode its ids again, in one pass that shuffles nothing.
 
-    Returns for every row ``doc_id``, ``token_ids``, ``n_tokens``, the ``decoded`` bytes, and whether
-    these are the text, ``lossless``, which fails only for invalid UTF-8. Null and empty texts have
-    no tokens. Repeated rows are encoded alike, and no rows give no rows.
+    Returns for every row ``doc_id``, ``token_ids``, ``n_tokens``, the ``decoded`` bytes, and
+    whether these are the text, ``lossless``, which fails only for invalid UTF-8. Null and empty
+    texts have no tokens. Repeated rows are encoded alike, and no rows give no rows.
     """
 
     def there_and_back(text: bytes) -> tuple[np.ndarray, int, bytes, bool]:

@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "blob candidates coded content count data digest document findings first found key kept matches "
-    "node part place root score spans start summary version words a.b"
+    "blob candidates coded content count data digest document findings first found key kept "
+    "matches node part place root score spans start summary version words a.b"
 ).split()
 
 

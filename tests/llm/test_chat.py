@@ -42,7 +42,7 @@ def test_only_conflicting_content_is_escaped(spark):
 
 @pytest.mark.parametrize("template", [ChatTemplate(), OTHER_TEMPLATE])
 def test_hostile_content_survives_the_round_trip(spark, template):
-    bits = [*vars(template).values(), "&", "&#38;", "&#60;", "#91;", "<", "[", "$", "{", "\n", "😀"]
+    bits = [*vars(template).values(), "&", "&#38;", "&#60;", "#91;", *"<[${\n😀"]
     chance = random.Random(0)
 
     def content():
@@ -61,7 +61,7 @@ def test_hostile_content_survives_the_round_trip(spark, template):
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2]
     rows += [(1, 1, "assistant", None), (1, 2, None, "who"), (None, 0, "assistant", "lost")]
     assert read_back(format_conversations(turns(spark, rows))) == [
         ([("assistant", "lost")], ["lost"]),

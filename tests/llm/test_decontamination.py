@@ -74,7 +74,7 @@ def test_a_lower_containment_forgives_a_changed_word(spark):
 
 def test_only_contaminated_rows_are_dropped(spark):
     bad, close = TEXTS[0], TEXTS[4]
-    given = documents(spark, [(1, bad), (1, bad), (1, close), (1, close), (None, bad), (None, None)])
+    given = documents(spark, [(1, bad), (1, close)] * 2 + [(None, bad), (None, None)])
     kept = drop_contaminated(given, benchmark(spark))
     assert kept.dtypes == given.dtypes
     assert values(kept, "doc_id", "text") == [(None, None), (1, close), (1, close)]

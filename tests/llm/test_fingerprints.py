@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-import pytest
-
 from starmart.llm.fingerprints import (
     WIDTH,
     compare_fingerprints,
@@ -41,8 +39,9 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
     for row in rows:
         before, after, change = set(row["before"]), set(row["after"]), row["change"]
         old, new = paragraphs(row["old"]), paragraphs(row["new"])
-        assert (change["removed"], change["added"]) == (sorted(before - after), sorted(after - before))
-        assert change["likeness"] == pytest.approx(len(old & new) / len(old | new) if old | new else 1)
+        assert change["removed"] == sorted(before - after)
+        assert change["added"] == sorted(after - before)
+        assert change["likeness"] == (len(old & new) / len(old | new) if old | new else 1)
     assert rows[-2]["change"]["width"] == WIDTH < rows[-1]["change"]["width"]
 
 
@@ -59,7 +58,8 @@ def test_stored_fingerprints_subtract_without_their_texts(spark):
 
 def test_fingerprints_are_equal_for_equal_texts_and_bounded_in_size(spark):
     pairs = [("a\nb", "a\nb"), ("a\nb", "a\nb"), (None, ""), ("a", "A"), (lines(0, 9_000), "")]
-    rows = fetch(versions(spark, pairs).select(fingerprint("old"), fingerprint("new")).toDF("a", "b"))
+    prints = versions(spark, pairs).select(fingerprint("old"), fingerprint("new"))
+    rows = fetch(prints.toDF("a", "b"))
     assert [row["a"] == row["b"] for row in rows] == [True, True, True, False, False]
     assert len(rows[-1]["a"]) < 3 * WIDTH * 45
 

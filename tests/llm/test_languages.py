@@ -8,7 +8,8 @@ from tests.compare import fetch, values
 from tests.llm.corpus import documents, prose, stored, table, with_clashing_columns
 
 # Made-up languages. Those of a family share most of their letters.
-LETTERS = {"de": "ensrtü", "nl": "ensrtj", "sv": "ensrtå", "es": "aolcdñ", "pt": "aolcdã", "xx": "жщы"}
+LETTERS = {"de": "ensrtü", "nl": "ensrtj", "sv": "ensrtå", "es": "aolcdñ", "pt": "aolcdã"}
+LETTERS["xx"] = "жщы"
 
 
 def examples(spark, rows):

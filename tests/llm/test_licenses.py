@@ -12,7 +12,8 @@ from tests.llm.corpus import documents, prose, stored, table
 def test_the_canonical_form_ignores_only_what_does_not_change_the_terms():
     plain = canonical_digest("the copyright holder may sublicense and use it")
     # The copyright holders in this file are made up for the test.
-    varied = "© 2020 Ann\n# Copyright (c) Bo\n 1. The COPYRIGHT owner\r\n# may sub-license & “use” it."
+    varied = "© 2020 Ann\n# Copyright (c) Bo\n 1. The COPYRIGHT owner\r\n"
+    varied += "# may sub-license & “use” it."
     assert canonical_digest(varied) == plain
     assert canonical_digest("the\ncopyright holder may sublicense and use it") == plain
     assert canonical_digest("the copyright holder may not sublicense and use it") != plain
@@ -21,18 +22,19 @@ def test_the_canonical_form_ignores_only_what_does_not_change_the_terms():
 
 def test_no_wording_of_the_catalog_belongs_to_two_licences(spark):
     owners = {}
-    for row in fetch(known_licenses(spark)):
-        assert owners.setdefault(canonical_digest(row["text"]), row["license_id"]) == row["license_id"]
+    for license_id, _, text in values(known_licenses(spark)):
+        assert owners.setdefault(canonical_digest(text), license_id) == license_id
 
 
 def test_entire_texts_headers_and_notices_are_recognised(spark):
     header = textwrap.indent(TEXTS["Apache-2.0"].strip(), "# ", lambda line: True)
+    bulleted = TEXTS["BSD-3-Clause"].replace("\n3. ", "\n* ")
     cases = {
         f"The MIT Licence\nCopyright (c) 2021 Ann\n\n{textwrap.fill(TEXTS['MIT'], 40)}": [
             ("MIT", "text"),
             ("MIT", "block"),
         ],
-        f"Copyright 2001 Bo\nAll rights reserved.{TEXTS['BSD-3-Clause']}".replace("\n3. ", "\n* "): [
+        f"Copyright 2001 Bo\nAll rights reserved.{bulleted}": [
             ("BSD-3-Clause", "text"),
             ("LicenseRef-All-Rights-Reserved", "line"),
         ],
@@ -61,7 +63,7 @@ def test_own_catalog_with_odd_rows_on_both_sides(spark, no_broadcast):
 
 
 def test_query_finds_the_documents_with_a_known_line(spark, typical):
-    known = {canonical_digest(row["text"]): row["license_id"] for row in fetch(known_licenses(spark))}
+    known = {canonical_digest(text): name for name, _, text in values(known_licenses(spark))}
     expected = []
     for row in stored(typical.folder):
         stated = {known.get(canonical_digest(line)) for line in row["text"].splitlines()} - {None}

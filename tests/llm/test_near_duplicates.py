@@ -34,8 +34,8 @@ def test_equals_brute_force_however_neighbourhoods_are_cut(spark, block_shingles
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 12)]
     texts += [prose("copy", 20)] * 60 + [long, edited(long, 0, 500), edited(long, 1, 2_000)]
     texts += [None, None, "", " \n\t", "One two", "one\x0bTWO", "É a", "é a", "a\xa0b", "a b"]
-    result = near_duplicate_groups(documents(spark, enumerate(texts)), block_shingles=block_shingles)
-    assert values(result) == brute_force(texts)
+    rows = documents(spark, enumerate(texts))
+    assert values(near_duplicate_groups(rows, block_shingles=block_shingles)) == brute_force(texts)
 
 
 @pytest.mark.parametrize("shingles", [4, 100, 128, 132, 172, 400, 4_000])

@@ -61,7 +61,8 @@ def test_either_table_may_be_empty(spark):
     model = train_quality_model(statistics, labels(spark, []))
     assert values(score_quality(statistics, model)) == [(1, 0.5)]
     nothing = document_statistics(documents(spark, []))
-    assert score_quality(nothing, train_quality_model(nothing, labels(spark, [(1, 1)]))).count() == 0
+    model = train_quality_model(nothing, labels(spark, [(1, 1)]))
+    assert score_quality(nothing, model).count() == 0
 
 
 def test_query_beats_the_commonest_label_on_held_out_documents(spark, typical):

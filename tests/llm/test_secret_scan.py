@@ -41,13 +41,13 @@ def test_rules_find_their_spans_in_code_points(spark):
 
 def test_the_ledger_scans_each_blob_once_per_rule_version(spark, tmp_path):
     ledger = BlobLedger(spark, str(tmp_path / "ledger"))
-    history = [("a", 1, ACCESS_KEY), ("b", 1, ACCESS_KEY), ("b", 1, ACCESS_KEY), ("a", 2, "pin 1234")]
+    history = [("a", 1, ACCESS_KEY), *[("b", 1, ACCESS_KEY)] * 2, ("a", 2, "pin 1234")]
 
     def scan(rows, rules):
         versions = table(spark, "path string, commit int, text string", rows)
-        found = fetch(scan_secrets(versions, ledger, rules, identity=["path", "commit"]))
-        kinds = [(row["path"], row["commit"], one["kind"]) for row in found for one in row["findings"]]
-        return sorted(kinds), sorted(len(row["rule_versions"]) for row in fetch(ledger.scans()))
+        found = scan_secrets(versions, ledger, rules, identity=["path", "commit"])
+        kinds = values(found.selectExpr("path", "commit", "explode(findings.kind)"))
+        return kinds, sorted(len(row["rule_versions"]) for row in fetch(ledger.scans()))
 
     keys = [("a", 1, "access"), ("b", 1, "access"), ("b", 1, "access")]
     assert scan(history, GENERIC_RULES) == (keys, [3, 3])
@@ -60,7 +60,7 @@ def test_the_ledger_scans_each_blob_once_per_rule_version(spark, tmp_path):
 
 def test_redaction_masks_overlapping_findings_and_keeps_every_row(spark, no_broadcast):
     leaky = f'é token = "{HEX}" and {ACCESS_KEY}.'
-    given = documents(spark, [(1, leaky), (1, leaky), (1, "clean"), (None, HEX), (2, None), (3, "")])
+    given = documents(spark, [(1, leaky)] * 2 + [(1, "clean"), (None, HEX), (2, None), (3, "")])
     redacted = redact_secrets(given, mask="#")
     assert redacted.dtypes == given.dtypes
     masked = (1, 'é #" and #.')

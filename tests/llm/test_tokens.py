@@ -27,8 +27,9 @@ def whole(rank_file):
     """The library's own encoding of a text in one call."""
     lines = map(bytes.split, rank_file.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return plain.encode_ordinary
+    return tiktoken.Encoding(
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +78,7 @@ def test_query_equals_the_library(spark, typical, whole):
     expected = []
     for row in stored(typical.folder):
         ids = whole(row["text"])
-        digests = (sha256(one.encode()).hexdigest() for one in (",".join(map(str, ids)), row["text"]))
+        listed = ",".join(map(str, ids))
+        digests = (sha256(one.encode()).hexdigest() for one in (listed, row["text"]))
         expected.append((row["doc_id"], len(ids), *digests))
     assert values(queries.token_counts(spark, typical.folder)) == sorted(expected)
