@@ -30,7 +30,6 @@ HORIZON_MONTHS = 3
 
 _COUNTRY = ["continent", "country_or_state"]
 _HALF_LIFE_MONTHS = 18
-_MIN_MONTHS_FOR_OWN_SLOPE = 6
 
 
 @dataclass(frozen=True)
@@ -161,8 +160,10 @@ def _country_lines(history: DataFrame, pattern: _Pattern, last_month: int) -> Da
 
     months, covariance, spread = map(F.col, ["history_months", "covariance", "time_variance"])
     common = F.col("value") * pattern.growth
-    own = F.when(months >= _MIN_MONTHS_FOR_OWN_SLOPE, F.try_divide(covariance, spread))
-    own_variance = F.try_divide(F.col("value_variance") - own * covariance, spread * (months - 2))
+    own = F.try_divide(covariance, spread)
+    # A line through two months leaves no residual to measure its error by, and earns no trust.
+    freedom = F.greatest(months - 2, F.lit(0))
+    own_variance = F.try_divide(F.col("value_variance") - own * covariance, spread * freedom)
     trust = F.greatest(1 - F.try_divide(F.abs(own_variance), (own - common) ** 2), F.lit(0.0))
     return moments.withColumn("slope", common + or_zero(trust * (own - common))).withColumn(
         "level", F.col("value") - F.col("slope") * F.col("time")

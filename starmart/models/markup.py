@@ -7,22 +7,26 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import order_count, ratio, sums
 from starmart.functions.text import folded
+from starmart.operators.lookup import Lookup, look_up
 from starmart.operators.star import totals_by_member
-from starmart.schema import PRODUCT
+from starmart.schema import FACT, PRODUCT
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import Tables
 
 _MIN_FACTS = 3
 _CENTS = 100
+_SLOPE = "decimal(27,16)"
 
 
 def markup_by_make(star: Tables) -> DataFrame:
     """Per make: ``slope``, ``intercept`` and the root mean squared residual, ``rmse``.
 
-    They are null for fewer than three facts or a single cost price. The sums behind them are
-    exact, so the fit does not depend on how the facts are split, and a perfect line has no error.
+    They are null for fewer than three facts or a single cost price. The line comes from exact
+    sums, so it does not depend on how the facts are split. The residuals are summed in a second
+    pass, since deriving them from those sums would cancel most of their digits.
     """
     x, y = F.col("cost_price"), F.col("sale_price")
-    terms = {"x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
+    terms = {"x": x, "y": y, "xx": x * x, "xy": x * y}
     moments = [F.sum(term).alias(name) for name, term in terms.items()]
     makes = (
         totals_by_member(star, PRODUCT.id, order_count(), *moments)
@@ -30,17 +34,18 @@ def markup_by_make(star: Tables) -> DataFrame:
         .agg(*sums("order_count", *terms))
     )
 
-    count = F.col("order_count")
-    xx, xy, yy = _spread("x", "x"), _spread("x", "y"), _spread("y", "y")
-    slope = ratio(xy, xx)
-    fit = {
-        "slope": slope,
-        "intercept": ratio(F.col("y") - slope * F.col("x"), count),
-        "rmse": F.sqrt(ratio(_determinant(xx, xy, yy), xx)) / count / _CENTS,
-    }
-    is_determined = (count >= _MIN_FACTS) & (xx > 0)
-    return makes.select(
-        "pc_make", count, *(F.when(is_determined, each).alias(name) for name, each in fit.items())
+    count, xx = F.col("order_count"), _spread("x", "x")
+    slope = F.when((count >= _MIN_FACTS) & (xx > 0), ratio(_spread("x", "y"), xx))
+    intercept = ratio(F.col("y") - slope * F.col("x"), count)
+    lines = makes.select("pc_make", count, slope.alias("slope"), intercept.alias("intercept"))
+    products = star[PRODUCT].select(PRODUCT.id, *folded("pc_make"))
+    by_product = materialize(products.join(lines, "pc_make"))
+    # The intercept is the mean of these, so their deviations from it are the residuals.
+    offset = y - F.col("slope").cast(_SLOPE) * x
+    return (
+        look_up(star[FACT].select(PRODUCT.id, x, y), Lookup(by_product, [PRODUCT.id], "inner"))
+        .groupBy(*lines.columns)
+        .agg(F.stddev_pop(offset).alias("rmse"))
     )
 
 
@@ -48,10 +53,3 @@ def _spread(first: str, second: str) -> Column:
     """The covariance in square cents times the squared count, which is a whole number."""
     scaled = F.col("order_count") * F.col(first + second) - F.col(first) * F.col(second)
     return (scaled * _CENTS**2).cast("decimal(38,0)")
-
-
-def _determinant(xx: Column, xy: Column, yy: Column) -> Column:
-    """``xx * yy - xy ** 2``: exact while it fits 38 digits, in floating point beyond."""
-    exact = F.try_multiply(xx, yy) - F.try_multiply(xy, xy)
-    approximate = xx.cast("double") * yy - xy.cast("double") * xy
-    return F.greatest(F.coalesce(exact.cast("double"), approximate), F.lit(0.0))

@@ -87,6 +87,17 @@ def test_markup_is_exact_on_a_line_and_null_when_undetermined(spark):
     ]
 
 
+def test_a_perfect_line_through_a_million_facts_has_no_error(spark):
+    facts = spark.range(1_000_000).selectExpr(
+        "1L AS product_id",
+        "CAST(id * 30.03 AS decimal(10,2)) AS cost_price",
+        "CAST(id * 40.04 + 19.99 AS decimal(10,2)) AS sale_price",
+    )
+    star = star_of(spark, {PRODUCT: [(1, "line")]}) | {FACT: facts}
+    fit = (pytest.approx(4 / 3), pytest.approx(19.99), pytest.approx(0, abs=1e-7))
+    assert values(markup_by_make(star)) == [("line", 1_000_000, *fit)]
+
+
 def test_shops_lie_nearest_to_their_own_segment(spark, dataset):
     shops = fetch(models.shop_segments(spark, dataset.folder))
     assert_same_rows(shops, dataset.sql(statement("shop_measures")), ignore=["segment"])
