@@ -1,7 +1,7 @@
 """A star-schema sales warehouse on Spark: from CSV sheets through Bronze and Silver to Gold."""
 
 from starmart.errors import ConstraintViolation
-from starmart.plans.end_to_end import refresh_warehouse
+from starmart.plans.end_to_end import load_new_sheets, refresh_warehouse
 from starmart.plans.gold import append_gold, refresh_gold
 from starmart.plans.successive import apply_pending_loads
 from starmart.session import start_session
@@ -12,6 +12,7 @@ __all__ = [
     "Warehouse",
     "append_gold",
     "apply_pending_loads",
+    "load_new_sheets",
     "open_tables",
     "refresh_gold",
     "refresh_warehouse",

@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starmart.errors import ConstraintViolation
-from starmart.plans import bronze, facts, gold, resends, silver
-from starmart.plans.end_to_end import refresh_warehouse
+from starmart.plans import bronze, facts, gold, history, repairs, resends, silver
+from starmart.plans.compaction import compact
+from starmart.plans.end_to_end import load_new_sheets, refresh_warehouse
 from starmart.plans.successive import apply_pending_loads
 from starmart.quality.validation import validate
-from starmart.registry import QUERIES
-from starmart.schema import BRONZE, SILVER
+from starmart.registry import GROWING_TABLES, QUERIES
+from starmart.schema import CUSTOMER, SILVER
 from starmart.session import start_session
 from starmart.sources.sheets import archive_sheets
 from starmart.sources.warehouse import Warehouse
@@ -39,11 +40,16 @@ _RESULT = ("--output", "--rows")
 _COMMANDS = {
     "setup": ("create the databases and tables that are absent", *_WAREHOUSE),
     "refresh": ("replace all layers and the standard reports from sheets", *_WAREHOUSE, "sheets"),
+    "load": ("carry the sheets that are new through all layers", *_WAREHOUSE, "sheets"),
     "ingest": ("replace Bronze with sheets", *_WAREHOUSE, "sheets"),
     "clean": ("replace Silver from Bronze", *_WAREHOUSE, "--strict"),
     "refresh-gold": ("rebuild the star from Silver", *_WAREHOUSE, "--strict"),
     "append-gold": ("add Silver's pending loads to the star", *_WAREHOUSE, "--skip-replays"),
     "merge-ship-dates": ("mark stored sales as shipped from re-sent Silver rows", *_WAREHOUSE),
+    "merge-members": ("merge the members that repeat a natural key", *_WAREHOUSE),
+    "repair-keys": ("add missing days, and quarantine facts that do not resolve", *_WAREHOUSE),
+    "customer-history": ("record the changes of name and e-mail in Silver's loads", *_WAREHOUSE),
+    "compact": ("merge small files, and list the folders that are no longer needed", *_WAREHOUSE),
     "export": ("write the star as one wide table", *_WAREHOUSE),
     "clear-gold": ("empty the star", *_WAREHOUSE),
     "stream": ("carry newly arrived sheets into the star", *_WAREHOUSE, "sheets", "--every"),
@@ -80,7 +86,7 @@ def _run(options: argparse.Namespace) -> None:
     match options.command:
         case "list":
             for name, query in QUERIES.items():
-                print(f"{name:30}{query.__doc__}")
+                print(f"{name:30} {query.__doc__}")
         case "query":
             _deliver(QUERIES[options.query](start_session(), options.tables), options)
         case "audit":
@@ -97,24 +103,35 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
             warehouse.create()
         case "refresh":
             refresh_warehouse(warehouse, options.sheets)
+        case "load":
+            load_new_sheets(warehouse, options.sheets)
         case "ingest":
             bronze.load_bronze(warehouse, options.sheets)
         case "clean":
-            silver.load_silver(warehouse, warehouse.with_lineage(BRONZE), strict=options.strict)
+            silver.load_silver(warehouse, strict=options.strict)
         case "refresh-gold":
             gold.refresh_gold(warehouse, warehouse[SILVER], strict=options.strict)
         case "append-gold":
             apply_pending_loads(warehouse, warehouse[SILVER], skip_replays=options.skip_replays)
         case "merge-ship-dates":
             resends.merge_ship_dates(warehouse, warehouse[SILVER])
+        case "merge-members":
+            repairs.merge_repeated_members(warehouse)
+        case "repair-keys":
+            repairs.repair_foreign_keys(warehouse)
+        case "customer-history":
+            history.update_customer_history(warehouse, warehouse[CUSTOMER], warehouse[SILVER])
+        case "compact":
+            compact(warehouse, GROWING_TABLES)
+            for table in GROWING_TABLES:
+                for path in warehouse.expire(table):
+                    print(f"superseded: {path}")
         case "export":
             facts.export_flat_sales(warehouse, star=warehouse)
         case "clear-gold":
             gold.clear_gold(warehouse)
         case "stream":
-            feed_warehouse(warehouse, options.sheets, options.every)
-            if options.every:
-                warehouse.spark.streams.awaitAnyTermination()
+            feed_warehouse(warehouse, options.sheets, options.every).awaitTermination()
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

@@ -2,8 +2,9 @@
 
 One web shop or walk-in customer may hold a third of all sales. A table that passes the size
 check is broadcast, and the rows are not shuffled at all. Against a larger table the rows of hot
-keys are spread over all partitions, and only those keys' table rows are copied. Milder skew is
-left to Spark's adaptive execution, which alone would miss a table that comes out of a grouping.
+keys are spread over all partitions, and only those keys' table rows are copied. A key is hot if it
+would fill half a partition, so the others cannot overload one, however many partitions there are.
+Spark's adaptive execution alone would miss a table that comes out of a grouping.
 """
 
 from __future__ import annotations
@@ -14,34 +15,38 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.bits import bit_of, word_of
+from starmart.operators.reshape import union_all
 from starmart.operators.sketches import heavy_keys
 from starmart.sources.scratch import Scratch
 
-HOT_SHARE = 0.002
+# The sketch of the hot keys grows with the number of partitions, up to this many.
+_MOST_PARTITIONS = 20_000
 
-_FILTER_WORDS = 1 << 19
+# xxhash64 skips nulls, and so returns its seed.
+_HASH_OF_NULL = 42
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per value of the columns ``on``, joined left or inner."""
+    """A table with at most one row per value of the columns ``on``, joined left or inner.
+
+    A caller that has counted the rows of each key passes the keys with their ``uses``. Rows that
+    this count leaves out must have a null key.
+    """
 
     table: DataFrame
     on: Sequence[str]
     how: str = "left"
+    counted: DataFrame | None = None
 
 
 def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add the columns of each lookup table to ``rows``, which must hold all the keys.
 
-    If any table is too large to broadcast, one scan of the key columns finds the hot keys.
+    If a table is too large to broadcast and comes without counts, one scan of the key columns
+    finds the hot keys.
     """
-    large = {
-        str(index): lookup.on
-        for index, lookup in enumerate(lookups)
-        if not fits_broadcast(lookup.table)
-    }
+    large = {str(index): one for index, one in enumerate(lookups) if not fits_broadcast(one.table)}
     hot = _hot_hashes(rows, large) if large else {}
     for index, lookup in enumerate(lookups):
         if str(index) in large:
@@ -67,24 +72,18 @@ def measured(table: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     return (scratch or Scratch(table.sparkSession)).materialize(table)
 
 
-def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Cut a large table down to the rows with one of a few keys, and some others by chance.
+def narrow_to(table: DataFrame, keys: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Cut a large table down to the rows with one of the ``keys``, if those are few.
 
-    A small load then only scans a large dimension instead of shuffling it. What is broadcast is a
-    bitmap of the keys' hashes, of at most ``_FILTER_WORDS`` rows however many keys there are.
+    A small load then only scans a large dimension instead of shuffling it. Otherwise the table is
+    returned whole.
     """
-    if fits_broadcast(table) or not fits_broadcast(keys):
+    if fits_broadcast(table):
+        return table
+    keys = measured(keys.distinct(), scratch)
+    if not fits_broadcast(keys):
         return table
-    _require_same_types(keys.columns, table, keys)
-    hashed = F.xxhash64(*keys.columns)
-    word = F.pmod(word_of(hashed), _FILTER_WORDS).alias("_word")
-    bitmap = keys.groupBy(word).agg(F.bit_or(bit_of(hashed)).alias("_bits"))
-    return (
-        table.select("*", word)
-        .join(F.broadcast(bitmap), "_word")
-        .where(F.col("_bits").bitwiseAND(bit_of(hashed)) != 0)
-        .select(*table.columns)
-    )
+    return table.join(F.broadcast(keys), keys.columns, "left_semi").select(*table.columns)
 
 
 def _require_same_types(columns: Sequence[str], one: DataFrame, other: DataFrame) -> None:
@@ -92,18 +91,32 @@ def _require_same_types(columns: Sequence[str], one: DataFrame, other: DataFrame
         raise TypeError(f"{list(columns)} must have the same types on both sides to hash alike")
 
 
-def _hot_hashes(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> dict[str, list[int]]:
-    """The hashes of each key's hot values: at most ``2 / HOT_SHARE`` numbers per key."""
-    hashes = {name: F.xxhash64(*columns) for name, columns in keys.items()}
-    found = heavy_keys(rows, hashes, HOT_SHARE).collect()
-    return {name: [row.key for row in found if row.key_name == name] for name in keys}
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_hashes(rows: DataFrame, lookups: Mapping[str, Lookup]) -> dict[str, list[int]]:
+    """The hashes of each lookup's hot keys: at most four numbers per partition."""
+    share = 0.5 / min(_partitions(rows), _MOST_PARTITIONS)
+    uncounted = {name: F.xxhash64(*one.on) for name, one in lookups.items() if one.counted is None}
+    lists = [heavy_keys(rows, uncounted, share).drop("approx_rows")] if uncounted else []
+    for name in lookups.keys() - uncounted.keys():
+        counted, key = lookups[name].counted, F.xxhash64(*lookups[name].on)
+        hot = counted.where(F.col("uses") >= counted.agg(F.sum("uses")).scalar() * share)
+        lists.append(hot.select(F.lit(name).alias("key_name"), key.alias("key")))
+    found = union_all(lists).collect()
+    return {
+        name: [row.key for row in found if row.key_name == name]
+        + ([] if name in uncounted else [_HASH_OF_NULL])
+        for name in lookups
+    }
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int]) -> DataFrame:
     if not hot_hashes:
         return rows.join(lookup.table, list(lookup.on), lookup.how)
     _require_same_types(lookup.on, rows, lookup.table)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _partitions(rows)
     listed = ", ".join(f"{value}L" for value in hot_hashes)
     is_hot = F.expr(f"xxhash64({', '.join(lookup.on)}) IN ({listed})")
     # The input partition tells identical rows apart. Unlike a random number or a row position,

@@ -9,24 +9,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.reshape import union_all
-from starmart.schema import Table
 from starmart.sources.scratch import Scratch
-from starmart.sources.tables import Tables
 
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
 
-def last_ids(stored: Tables, *tables: Table) -> dict[Table, int]:
-    """The largest stored id of each table, 0 for an empty one."""
-    ids = union_all(
-        stored[table].selectExpr(f"'{table.name}' AS name", f"{table.id} AS id") for table in tables
-    )
-    largest = dict(ids.groupBy("name").max("id").collect())
-    return {table: largest.get(table.name, 0) for table in tables}
-
-
 def number_rows(
     rows: DataFrame,
     column: str,

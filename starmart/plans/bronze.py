@@ -1,31 +1,93 @@
-"""Bronze: delivered sheets, landed as text and otherwise untouched."""
+"""Bronze: delivered sheets, landed as text and otherwise untouched.
+
+A sheet is known by its path and its content. The sheets that are first seen together are one load,
+and ``LANDED_SHEETS`` keeps its time for good. That time names the load in every layer, so batch
+jobs and streams can take turns on one folder without loading a sheet twice.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from datetime import UTC, datetime
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import refuse_violations
-from starmart.schema import BRONZE, TEXT, Table
-from starmart.sources.sheets import is_data_line, is_well_formed, parse_lines, read_lines
-from starmart.sources.warehouse import Warehouse
+from starmart.plans.load_log import LOAD_LOG, Load, list_loads
+from starmart.schema import BIGINT, BRONZE, TEXT, TIMESTAMP, Table
+from starmart.session import concurrently
+from starmart.sources.scratch import Scratch
+from starmart.sources.sheets import (
+    data_lines,
+    fixed_splits,
+    is_data_line,
+    is_well_formed,
+    read_lines,
+    refuse_hidden_sheets,
+    survey_sheets,
+    with_fields,
+)
+from starmart.sources.tables import EmptyTables
+from starmart.sources.warehouse import Draft, Warehouse
 
 MALFORMED_LINES = Table.of("malformed_lines", "Bronze", file_name=TEXT, raw_line=TEXT)
+LANDED_SHEETS = Table.of(
+    "landed_sheets",
+    "Bronze",
+    path=TEXT,
+    checksum=BIGINT,
+    data_lines=BIGINT,
+    load_date_time=TIMESTAMP,
+)
+
+LOST_LINES = "lines delivered but not written"
 
 
-def load_bronze(warehouse: Warehouse, folder: str) -> None:
+def load_bronze(warehouse: Warehouse, folder: str, *, start_over: bool = False) -> None:
     """Replace Bronze with the sheets in a folder, keeping malformed lines aside.
 
-    Nothing is published unless the written rows add up to the lines that were read.
+    A sheet that the star holds already keeps its load, unless the star is to ``start_over``.
+    Nothing is published unless the written rows add up to the sheets' data lines.
+    """
+    spark = warehouse.spark
+    refuse_hidden_sheets(spark, folder)
+    lines = read_lines(spark.read, folder)
+    known = EmptyTables(spark)[LANDED_SHEETS]
+    if warehouse.batches(LOAD_LOG) and not start_over:
+        known = warehouse[LANDED_SHEETS].join(warehouse[LOAD_LOG], "load_date_time", "left_semi")
+    with warehouse.draft() as draft, Scratch(spark) as scratch, fixed_splits(spark):
+        sheets = scratch.materialize(_with_load(survey_sheets(lines), known))
+        landed = known.unionByName(sheets.where("is_new").select(*known.columns))
+        loads, written, _ = concurrently(
+            spark,
+            partial(list_loads, sheets, size=F.sum("data_lines")),
+            partial(_draft_lines, draft, data_lines(lines, sheets)),
+            partial(draft.write, LANDED_SHEETS, landed),
+        )
+        refuse_violations({LOST_LINES: sum(load.total_rows for load in loads) - written})
+        draft.replace(LANDED_SHEETS, MALFORMED_LINES)
+        draft.replace(BRONZE, batches=[load.batch for load in loads])
+
+
+def append_bronze(warehouse: Warehouse, lines: DataFrame) -> list[Load]:
+    """Add the sheets among ``lines`` that the warehouse lacks. After a stop, offer them again.
+
+    Returns the loads of the offered sheets that have not reached the star, oldest first.
     """
-    lines = read_lines(warehouse.spark.read, folder)
-    read = Observation()
-    malformed = lines.observe(read, F.count("*").alias("lines")).where(~is_well_formed())
-    with warehouse.draft() as draft:
-        draft.write_all({BRONZE: parse_lines(lines), MALFORMED_LINES: malformed})
-        written = draft[BRONZE].select().union(draft[MALFORMED_LINES].select()).count()
-        refuse_violations({"lines read but not written": read.get["lines"] - written})
-        draft.replace(MALFORMED_LINES, BRONZE)
+    with Scratch(warehouse.spark) as scratch, fixed_splits(lines.sparkSession):
+        sheets = scratch.materialize(_with_load(survey_sheets(lines), warehouse[LANDED_SHEETS]))
+        if not sheets.where("is_new").isEmpty():
+            warehouse.append({LANDED_SHEETS: sheets.where("is_new")})
+        offered = warehouse[LANDED_SHEETS].join(sheets, "load_date_time", "left_semi")
+        loads = list_loads(offered, finished=warehouse[LOAD_LOG], size=F.sum("data_lines"))
+        landed = warehouse.batches(BRONZE)
+        for load in (load for load in loads if load.batch not in landed):
+            with warehouse.draft() as draft:
+                written = _draft_lines(draft, data_lines(lines, load.rows_in(sheets)))
+                refuse_violations({LOST_LINES: load.total_rows - written})
+                draft.append(MALFORMED_LINES, BRONZE, batch=load.batch)
+    return loads
 
 
 def audit_sheets(archive: DataFrame) -> DataFrame:
@@ -42,3 +104,20 @@ def audit_sheets(archive: DataFrame) -> DataFrame:
             F.min("malformed_at").alias("first_malformed_line"),
         )
     )
+
+
+def _with_load(sheets: DataFrame, known: DataFrame) -> DataFrame:
+    """Give each sheet its recorded ``load_date_time`` or, where it ``is_new``, the present."""
+    recorded = F.col("load_date_time")
+    time = F.coalesce(recorded, F.lit(datetime.now(UTC)))
+    matched = sheets.join(known.drop("data_lines"), ["path", "checksum"], "left")
+    return matched.withColumns({"is_new": recorded.isNull(), "load_date_time": time})
+
+
+def _draft_lines(draft: Draft, lines: DataFrame) -> int:
+    """Draft each line as a Bronze row or as a malformed line, and count what was written."""
+    malformed = F.when(~is_well_formed(), F.struct(*MALFORMED_LINES.columns))
+    well_formed = F.when(F.isnull("rejected"), F.col("raw_line"))
+    judged = with_fields(lines.withColumn("rejected", malformed), well_formed)
+    draft.write_judged(BRONZE, judged, MALFORMED_LINES)
+    return draft[BRONZE].select().union(draft[MALFORMED_LINES].select()).count()

@@ -41,3 +41,11 @@ def load_calendar(warehouse: Warehouse, sales: DataFrame) -> None:
 def extend_calendar(warehouse: Warehouse, sales: DataFrame) -> None:
     """Append the days of the sales' range that the calendar lacks; gaps outside it stay."""
     warehouse.append({CALENDAR: missing_days(build_calendar(sales), warehouse[CALENDAR])})
+
+
+def add_days(warehouse: Warehouse, dates: DataFrame) -> None:
+    """Append those dates of a one-column table that the calendar lacks, if there are any."""
+    days = describe_days(dates.toDF("full_date").dropna().distinct())
+    missing = missing_days(days, warehouse[CALENDAR])
+    if not missing.isEmpty():
+        warehouse.append({CALENDAR: missing})

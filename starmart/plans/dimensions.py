@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.functions.nulls import any_null, null_reason
 from starmart.functions.text import disagree, least_spelling
 from starmart.operators.lookup import Lookup, look_up, measured, narrow_to
-from starmart.operators.numbering import last_ids, number_rows
+from starmart.operators.numbering import number_rows
 from starmart.operators.star import natural_key
 from starmart.quality.constraints import enforce_constraints
 from starmart.schema import SILVER, TEXT, Dimension, Field, Table
@@ -29,33 +29,40 @@ def conflict_reason(dimension: Dimension) -> Column:
     return F.lit(f"conflicting {dimension.label} details")
 
 
-def member_ids(members: DataFrame, dimension: Dimension, sales: DataFrame) -> DataFrame:
+def member_ids(
+    members: DataFrame, dimension: Dimension, sales: DataFrame, scratch: Scratch | None = None
+) -> DataFrame:
     """The id of each natural key that ``sales`` may need; of several members the least wins."""
     keyed = members.select(natural_key(dimension), dimension.id)
     return (
-        narrow_to(keyed, sales.select(natural_key(dimension)))
+        narrow_to(keyed, sales.select(natural_key(dimension)), scratch)
         .groupBy(dimension.key_column)
         .agg(F.min(dimension.id).alias(dimension.id))
     )
 
 
 def candidates(sales: DataFrame, dimension: Dimension) -> DataFrame:
-    """One row per natural key: its least spelling and attribute, and if it is ``conflicting``."""
+    """One row per natural key: its least spelling and attribute, and if it is ``conflicting``.
+
+    ``uses`` counts its sales. A row of ``sales`` that has this column stands for so many.
+    """
     rows = sales.where(~any_null(dimension.required_input))
     attributes = [dimension.attribute] if dimension.attribute else []
-    least_attributes = [F.min(name).alias(name) for name in attributes]
-    if attributes:
-        # The least text takes a sort. Hashing first leaves it one row per spelling, not per sale.
-        rows = rows.groupBy(*dimension.text_columns).agg(*least_attributes)
+    reduced = [*(F.min(name).alias(name) for name in attributes), F.sum("uses").alias("uses")]
+    if "uses" not in rows.columns:
+        rows = rows.withColumn("uses", F.lit(1))
+        if attributes:
+            # The least text takes a sort. Hashing first leaves it a row per spelling, not per sale.
+            rows = rows.groupBy(*dimension.text_columns).agg(*reduced)
     conflicting = disagree(dimension.details) if dimension.details else F.lit(False)
     return (
         rows.groupBy(natural_key(dimension))
         .agg(
             least_spelling(dimension.text_columns).alias("spelling"),
-            *least_attributes,
+            *reduced,
             conflicting.alias("conflicting"),
         )
-        .select(dimension.key_column, "spelling.*", *attributes, "conflicting")
+        .select(dimension.key_column, "spelling.*", *attributes, "uses", "conflicting")
     )
 
 
@@ -74,7 +81,7 @@ def resolve_members(
     An unstored key with conflicting details gets no id, since no winner can be picked, unless
     ``admit_conflicts`` lets its least spelling in. ``repeatable_ids`` numbers in key order.
     """
-    known = member_ids(stored, dimension, sales)
+    known = member_ids(stored, dimension, sales, scratch)
     matched = candidates(sales, dimension).join(known, dimension.key_column, "left")
     is_new = F.isnull(dimension.id) & (F.lit(admit_conflicts) | ~F.col("conflicting"))
     order = [dimension.key_column] if repeatable_ids else []
@@ -93,34 +100,36 @@ def load_dimension(warehouse: Warehouse, silver: DataFrame, dimension: Dimension
 
 def merge_dimension(warehouse: Warehouse, silver: DataFrame, dimension: Dimension) -> int:
     """Insert the members that a dimension lacks, and return the id that theirs follow."""
-    last_id = last_ids(warehouse, dimension)[dimension]
+    last_id = warehouse.last_id(dimension)
     with warehouse.draft() as draft:
         _draft_members(draft, silver, dimension, warehouse[dimension], last_id)
         draft.append(set_aside_table(dimension), dimension)
     return last_id
 
 
+def unusable_rows(
+    silver: DataFrame, dimension: Dimension, refused: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The rows that are incomplete or whose candidate was ``refused``, with the ``reason``."""
+    reason = null_reason(dimension.required_input)
+    if dimension.details:
+        keys = measured(refused.select(dimension.key_column, "conflicting"), scratch)
+        keyed = silver.select("*", natural_key(dimension))
+        silver = look_up(keyed, Lookup(keys, [dimension.key_column]))
+        reason = F.coalesce(reason, F.when(F.col("conflicting"), conflict_reason(dimension)))
+    return silver.withColumn("reason", reason).where(F.isnotnull("reason"))
+
+
 def _draft_members(
     draft: Draft, silver: DataFrame, dimension: Dimension, stored: DataFrame, last_id: int
 ) -> None:
     with Scratch(draft.spark) as scratch:
         members = resolve_members(silver, dimension, stored, last_id, scratch)
+        refused = members.where(F.isnull(dimension.id))
         draft.write_all(
             {
                 dimension: members.where("is_new"),
-                set_aside_table(dimension): _unused_rows(silver, dimension, members, scratch),
+                set_aside_table(dimension): unusable_rows(silver, dimension, refused, scratch),
             }
         )
     enforce_constraints(draft, [dimension])
-
-
-def _unused_rows(
-    silver: DataFrame, dimension: Dimension, members: DataFrame, scratch: Scratch
-) -> DataFrame:
-    reason = null_reason(dimension.required_input)
-    if dimension.details:
-        refused = members.where(F.isnull(dimension.id)).select(dimension.key_column, "conflicting")
-        keyed = silver.select("*", natural_key(dimension))
-        silver = look_up(keyed, Lookup(measured(refused, scratch), [dimension.key_column]))
-        reason = F.coalesce(reason, F.when(F.col("conflicting"), conflict_reason(dimension)))
-    return silver.withColumn("reason", reason).where(F.isnotnull("reason"))

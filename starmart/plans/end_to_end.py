@@ -2,25 +2,51 @@
 
 from __future__ import annotations
 
-from starmart.plans.bronze import load_bronze
+from pyspark.sql import DataFrame
+
+from starmart.plans.bronze import append_bronze, load_bronze
 from starmart.plans.gold import refresh_gold
-from starmart.plans.silver import load_silver
+from starmart.plans.silver import append_silver, load_silver
+from starmart.plans.successive import apply_pending_loads
 from starmart.quality.validation import reconcile, validate
 from starmart.reports.standard import STANDARD_REPORTS
 from starmart.schema import BRONZE, SILVER, Table
+from starmart.sources.sheets import read_lines, refuse_hidden_sheets
 from starmart.sources.warehouse import Warehouse
 
 
 def refresh_warehouse(warehouse: Warehouse, sheet_folder: str) -> None:
-    """Replace all three layers from the sheets in a folder, then store checks and reports.
+    """Replace all three layers from the sheets in a folder, then store checks and reports."""
+    refresh_layers(warehouse, sheet_folder)
+    publish_reports(warehouse)
 
-    Each layer keeps aside what it cannot use. A stage that fails raises, so no later one runs.
-    """
+
+def refresh_layers(warehouse: Warehouse, sheet_folder: str) -> None:
+    """Each layer keeps aside what it cannot use. If a stage fails, no later one runs."""
     warehouse.create()
-    load_bronze(warehouse, sheet_folder)
-    load_silver(warehouse, warehouse.with_lineage(BRONZE))
+    load_bronze(warehouse, sheet_folder, start_over=True)
+    load_silver(warehouse)
     refresh_gold(warehouse, warehouse[SILVER])
-    publish_reports(warehouse)
+
+
+def load_new_sheets(warehouse: Warehouse, sheet_folder: str) -> None:
+    """Carry the sheets in a folder that the warehouse lacks through all three layers."""
+    refuse_hidden_sheets(warehouse.spark, sheet_folder)
+    carry_lines(warehouse, read_lines(warehouse.spark.read, sheet_folder))
+
+
+def carry_lines(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Bring whole sheets into the star, each once however often it is offered.
+
+    Which sheets arrive together is chance, and chance must not decide which sales are stored.
+    Conflicting customers are therefore admitted and reported.
+    """
+    for load in append_bronze(warehouse, lines):
+        if load.batch not in warehouse.batches(SILVER):
+            bronze = load.rows_in(warehouse.with_lineage(BRONZE, load.batch))
+            append_silver(warehouse, bronze, load.batch)
+        silver = load.rows_in(warehouse.with_lineage(SILVER, load.batch))
+        apply_pending_loads(warehouse, silver.select(*SILVER.columns), admit_conflicts=True)
 
 
 def publish_reports(warehouse: Warehouse) -> None:

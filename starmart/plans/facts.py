@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.nulls import null_reason
@@ -21,14 +21,25 @@ SET_ASIDE_SALES = set_aside_table(FACT)
 FLAT_SALES = Table("flat_sales", "Gold", (FACT.fields[0], *SHEET))
 
 
-def with_member_ids(sales: DataFrame, ids: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Add each dimension's id, from a table of ids by natural key; null where none matches."""
+def with_member_ids(
+    sales: DataFrame, ids: Mapping[Dimension, DataFrame], only: Column | None = None
+) -> DataFrame:
+    """Add each dimension's id, from a table of ids by natural key; null where none matches.
+
+    With ``only``, the rows that fail it get no id. A table that has counted the ``uses`` of its
+    keys in the other rows spares the search for hot keys.
+    """
+    wanted = F.lit(True) if only is None else only
     lookups = [
-        Lookup(table.select(dimension.key_column, dimension.id), [dimension.key_column])
+        Lookup(
+            table.select(dimension.key_column, dimension.id),
+            [dimension.key_column],
+            counted=table if "uses" in table.columns else None,
+        )
         for dimension, table in ids.items()
     ]
-    keyed = sales.select("*", *map(natural_key, ids))
-    return look_up(keyed, *lookups).drop(*(dimension.key_column for dimension in ids))
+    keys = {dimension.key_column: F.when(wanted, natural_key(dimension)) for dimension in ids}
+    return look_up(sales.withColumns(keys), *lookups).drop(*keys)
 
 
 def with_date_ids(sales: DataFrame, calendar: DataFrame) -> DataFrame:

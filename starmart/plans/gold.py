@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from enum import StrEnum
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +18,11 @@ from starmart.errors import refuse_violations
 from starmart.functions.measures import or_zero
 from starmart.functions.nulls import any_null
 from starmart.functions.text import disagree
-from starmart.operators.numbering import last_ids
 from starmart.operators.star import natural_key
 from starmart.plans.facts import SET_ASIDE_SALES
-from starmart.plans.load_log import LOAD_LOG, log_of_refresh
+from starmart.plans.load_log import LOAD_LOG, STREAMED_LOADS
 from starmart.plans.star_builder import CONFLICTING_CUSTOMERS, StarBuilder
-from starmart.schema import CALENDAR, CUSTOMER, DIMENSIONS, FACT, REQUIRED_COLUMNS, STAR
-from starmart.session import concurrently
+from starmart.schema import CALENDAR, CUSTOMER, DIMENSIONS, FACT, NUMBERED_TABLES, REQUIRED_COLUMNS
 from starmart.sources.scratch import Scratch
 from starmart.sources.tables import EmptyTables
 from starmart.sources.warehouse import Warehouse
@@ -50,7 +47,7 @@ StepListener = Callable[[Step], None]
 
 def clear_gold(warehouse: Warehouse) -> None:
     """Empty the fact, then the dimensions and the records of past loads. Ids restart at 1."""
-    warehouse.clear(FACT, *DIMENSIONS, CALENDAR, SET_ASIDE_SALES, LOAD_LOG)
+    warehouse.clear(FACT, *DIMENSIONS, CALENDAR, SET_ASIDE_SALES, LOAD_LOG, STREAMED_LOADS)
 
 
 def refresh_gold(
@@ -72,14 +69,10 @@ def refresh_gold(
         refuse_violations(_strict_violations(silver))
     with warehouse.draft() as draft, Scratch(spark) as scratch:
         builder = StarBuilder(draft, scratch, EmptyTables(spark), {}, repeatable_ids=repeatable_ids)
-        concurrently(
-            spark,
-            partial(builder.write, silver),
-            partial(draft.write, LOAD_LOG, log_of_refresh(silver)),
-        )
+        builder.write(silver, with_log=True)
         on_step(Step.CHECKED)
         # The old facts go first: their ids mean other members in the new dimensions.
-        warehouse.clear(FACT, LOAD_LOG)
+        warehouse.clear(FACT, LOAD_LOG, STREAMED_LOADS)
         draft.replace(CALENDAR, *DIMENSIONS)
         on_step(Step.DIMENSIONS)
         draft.replace(SET_ASIDE_SALES, LOAD_LOG, FACT)
@@ -102,8 +95,8 @@ def append_gold(
 
     Returns the sale id that the new facts follow.
     """
-    stored = {table: warehouse[table] for table in STAR}
-    last = last_ids(stored, *DIMENSIONS, FACT)
+    stored = {table: warehouse[table] for table in (*DIMENSIONS, CALENDAR)}
+    last = {table: warehouse.last_id(table) for table in NUMBERED_TABLES}
     with warehouse.draft() as draft, Scratch(warehouse.spark) as scratch:
         StarBuilder(draft, scratch, stored, last, admit_conflicts=admit_conflicts).write(silver)
         on_step(Step.CHECKED)

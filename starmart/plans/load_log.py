@@ -24,6 +24,9 @@ _COUNTS = {
 }
 LOAD_LOG = Table.of("load_log", "Gold", load_date_time=TIMESTAMP, **dict.fromkeys(_COUNTS, BIGINT))
 
+# The loads that a stream of Silver rows has begun. They are its to finish, batch by batch.
+STREAMED_LOADS = Table.of("streamed_loads", "Gold", load_date_time=TIMESTAMP)
+
 
 @dataclass(frozen=True, order=True)
 class Load:
@@ -44,9 +47,15 @@ class Load:
         return silver.where(F.col("load_date_time") == self.time)
 
 
-def list_loads(silver: DataFrame, finished: DataFrame | None = None) -> list[Load]:
-    """Silver's loads, oldest first, without those that a log of ``finished`` ones holds."""
-    sizes = silver.groupBy("load_date_time").count()
+def list_loads(
+    rows: DataFrame, finished: DataFrame | None = None, size: Column | None = None
+) -> list[Load]:
+    """The rows' loads, oldest first, without those that a log of ``finished`` ones holds.
+
+    ``size`` is the aggregate that gives a load's size, by default its number of rows.
+    """
+    size = F.count("*") if size is None else size
+    sizes = rows.groupBy("load_date_time").agg(size.alias("count"))
     if finished is not None:
         sizes = sizes.join(finished, "load_date_time", "left_anti")
     found = sizes.select(F.unix_micros("load_date_time"), "count").collect()
@@ -63,7 +72,7 @@ def log_appended_load(warehouse: Warehouse, load: Load) -> None:
     warehouse.append({LOAD_LOG: added.agg(load.time.alias("load_date_time"), *counts)}, load.batch)
 
 
-def log_of_refresh(silver: DataFrame) -> DataFrame:
+def log_of_refresh(sales: DataFrame) -> DataFrame:
     """The log after a refresh: all its loads are finished, with no counts of their own."""
-    loads = silver.select("load_date_time").distinct()
+    loads = sales.select("load_date_time").dropna().distinct()
     return loads.withColumns(dict.fromkeys(_COUNTS, F.lit(None)))

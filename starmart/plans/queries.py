@@ -6,34 +6,49 @@ A function here writes to a sandbox warehouse, never to ``data_dir``, and return
 from __future__ import annotations
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.numbering import last_ids, number_rows
-from starmart.plans import bronze, calendar, facts, gold, resends, silver, successive, summaries
+from starmart.operators.numbering import number_rows
+from starmart.plans import (
+    bronze,
+    calendar,
+    facts,
+    gold,
+    history,
+    repairs,
+    resends,
+    silver,
+    successive,
+    summaries,
+)
+from starmart.plans.compaction import compact
 from starmart.plans.dimensions import load_dimension, merge_dimension
 from starmart.plans.drills import stop_after
 from starmart.plans.end_to_end import refresh_warehouse
 from starmart.plans.load_log import LOAD_LOG, list_loads
 from starmart.plans.losses import account_for_sales
 from starmart.quality import validation
+from starmart.quality.comparison import compare_stars
 from starmart.reports.trends import continent_month_activity
 from starmart.schema import (
     BRONZE,
     CALENDAR,
     CUSTOMER,
-    DIMENSIONS,
     EMPLOYEE,
     FACT,
     LAYER_TABLES,
     LOCATION,
+    NUMBERED_TABLES,
     PRODUCT,
     SHEET_LINES,
     SILVER,
     STAR,
     Dimension,
 )
+from starmart.session import concurrently
 from starmart.sources.scratch import Scratch
 from starmart.sources.sheets import restore_sheets
 from starmart.sources.tables import Tables
@@ -182,7 +197,7 @@ def repeatable_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's sales numbered after the last stored fact, the same way on every run."""
     source = open_tables(spark, data_dir)
     order = ["purchase_date", "customer_contact_number", "pc_make", "pc_model", "sale_price"]
-    sales, last_id = source[SILVER].select(*order), last_ids(source, FACT)[FACT]
+    sales, last_id = source[SILVER].select(*order), source[FACT].agg(F.max(FACT.id)).first()[0] or 0
     numbered = number_rows(sales, FACT.id, Scratch(spark), after=last_id, order_by=order)
     return numbered.select(FACT.id, *order)
 
@@ -191,7 +206,7 @@ def clear_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear a copy of the star, and list each table's rows before and after and its next id."""
     source, warehouse = sandbox(spark, data_dir, STAR)
     gold.clear_gold(warehouse)
-    last = last_ids(warehouse, *DIMENSIONS, FACT)
+    last = {table: warehouse.last_id(table) for table in NUMBERED_TABLES}
     next_ids = F.create_map(*(F.lit(v) for table in last for v in (table.name, last[table] + 1)))
     before = validation.count_rows(source, STAR).withColumnRenamed("total_rows", "rows_before")
     return before.join(validation.describe_tables(warehouse, STAR), "table_name").select(
@@ -252,8 +267,12 @@ def filter_replayed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_late_ship_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact's ship date id once re-sent sales are merged in, and whether it changed."""
     source, warehouse = sandbox(spark, data_dir, [FACT, CUSTOMER, PRODUCT, CALENDAR])
+    before = set(warehouse.parts(FACT))
     changes = resends.merge_ship_dates(warehouse, source[SILVER])
-    merged = warehouse[FACT].join(changes, FACT.id, "left")
+    after = set(warehouse.parts(FACT))
+    rewritten = warehouse.read_parts(FACT, after - before).join(changes, FACT.id, "left")
+    untouched = warehouse.read_parts(FACT, after & before)
+    merged = rewritten.unionByName(untouched, allowMissingColumns=True)
     return merged.select(FACT.id, "ship_date_id", F.isnotnull("ship_date").alias("updated"))
 
 
@@ -272,6 +291,57 @@ def star_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[facts.FLAT_SALES]
 
 
+def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver appended load by load, compacted and offered again, with its numbers of files."""
+    source, warehouse = sandbox(spark, data_dir)
+    loads = list_loads(source[SILVER])
+
+    def offer_loads() -> Column:
+        for load in loads:
+            warehouse.append({SILVER: load.rows_in(source[SILVER])}, load.batch)
+        return F.lit(warehouse.stored_files(SILVER)).cast("bigint")
+
+    files_before = offer_loads()
+    compact(warehouse, LAYER_TABLES)
+    warehouse.expire(SILVER)
+    files_after = offer_loads()
+    return warehouse[SILVER].withColumns({"files_before": files_before, "files_after": files_after})
+
+
+def merge_repeated_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member that is left once repeated natural keys are merged, with what it took over."""
+    source, warehouse = sandbox(spark, data_dir, NUMBERED_TABLES)
+    return repairs.describe_merge(source, warehouse, repairs.merge_repeated_members(warehouse))
+
+
+def repair_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each fact was intact, was repaired by a calendar day, or had to be quarantined."""
+    _, warehouse = sandbox(spark, data_dir, STAR)
+    broken = repairs.repair_foreign_keys(warehouse).withColumn("outcome", F.lit("repaired"))
+    kept = warehouse[FACT].join(broken, FACT.id, "left").fillna({"outcome": "intact"})
+    moved = warehouse[repairs.QUARANTINED_FACTS].withColumn("outcome", F.lit("quarantined"))
+    both = kept.unionByName(moved, allowMissingColumns=True)
+    return both.select(FACT.id, "sale_price", "outcome", "broken_keys")
+
+
+def compare_gold_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a full refresh would change in a star that was loaded from Silver load by load."""
+    (source, report), (_, full), (_, incremental) = (sandbox(spark, data_dir) for _ in range(3))
+    concurrently(
+        spark,
+        partial(gold.refresh_gold, full, source[SILVER]),
+        partial(successive.apply_pending_loads, incremental, source[SILVER]),
+    )
+    return compare_stars(full, incremental, report)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's dated versions, from the stored dimension through all of Silver's loads."""
+    source, warehouse = sandbox(spark, data_dir)
+    history.update_customer_history(warehouse, source[CUSTOMER], source[SILVER])
+    return warehouse[history.CUSTOMER_HISTORY]
+
+
 def _sheet_folder(source: Tables, warehouse: Warehouse) -> str:
     folder = f"{warehouse.root.path}/sheets"
     restore_sheets(source[SHEET_LINES], folder)

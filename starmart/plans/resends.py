@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
-from starmart.operators.lookup import Lookup, look_up, narrow_to
+from starmart.operators.lookup import Lookup, look_up, measured, narrow_to
 from starmart.operators.star import date_of, natural_key
-from starmart.plans.calendar import describe_days, missing_days
+from starmart.plans.calendar import add_days
 from starmart.schema import CALENDAR, CUSTOMER, FACT, PRODUCT, SILVER, Dimension, Table
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import Scratch, materialize
 from starmart.sources.tables import Tables
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Warehouse, parts_of
 
 REPLAYED_SALES = Table("replayed_sales", "Silver", SILVER.fields)
 
@@ -31,8 +31,9 @@ def newest_ship_date() -> Column:
 
 def flag_replays(silver: DataFrame, star: Tables) -> DataFrame:
     """The Silver rows, each once, with ``is_replay`` true if a fact holds the same sale."""
-    stored = _identify_facts(star[FACT], star, silver).select(*_IDENTITY).distinct()
-    known = Lookup(materialize(stored).withColumn("is_replay", F.lit(True)), _IDENTITY)
+    with Scratch(silver.sparkSession) as scratch:
+        stored = materialize(_identify_facts(star[FACT], star, silver, scratch).distinct())
+    known = Lookup(stored.withColumn("is_replay", F.lit(True)), _IDENTITY)
     flagged = look_up(_identify_sales(silver), known)
     return flagged.select(*silver.columns, F.isnotnull("is_replay").alias("is_replay"))
 
@@ -46,59 +47,54 @@ def hold_back_replays(
     return flagged.where("NOT is_replay").drop("is_replay")
 
 
-def late_ship_dates(silver: DataFrame, star: Tables) -> DataFrame:
-    """The ``sale_id`` and newest ``ship_date`` of each unshipped fact that Silver has one for."""
+def merge_ship_dates(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
+    """Give unshipped facts the newest ship date that Silver has for them.
+
+    Only the months of a batch that hold such a fact are rewritten, and the old fact stays current
+    until all of them are. Returns the ``sale_id`` and ``ship_date`` of the changed facts.
+    """
     shipped = silver.where(F.isnotnull("ship_date"))
     newest = _identify_sales(shipped).groupBy(*_IDENTITY).agg(newest_ship_date())
-    waiting = _identify_facts(star[FACT].where(F.isnull("ship_date_id")), star, shipped)
-    return look_up(waiting, Lookup(newest, _IDENTITY, "inner")).select(FACT.id, "ship_date")
+    is_waiting = F.isnull("ship_date_id")
+    with Scratch(warehouse.spark) as scratch:
+        stored = warehouse.read_parts(FACT).where(is_waiting)
+        waiting = _identify_facts(stored, warehouse, shipped, scratch, FACT.id, "part")
+        matched = look_up(waiting, Lookup(newest, _IDENTITY, "inner"))
+        changes = materialize(matched.select(FACT.id, "ship_date", "part"))
+    dates = changes.drop("part")
 
+    def update(facts: DataFrame) -> DataFrame:
+        dated = facts.where(is_waiting).join(dates, FACT.id, "left")
+        updated = dated.withColumn("ship_date_id", date_key("ship_date")).drop("ship_date")
+        return facts.where(~is_waiting).unionByName(updated)
 
-def merge_ship_dates(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
-    """Give stored facts their ``late_ship_dates``, and return those.
-
-    Parquet files cannot be updated, so the fact is rewritten as a new version, while the old one
-    stays readable. Only unshipped facts in the changed range of ids are joined.
-    """
-    changes = materialize(late_ship_dates(silver, warehouse))
-    first_id, last_id = changes.agg(F.min(FACT.id), F.max(FACT.id)).first()
-    if first_id is None:
-        return changes
-    facts = warehouse[FACT]
-    may_change = F.isnull("ship_date_id") & F.col(FACT.id).between(first_id, last_id)
-    updated = (
-        facts.where(may_change)
-        .join(changes, FACT.id, "left")
-        .withColumn("ship_date_id", date_key("ship_date"))
-        .drop("ship_date")
-    )
-    days = describe_days(changes.select(F.col("ship_date").alias("full_date")).distinct())
-    with warehouse.draft() as draft:
-        draft.write_all(
-            {
-                CALENDAR: missing_days(days, warehouse[CALENDAR]),
-                FACT: facts.where(~may_change).unionByName(updated),
-            }
-        )
-        draft.append(CALENDAR)
-        draft.replace(FACT)
-    return changes
+    add_days(warehouse, dates.select("ship_date"))
+    warehouse.rewrite(FACT, parts_of(changes), update)
+    return dates
 
 
 def _identify_sales(silver: DataFrame) -> DataFrame:
     return silver.select("*", natural_key(CUSTOMER), natural_key(PRODUCT))
 
 
-def _identify_facts(facts: DataFrame, star: Tables, silver: DataFrame) -> DataFrame:
-    """The id and identity of at least those facts that a row of ``silver`` matches."""
+def _identify_facts(
+    facts: DataFrame, star: Tables, silver: DataFrame, scratch: Scratch, *columns: str
+) -> DataFrame:
+    """The identity and ``columns`` of at least those facts that a row of ``silver`` matches.
+
+    The facts are read once, and the range of the days lets that scan skip the other months.
+    """
     purchase_days = silver.select(F.col("purchase_date").alias("full_date")).distinct()
-    calendar = {CALENDAR: star[CALENDAR].join(purchase_days, "full_date", "left_semi")}
-    keys = facts.select(FACT.id, CUSTOMER.id, PRODUCT.id, "purchase_date_id", "sale_price")
-    recent = look_up(keys, date_of(calendar, "purchase_date"))
-    members = [_member_keys(star, dimension, silver) for dimension in (CUSTOMER, PRODUCT)]
-    return look_up(recent, *members).select(FACT.id, *_IDENTITY)
+    days = scratch.materialize(star[CALENDAR].join(purchase_days, "full_date", "left_semi"))
+    first, last = days.agg(F.min(CALENDAR.id), F.max(CALENDAR.id)).first()
+    keys = facts.select(*columns, CUSTOMER.id, PRODUCT.id, "purchase_date_id", "sale_price")
+    in_range = keys.where(F.col("purchase_date_id").between(F.lit(first), F.lit(last)))
+    recent = scratch.materialize(look_up(in_range, date_of({CALENDAR: days}, "purchase_date")))
+    members = [_member_keys(star, each, silver, scratch) for each in (CUSTOMER, PRODUCT)]
+    return look_up(recent, *members).select(*columns, *_IDENTITY)
 
 
-def _member_keys(star: Tables, dimension: Dimension, silver: DataFrame) -> Lookup:
+def _member_keys(star: Tables, dimension: Dimension, silver: DataFrame, scratch: Scratch) -> Lookup:
     keys = star[dimension].select(dimension.id, natural_key(dimension))
-    return Lookup(narrow_to(keys, silver.select(natural_key(dimension))), [dimension.id], "inner")
+    needed = narrow_to(keys, silver.select(natural_key(dimension)), scratch)
+    return Lookup(measured(needed, scratch), [dimension.id], "inner")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import refuse_violations
@@ -21,9 +21,15 @@ QUARANTINE = Table(
 )
 
 
-def clean(bronze: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-    """The valid Bronze rows, typed and stamped with the load time. Text and repeats stay."""
-    return _typed(bronze.where(row_is_valid()), loaded_at)
+def judge(bronze: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+    """Each Bronze row typed and stamped or, if it is invalid, whole in the column ``rejected``.
+
+    Text and repeats stay as they are.
+    """
+    quarantined = F.struct(*bronze.columns, invalid_columns().alias("bad_columns"))
+    judged = bronze.withColumn("rejected", F.when(~row_is_valid(), quarantined))
+    typed = {name: F.when(F.isnull("rejected"), value) for name, value in typed_columns().items()}
+    return judged.withColumns({**typed, "load_date_time": _load_time(bronze, loaded_at)})
 
 
 def rejects(bronze: DataFrame) -> DataFrame:
@@ -33,27 +39,33 @@ def rejects(bronze: DataFrame) -> DataFrame:
 
 def load_silver(
     warehouse: Warehouse,
-    bronze: DataFrame,
+    bronze: DataFrame | None = None,
     *,
     strict: bool = False,
     loaded_at: datetime | None = None,
 ) -> None:
     """Replace Silver and its quarantine. A failed load leaves both as they were.
 
-    With ``strict``, an invalid value raises ``ConstraintViolation`` instead of being quarantined.
+    Without ``bronze``, the warehouse's own is cleaned. Its rows keep the time of their load, so
+    cleaning them again makes no new load. With ``strict``, an invalid value raises
+    ``ConstraintViolation`` instead of being quarantined.
     """
+    loads = warehouse.batches(BRONZE) if bronze is None else ()
+    bronze = warehouse.with_lineage(BRONZE) if bronze is None else bronze
     with warehouse.draft() as draft:
-        draft.write_all({QUARANTINE: rejects(bronze), SILVER: clean(bronze, loaded_at)})
+        draft.write_judged(SILVER, judge(bronze, loaded_at), QUARANTINE)
         if strict:
             faults = draft[QUARANTINE].select(F.explode(F.split("bad_columns", ",")).alias("name"))
             counts = faults.groupBy("name").count().collect()
             refuse_violations({f"invalid {name}": count for name, count in counts})
-        draft.replace(QUARANTINE, SILVER)
+        draft.replace(QUARANTINE, SILVER, batches=loads)
 
 
 def append_silver(warehouse: Warehouse, bronze: DataFrame, batch: str | None = None) -> None:
     """Add Bronze rows to Silver and its quarantine; a named ``batch`` is added only once."""
-    warehouse.append({QUARANTINE: rejects(bronze), SILVER: clean(bronze)}, batch)
+    with warehouse.draft() as draft:
+        draft.write_judged(SILVER, judge(bronze), QUARANTINE)
+        draft.append(QUARANTINE, SILVER, batch=batch)
 
 
 def append_whole_sheets(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
@@ -64,7 +76,8 @@ def append_whole_sheets(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     verdicts = materialize(judge_sheets(archive))
     accepted = Lookup(verdicts.where("accepted").select("file_name"), ["file_name"], "inner")
     lines = look_up(archive.where(is_data_line()), accepted)
-    warehouse.append({SILVER: _typed(parse_lines(lines))})
+    typed = {**typed_columns(), "load_date_time": F.current_timestamp()}
+    warehouse.append({SILVER: parse_lines(lines).withColumns(typed)})
     stored = warehouse.with_lineage(SILVER).groupBy("file_name")
     counts = stored.agg(
         F.count("*").alias("silver_rows"),
@@ -92,6 +105,6 @@ def trim_and_dedupe(silver: DataFrame) -> DataFrame:
     )
 
 
-def _typed(valid_rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-    stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at)
-    return valid_rows.withColumns({**typed_columns(), "load_date_time": stamp})
+def _load_time(bronze: DataFrame, loaded_at: datetime | None) -> Column:
+    landed_at = ["load_date_time"] if "load_date_time" in bronze.columns else []
+    return F.coalesce(F.lit(loaded_at), *landed_at, F.current_timestamp())

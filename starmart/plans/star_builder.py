@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,13 @@ from starmart.operators.numbering import number_rows
 from starmart.plans import facts
 from starmart.plans.calendar import build_calendar, missing_days
 from starmart.plans.dimensions import conflict_reason, resolve_members
+from starmart.plans.load_log import LOAD_LOG, log_of_refresh
 from starmart.quality.constraints import enforce_constraints
 from starmart.schema import (
     ATTRIBUTE_DIMENSIONS,
     CALENDAR,
     CUSTOMER,
+    DATE_ROLES,
     FACT,
     REQUIRED_COLUMNS,
     SHEET_COLUMNS,
@@ -51,17 +54,22 @@ class StarBuilder:
     admit_conflicts: bool = False
     repeatable_ids: bool = False
 
-    def write(self, silver: DataFrame) -> None:
-        """Draft the six tables and the rows set aside, and raise if they break a constraint."""
+    def write(self, silver: DataFrame, *, with_log: bool = False) -> None:
+        """Draft the six tables and the rows set aside, and raise if they break a constraint.
+
+        ``with_log`` also drafts a load log in which all of Silver's loads are finished.
+        """
         # Customers come first, because their conflicts decide which sales the rest may use.
         customers = self._members(silver.where(~any_null(REQUIRED_COLUMNS)), CUSTOMER)
         sales = self._screen(silver, customers)
         admitted = sales.where(F.isnull("reason"))
+        digest = self.scratch.materialize(_digest(sales))
+        spellings = digest.where("admitted")
 
         calendar, *resolved = concurrently(
             self.draft.spark,
-            partial(self._write_calendar, admitted),
-            *(partial(self._members, admitted, dimension) for dimension in ATTRIBUTE_DIMENSIONS),
+            partial(self._write_calendar, spellings),
+            *(partial(self._members, spellings, dimension) for dimension in ATTRIBUTE_DIMENSIONS),
         )
         others = dict(zip(ATTRIBUTE_DIMENSIONS, resolved))
         members = {CUSTOMER: customers, **others}
@@ -74,6 +82,8 @@ class StarBuilder:
         }
         if self.admit_conflicts:
             contents[CONFLICTING_CUSTOMERS] = customers.where("is_new AND conflicting")
+        if with_log:
+            contents[LOAD_LOG] = log_of_refresh(digest)
         self.draft.write_all(contents)
 
         parents = {each: self._usable_ids(each, rows) for each, rows in members.items()}
@@ -98,9 +108,9 @@ class StarBuilder:
         """
         conflict = F.when(F.isnull(CUSTOMER.id), conflict_reason(CUSTOMER))
         reason = F.coalesce(null_reason(REQUIRED_COLUMNS), conflict)
-        screened = facts.with_member_ids(silver, {CUSTOMER: customers}).withColumn("reason", reason)
+        known = facts.with_member_ids(silver, {CUSTOMER: customers}, ~any_null(REQUIRED_COLUMNS))
         return number_rows(
-            facts.without_member_columns(screened, CUSTOMER),
+            facts.without_member_columns(known.withColumn("reason", reason), CUSTOMER),
             FACT.id,
             self.scratch,
             after=self.last_ids.get(FACT, 0),
@@ -118,3 +128,22 @@ class StarBuilder:
         """The drafted ids and the matched stored ones: as many as the load has, not the star."""
         matched = members.where("NOT is_new").select(dimension.id).dropna()
         return matched.union(self.draft[dimension].select(dimension.id))
+
+
+def _digest(sales: DataFrame) -> DataFrame:
+    """All that three dimensions, the calendar and the log need of the sales, from one pass.
+
+    A row sums up one spelling of one dimension's key, or one load; the other keys are null in it.
+    Its two dates are the first and the last of its sales.
+    """
+    groups = [*(dimension.text_columns for dimension in ATTRIBUTE_DIMENSIONS), ["load_date_time"]]
+    return (
+        sales.withColumn("admitted", F.isnull("reason"))
+        .groupingSets([["admitted", *group] for group in groups], "admitted", *chain(*groups))
+        .agg(
+            F.count("*").alias("uses"),
+            *(F.min(each.attribute).alias(each.attribute) for each in ATTRIBUTE_DIMENSIONS),
+            F.min(F.least(*DATE_ROLES)).alias("purchase_date"),
+            F.max(F.greatest(*DATE_ROLES)).alias("ship_date"),
+        )
+    )

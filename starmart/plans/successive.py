@@ -11,7 +11,7 @@ from starmart.errors import ConstraintViolation
 from starmart.functions.measures import order_count, total_revenue
 from starmart.operators.reshape import literal_rows
 from starmart.plans import gold
-from starmart.plans.load_log import LOAD_LOG, list_loads, log_appended_load
+from starmart.plans.load_log import LOAD_LOG, STREAMED_LOADS, list_loads, log_appended_load
 from starmart.plans.resends import hold_back_replays
 from starmart.schema import FACT, MONEY_TOTAL, STAR
 from starmart.sources.warehouse import Warehouse
@@ -29,20 +29,24 @@ def apply_pending_loads(
     silver: DataFrame,
     *,
     skip_replays: bool = False,
+    admit_conflicts: bool = False,
     on_step: gold.StepListener = log.info,
 ) -> None:
-    """Append each load that ``LOAD_LOG`` does not list, exactly once.
+    """Append each load that neither ``LOAD_LOG`` lists nor a stream has taken, exactly once.
 
     A load's rows are published under a batch named after it, and it is logged last. After a stop
     the next run thus completes the tables that lack the batch and skips the others. With
     ``skip_replays``, sales that the star already holds are held back instead of appended again.
     """
-    for load in list_loads(silver, finished=warehouse[LOAD_LOG]):
+    taken = warehouse[LOAD_LOG].select("load_date_time").union(warehouse[STREAMED_LOADS])
+    for load in list_loads(silver, finished=taken):
         log.info("appending %s: %d rows", load.batch, load.total_rows)
         rows = load.rows_in(silver)
         if skip_replays:
             rows = hold_back_replays(warehouse, rows, star=warehouse, batch=load.batch)
-        gold.append_gold(warehouse, rows, load.batch, on_step=on_step)
+        gold.append_gold(
+            warehouse, rows, load.batch, admit_conflicts=admit_conflicts, on_step=on_step
+        )
         log_appended_load(warehouse, load)
 
 

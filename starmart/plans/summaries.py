@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import sums
+from starmart.plans.load_log import list_loads
 from starmart.reports.trends import continent_month_totals, located_sales
 from starmart.schema import BIGINT, DATE, MONEY_TOTAL, TEXT, Table
 from starmart.sources.tables import Tables
@@ -30,19 +31,29 @@ def build_monthly_summary(warehouse: Warehouse, star: Tables) -> None:
 def upsert_monthly_summary(warehouse: Warehouse, silver: DataFrame) -> None:
     """Add new sales to the summary, however old their month; ``merge_action`` records how.
 
-    Every row given counts, so pass each sale once. A failed call leaves the summary unchanged.
+    A load counts once: those that the summary holds already are skipped, so a call may be repeated.
+    A failed call leaves the summary unchanged.
     """
-    usable = silver.dropna(subset=["continent", "purchase_date", "sale_price"])
+    known = warehouse.batches(MONTHLY_SUMMARY)
+    loads = [load for load in list_loads(silver) if load.batch not in known]
+    if not loads and not silver.isEmpty():
+        return
+    pending = silver.where(F.col("load_date_time").isin([load.time for load in loads]))
+    usable = pending.dropna(subset=["continent", "purchase_date", "sale_price"])
     arriving = continent_month_totals(usable).withColumn("is_new", F.lit(True))
-    stored = warehouse[MONTHLY_SUMMARY].drop("merge_action").withColumn("is_new", F.lit(False))
     action = (
         F.when(F.every("is_new"), "inserted")
         .when(F.some("is_new"), "updated")
         .otherwise("unchanged")
     )
-    merged = (
-        stored.unionByName(arriving)
-        .groupBy("continent", "month_start")
-        .agg(*sums("order_count", "total_revenue"), action.alias("merge_action"))
-    )
-    warehouse.replace({MONTHLY_SUMMARY: merged})
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return (
+            stored.withColumn("is_new", F.lit(False))
+            .unionByName(arriving, allowMissingColumns=True)
+            .groupBy("continent", "month_start")
+            .agg(*sums("order_count", "total_revenue"), action.alias("merge_action"))
+        )
+
+    parts = warehouse.parts(MONTHLY_SUMMARY)
+    warehouse.rewrite(MONTHLY_SUMMARY, parts, merged, batches=[load.batch for load in loads])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -32,13 +32,16 @@ class Table:
     """A table of the Bronze, Silver or Gold layer.
 
     ``lineage`` columns say where a row came from. They are stored if a load knows them, but are
-    no part of the declared schema.
+    no part of the declared schema. ``month`` is an SQL expression by which the files are laid out.
+    In a table with an ``upsert_key``, an appended row takes the place of the one with its key.
     """
 
     name: str
     layer: str
     fields: tuple[Field, ...]
     lineage: tuple[Field, ...] = ()
+    month: str | None = None
+    upsert_key: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, name: str, layer: str, /, **types: str) -> Table:
@@ -50,6 +53,9 @@ class Table:
         """Declare a table with the columns of ``rows``."""
         return cls.of(name, layer, **dict(rows.dtypes))
 
+    def upserted_by(self, *key: str) -> Table:
+        return replace(self, upsert_key=key, lineage=(Field("revision", BIGINT),))
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -159,13 +165,12 @@ def _dimension(
 
 
 _RAW_SHEET = tuple(Field(name, TEXT, required=False) for name in SHEET_COLUMNS)
-_SOURCE_FILE = (Field("file_name", TEXT),)
+_SOURCE_FILE = Field("file_name", TEXT)
+_LOAD_TIME = Field("load_date_time", TIMESTAMP)
 
 SHEET_LINES = Table.of("sheet_lines", "Bronze", file_name=TEXT, line_no=BIGINT, raw_line=TEXT)
-BRONZE = Table("staging_sales", "Bronze", _RAW_SHEET, lineage=_SOURCE_FILE)
-SILVER = Table(
-    "cleaned_sales", "Silver", (*SHEET, Field("load_date_time", TIMESTAMP)), lineage=_SOURCE_FILE
-)
+BRONZE = Table("staging_sales", "Bronze", _RAW_SHEET, lineage=(_SOURCE_FILE, _LOAD_TIME))
+SILVER = Table("cleaned_sales", "Silver", (*SHEET, _LOAD_TIME), lineage=(_SOURCE_FILE,))
 
 LOCATION = _dimension(
     "location",
@@ -226,6 +231,7 @@ FACT = Table(
         Field("ship_date_id", BIGINT, required=False),
         *MEASURES,
     ),
+    month="purchase_date_id div 100",
 )
 FOREIGN_KEYS: dict[str, Table] = {
     **{dimension.id: dimension for dimension in DIMENSIONS},
@@ -233,6 +239,7 @@ FOREIGN_KEYS: dict[str, Table] = {
 }
 
 STAR = (*DIMENSIONS, CALENDAR, FACT)
+NUMBERED_TABLES = (*DIMENSIONS, FACT)
 LAYER_TABLES = (BRONZE, SILVER, *STAR)
 
 # The sheet has no sale id; these columns are what recognises a sale that is sent again.

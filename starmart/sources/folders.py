@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from typing import Self
 from uuid import uuid4
 
@@ -36,15 +37,47 @@ class Folder:
         entries = self._files.listStatus(self._handle)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, relative to the folder and sorted."""
+        entries, depth = self._glob(pattern), pattern.count("/") + 1
+        paths = (entries[index].getPath().toString() for index in range(len(entries)))
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def count(self, pattern: str) -> int:
+        return len(self._glob(pattern))
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._handle).getLength()
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open((self / name)._handle)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a new file."""
+        with closing(self._files.create((self / name)._handle, False)) as stream:
+            stream.write(text.encode())
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder. The target must not exist yet."""
         Folder(self.spark, target._handle.getParent().toString()).create()
         if target.exists() or not self._files.rename(self._handle, target._handle):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def _glob(self, pattern: str):
+        return self._files.globStatus((self / pattern)._handle) or []
+
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder inside ``parent``: the only kind the library removes.
+class OwnFolder(Folder):
+    """A folder that this run has made: the only kind the library removes."""
+
+    def remove(self) -> None:
+        self._files.delete(self._handle, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new, uniquely named folder inside ``parent``.
 
     It is removed at the end of a ``with`` block, or else when the application ends.
     """
@@ -59,4 +92,4 @@ class TemporaryFolder(Folder):
 
     def __exit__(self, *error: object) -> None:
         self._files.cancelDeleteOnExit(self._handle)
-        self._files.delete(self._handle, True)
+        self.remove()

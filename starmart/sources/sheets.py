@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from starmart.errors import refuse_violations
 from starmart.operators.lookup import Lookup, look_up, measured
 from starmart.schema import BRONZE, SHEET_COLUMNS
+from starmart.session import temporary_settings
 from starmart.sources.folders import Folder
 from starmart.sources.scratch import materialize
 
@@ -28,19 +31,72 @@ _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": "\n", "nullValue": r"\N"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _HEADER_LINE = 1
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The hidden names that writers use for their bookkeeping and for unfinished uploads.
+_NO_SHEET = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.DS_Store|.*\.(crc|tmp)")
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The data lines of all sheets below a folder, as ``file_name`` and ``raw_line``.
+    """Every line below a folder, as the ``path`` and ``block`` of its file and its ``raw_line``.
 
-    Pass ``spark.read`` or ``spark.readStream``. Headers and blank lines are skipped. A sheet is
-    one file, or a folder ``sheet=<name>`` of files that each start with a header.
+    Pass ``spark.read`` or ``spark.readStream``. The CSV reader is of no use here: it skips lines
+    of white space, and takes the first line that it does not skip for the header.
     """
-    # No line holds a line break, so with those as the special characters it is one plain field.
-    lines = reader.schema("raw_line string").csv(
-        folder, header=True, sep="\n", quote="\r", escape="\r", recursiveFileLookup=True
+    return reader.text(folder, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("raw_line"),
     )
-    return lines.select(_sheet_name(F.col("_metadata.file_path")).alias("file_name"), "raw_line")
+
+
+def refuse_hidden_sheets(spark: SparkSession, folder: str) -> None:
+    """Raise ``ConstraintViolation`` for files and folders that Spark would skip for their name."""
+    root, levels, hidden = Folder(spark, folder), "", []
+    while root.count(f"{levels}*"):
+        hidden += root.matching(f"{levels}[_.]*")
+        levels += "[!_.]*/"
+    unexplained = [path for path in hidden if not _NO_SHEET.fullmatch(path.rpartition("/")[2])]
+    refuse_violations({f"unreadable name {path}": 1 for path in unexplained})
+
+
+def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block every scan cuts files alike, even if executors come and go."""
+    setting = "spark.sql.files.minPartitionNum"
+    chosen = spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)
+    return temporary_settings(spark, {setting: chosen})
+
+
+def survey_sheets(lines: DataFrame) -> DataFrame:
+    """Per ``path``: its ``file_name``, ``checksum``, number of ``data_lines``, and its header.
+
+    A sheet is one file, or a folder ``sheet=<name>`` of files that each start with a header.
+    """
+    in_first_block = F.when(F.col("block") == 0, F.col("position"))
+    has_text = F.col("raw_line") != ""
+    header_has_text = F.min_by(has_text, in_first_block).cast("bigint")
+    return (
+        _positioned(lines)
+        .groupBy("path")
+        .agg(
+            F.sum(F.hash("raw_line")).alias("checksum"),
+            (F.count_if(has_text) - header_has_text).alias("data_lines"),
+            F.min(in_first_block).alias("header_position"),
+            F.min_by(F.hash("raw_line"), in_first_block).alias("header_hash"),
+        )
+        .withColumn("file_name", _sheet_name(F.col("path")))
+    )
+
+
+def data_lines(lines: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The lines of the surveyed ``sheets`` that are neither their file's first nor empty.
+
+    Survey and read under the same ``fixed_splits``. A header that has moved is not taken for one,
+    which the count of the loaded lines then shows.
+    """
+    is_header = (F.col("position") == F.col("header_position")) & (
+        F.hash("raw_line") == F.col("header_hash")
+    )
+    surveyed = look_up(_positioned(lines), Lookup(sheets, ["path"], "inner"))
+    return surveyed.where(~is_header & (F.col("raw_line") != ""))
 
 
 def archive_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,6 +105,7 @@ def archive_sheets(spark: SparkSession, folder: str) -> DataFrame:
     Names are relative to the folder. Large files are read in parallel blocks; a line's number is
     its position in its block plus the lines of the file's earlier blocks.
     """
+    refuse_hidden_sheets(spark, folder)
     root = re.sub(r"\A\w+:(//[^/]*)?", "", Folder(spark, folder).path)
     name = F.regexp_replace(_unescape(F.col("_metadata.file_path")), rf"\A.*?\Q{root}\E/", "")
     lines = materialize(
@@ -82,18 +139,17 @@ def is_well_formed() -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace ``raw_line`` with the 29 text columns, keeping the well-formed lines only."""
-    line = F.col("raw_line")
+    return with_fields(lines.where(is_well_formed()), F.col("raw_line")).drop("raw_line")
+
+
+def with_fields(lines: DataFrame, line: Column) -> DataFrame:
+    """Add the 29 text columns of a ``line`` that is well formed or null."""
     # A generator keeps Catalyst from repeating the parse for each field that a filter tests.
     fields = F.inline(F.array(F.from_csv(line, BRONZE.ddl, _DIALECT)))
     # The parser swallows a byte order mark at the start of any line, but there it is data.
     first = SHEET_COLUMNS[0]
     as_written = F.when(line.startswith(_BYTE_ORDER_MARK), F.substring_index(line, ",", 1))
-    return (
-        lines.where(is_well_formed())
-        .select("*", fields)
-        .withColumn(first, F.coalesce(as_written, first))
-        .drop("raw_line")
-    )
+    return lines.select("*", fields).withColumn(first, F.coalesce(as_written, first))
 
 
 def restore_sheets(
@@ -111,21 +167,22 @@ def restore_sheets(
     lines = archive.withColumns(
         {"sheet": F.col("file_name"), "chunk": F.floor(F.col("line_no") / lines_per_chunk)}
     )
-    is_header = F.col("line_no") == _HEADER_LINE
-    own_header = F.when(is_header & F.col("raw_line").contains(","), F.col("raw_line"))
-    headers = lines.groupBy(*place).agg(
-        F.coalesce(F.max(own_header), F.lit(",".join(SHEET_COLUMNS))).alias("raw_line")
-    )
+    is_first = F.row_number().over(Window.partitionBy(*place).orderBy("line_no")) == 1
+    lacks_header = F.col("is_first") & (F.col("line_no") != _HEADER_LINE)
+    header = F.when(lacks_header, ",".join(SHEET_COLUMNS))
     (
-        headers.unionByName(lines.where(~is_header), allowMissingColumns=True)
-        .repartition(*place)
-        .sortWithinPartitions(*place, F.asc_nulls_first("line_no"))
-        .select(*place, "raw_line")
+        lines.withColumn("is_first", is_first)
+        .sortWithinPartitions(*place, "line_no")
+        .select(*place, F.concat_ws("\n", header, "raw_line"))
         .write.partitionBy(*place)
         .text(folder)
     )
 
 
+def _positioned(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("position", F.monotonically_increasing_id())
+
+
 def _sheet_name(uri: Column) -> Column:
     partition = F.substring_index(F.substring_index(uri, "/sheet=", -1), "/", 1)
     return (

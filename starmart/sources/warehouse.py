@@ -7,26 +7,28 @@ A load therefore writes a draft, checks it, and publishes each table by renaming
 
 Replacing points the catalog at a new version and leaves the old one to its readers. Appending
 adds a named batch to the current version, and does nothing if that batch is already there.
+Rewriting puts new folders in the place of some of the version's.
 A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import partial
 from hashlib import sha256
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.schema import LAYER_TABLES, Table
+from starmart.schema import LAYER_TABLES, NUMBERED_TABLES, Table
 from starmart.session import concurrently
-from starmart.sources.folders import Folder, TemporaryFolder
+from starmart.sources.folders import Folder, OwnFolder, TemporaryFolder
 from starmart.sources.scratch import Scratch
-from starmart.sources.tables import ParquetTables, Tables, read_parquet, read_parquet_stream
+from starmart.sources.tables import ParquetTables, Tables, read_parquet_stream
+from starmart.sources.versions import REWRITTEN_ROWS, Version, note_last_id
 
 _DATABASE_OF_LAYER = {"Bronze": "staging", "Silver": "staging", "Gold": "warehouse"}
 _VERSION = re.compile(r"v([0-9]+)")
@@ -47,16 +49,22 @@ class Warehouse:
             raise ValueError(f"not a database name: {self.name!r}")
         self._checked_databases: set[str] = set()
         self._registered_at: dict[Table, str] = {}
+        self._own_folders: set[str] = set()
 
     def __getitem__(self, table: Table) -> DataFrame:
         """The table as it stands now, whichever process wrote it last."""
         self._register(table)
         return self.spark.table(self.catalog_name(table))
 
-    def with_lineage(self, table: Table) -> DataFrame:
-        """The table's lineage columns, null where a load did not know them, and its own."""
-        path = self._version(table).create().path
-        return self.spark.read.schema(table.traced.ddl).parquet(path, recursiveFileLookup=True)
+    def with_lineage(self, table: Table, batch: str | None = None) -> DataFrame:
+        """The table's lineage columns, null where a load did not know them, and its own.
+
+        Naming a ``batch`` that has a folder of its own leaves the other batches unread.
+        """
+        version = self._version(table).create()
+        has_folder = batch is not None and (version / batch).names()
+        path = (version / batch).path if has_folder else version.location()
+        return self._read(table, path)
 
     def follow(self, table: Table) -> DataFrame:
         """``with_lineage`` as a stream of all that is appended until the table is replaced."""
@@ -80,11 +88,35 @@ class Warehouse:
             draft.replace(*contents)
 
     def append(self, contents: Mapping[Table, DataFrame], batch: str | None = None) -> None:
-        """Append rows by column name. A named ``batch`` reaches each table at most once."""
+        """Append rows by column name. A named ``batch`` reaches each table at most once.
+
+        Rows for a table with an ``upsert_key`` must differ in it. They are stored as a later
+        revision and readers get the newest, so an upsert writes nothing but its own rows.
+        """
         with self.draft() as draft:
-            draft.write_all(contents)
+            draft.write_all({table: self._revised(table, rows) for table, rows in contents.items()})
             draft.append(*contents, batch=batch)
 
+    def rewrite(
+        self,
+        table: Table,
+        parts: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        batches: Collection[str] = (),
+    ) -> None:
+        """Put ``change`` of the rows of some parts in their place; the other parts are not read.
+
+        ``batches`` names what the change takes in, so that it counts as appended.
+        """
+        if not parts and not batches:
+            return
+        with self.draft() as draft:
+            rewrite = draft / table.name
+            rows = _laid_out(change(self.read_parts(table, parts)), table)
+            _write(rows, table, rewrite / REWRITTEN_ROWS)
+            self._own_folders.add(self._version(table).add_rewrite(rewrite, parts, batches).path)
+        self._register(table)
+
     def save(self, name: str, layer: str, rows: DataFrame) -> DataFrame:
         """Store a derived result as a table of its own and return the stored rows."""
         table = Table.like(name, layer, rows)
@@ -94,51 +126,89 @@ class Warehouse:
     def clear(self, *tables: Table) -> None:
         """Empty the tables in the order given, keeping their schemas."""
         for table in tables:
-            self._version(table, ahead=1).create()
+            self._own_folders.add(self._version(table, ahead=1).create().path)
             self._register(table)
 
-    def overwrite_partitions(self, table: Table, rows: DataFrame, part: Column) -> None:
-        """Replace the partitions that ``rows`` fall into, in place and without a new version.
-
-        ``part`` gives a row's partition as a non-null integer. This suits tables that change
-        every few minutes; they must not be appended to or replaced as well.
-        """
-        placed = _partitioned(rows, table, part).hint("rebalance", "part")
-        placed.write.option("partitionOverwriteMode", "dynamic").parquet(
-            self._version(table).path, mode="overwrite", partitionBy="part"
-        )
-        self._register(table)
-
-    def upsert(self, table: Table, changes: DataFrame, key: Sequence[str], part: Column) -> None:
-        """Replace or insert rows by ``key``, overwriting only the partitions that they touch.
+    def batches(self, table: Table) -> set[str]:
+        """The names of the batches that the table holds."""
+        return self._version(table).batches()
 
-        ``part`` may depend on the key only. ``changes`` is read more than once.
+    def batch_rows(self, table: Table, batch: str) -> DataFrame:
+        """The rows that a named batch appended to a table."""
+        return self._read(table, self._batch(table, batch).path).select(*table.columns)
+
+    def last_id(self, table: Table) -> int:
+        """The largest id of a numbered table, 0 for an empty one. Each batch has noted its own."""
+        noted = self._version(table).last_id()
+        return noted if noted is not None else self[table].agg(F.max(table.id)).first()[0] or 0
+
+    def parts(self, table: Table) -> list[str]:
+        """The names of the folders that hold the table: one per batch, or per month of a batch."""
+        return self._version(table).parts()
+
+    def part_sizes(self, table: Table) -> dict[str, tuple[int, int]]:
+        """The number of files and of bytes in each part."""
+        version = self._version(table)
+        folders = {part: version / part for part in version.parts()}
+        return {part: (each.count("*.parquet"), each.size()) for part, each in folders.items()}
+
+    def read_parts(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
+        """``with_lineage`` for some parts or all, with the name of each row's ``part``."""
+        version = self._version(table)
+        paths = [f"{version.path}/{part}" for part in (version.parts() if parts is None else parts)]
+        within = rf".*/{table.name}/v[0-9]+/(.*)/"
+        part = F.regexp_extract("_metadata.file_path", within, 1)
+        return self._read(table, *paths).withColumn("part", part)
+
+    def stored_files(self, table: Table) -> int:
+        """The number of the table's data files, superseded ones included."""
+        return sum(self._folder(table).count("*/" * depth + "*.parquet") for depth in range(2, 6))
+
+    def expire(self, table: Table, spare_versions: int = 0) -> list[str]:
+        """Delete the superseded folders that this object published, and return the others.
+
+        Call it when their readers have finished. What an earlier run or another writer stored is
+        never deleted here; the returned paths are safe to remove by hand.
         """
-        changes = _partitioned(changes, table, part)
-        touched = [row.part for row in changes.select("part").distinct().collect()]
-        unchanged = (
-            self.spark.read.schema(changes.schema)
-            .parquet(self._version(table).create().path)
-            .where(F.col("part").isin(touched))
-            .join(changes, list(key), "left_anti")
-        )
-        self.overwrite_partitions(table, unchanged.unionByName(changes), part)
+        *replaced, current = self._versions(table)
+        left = []
+        for folder in [*replaced[: max(len(replaced) - spare_versions, 0)], *current.superseded()]:
+            if self._is_own(folder):
+                OwnFolder(self.spark, folder.path).remove()
+            else:
+                left.append(folder.path)
+        return left
 
     def adopt_version(self, table: Table, folder: Folder) -> None:
         """Move a folder of batches in as the table's whole content."""
-        folder.move_to(self._version(table, ahead=1))
+        target = self._version(table, ahead=1)
+        batches = folder.names()
+        folder.move_to(target)
+        self._own_folders.update([target.path], (f"{target.path}/{batch}" for batch in batches))
         self._register(table)
 
     def adopt_batch(self, table: Table, folder: Folder, batch: str) -> None:
         """Move a folder of Parquet files in as a batch, unless the table has that batch."""
         target = self._batch(table, batch)
-        if not target.exists():
+        if batch not in self.batches(table):
             folder.move_to(target)
+            self._own_folders.add(target.path)
         self._register(table)
 
-    def batch_rows(self, table: Table, batch: str) -> DataFrame:
-        """The rows that a named batch appended to a table."""
-        return read_parquet(self.spark, table, self._batch(table, batch).path)
+    def _is_own(self, folder: Folder) -> bool:
+        """Whether this object published the folder and all that lies in it."""
+        if isinstance(folder, Version):
+            inside = [*folder.matching("[!_]*"), *folder.matching("_*/*")]
+            return self._own_folders >= {folder.path, *(f"{folder.path}/{one}" for one in inside)}
+        return re.sub(rf"(/{REWRITTEN_ROWS})?/month=[^/]*\Z", "", folder.path) in self._own_folders
+
+    def _revised(self, table: Table, rows: DataFrame) -> DataFrame:
+        if not table.upsert_key:
+            return rows
+        return rows.withColumn("revision", F.lit(len(self.batches(table)) + 1))
+
+    def _read(self, table: Table, *paths: str) -> DataFrame:
+        return self.spark.read.schema(table.traced.ddl).parquet(*paths, recursiveFileLookup=True)
 
     def _batch(self, table: Table, batch: str) -> Folder:
         # Spark would skip a folder whose name starts with an underscore or a period.
@@ -146,34 +216,48 @@ class Warehouse:
             raise ValueError(f"not a batch name: {batch!r}")
         return self._version(table) / batch
 
-    def _version(self, table: Table, ahead: int = 0) -> Folder:
+    def _folder(self, table: Table) -> Folder:
+        return self.root / f"{_DATABASE_OF_LAYER[table.layer]}/{table.name}"
+
+    def _versions(self, table: Table) -> list[Version]:
+        folder = self._folder(table)
+        return [_version_in(folder, number) for number in _version_numbers(folder)]
+
+    def _version(self, table: Table, ahead: int = 0) -> Version:
         """The folder of the table's current version, or of a later one."""
-        folder = self.root / f"{_DATABASE_OF_LAYER[table.layer]}/{table.name}"
-        matches = filter(None, map(_VERSION.fullmatch, folder.names()))
-        current = max((int(match[1]) for match in matches), default=0)
-        return folder / f"v{current + ahead:06d}"
+        folder = self._folder(table)
+        return _version_in(folder, _version_numbers(folder)[-1] + ahead)
 
     def _register(self, table: Table) -> None:
         """Make the catalog show the files of the table's current version."""
-        name, version = self.catalog_name(table), self._version(table).create()
-        if self._registered_at.get(table) == version.path:
+        name = self.catalog_name(table) + ("_revisions" if table.upsert_key else "")
+        location = self._version(table).create().location()
+        if self._registered_at.get(table) == location:
             self.spark.catalog.refreshTable(name)
             return
         self._create_database(_DATABASE_OF_LAYER[table.layer])
         if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(version)}")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
         else:
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet "
-                f"OPTIONS (recursiveFileLookup 'true') LOCATION {_quoted(version)}"
+                f"CREATE TABLE IF NOT EXISTS {name} "
+                f"({table.traced.ddl if table.upsert_key else table.ddl}) USING parquet "
+                f"OPTIONS (recursiveFileLookup 'true') LOCATION {_quoted(location)}"
             )
-        self._registered_at[table] = version.path
+        if table.upsert_key:
+            self.spark.sql(
+                f"CREATE VIEW IF NOT EXISTS {self.catalog_name(table)} AS "
+                f"SELECT {', '.join(table.columns)} FROM (SELECT *, row_number() OVER "
+                f"(PARTITION BY {', '.join(table.upsert_key)} ORDER BY revision DESC) AS age "
+                f"FROM {name}) WHERE age = 1"
+            )
+        self._registered_at[table] = location
 
     def _create_database(self, role: str) -> None:
         if role in self._checked_databases:
             return
         name, folder = f"{self.name}_{role}", self.root / role
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(folder)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(folder.path)}")
         stored_at = unquote(self.spark.catalog.getDatabase(name).locationUri)
         if Folder(self.spark, stored_at).path != folder.path:
             raise ValueError(f"database {name} already exists at {stored_at}")
@@ -189,27 +273,60 @@ class Draft(TemporaryFolder):
         self._own_batch = uuid4().hex
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return read_parquet(self.spark, table, self._rows_path(table))
+        reader = self.spark.read.schema(table.ddl)
+        return reader.parquet(self._rows(table).path, recursiveFileLookup=True)
 
     def write(self, table: Table, rows: DataFrame) -> None:
-        _conform(rows, table).write.parquet(self._rows_path(table))
+        rows = _laid_out(rows, table)
+        if table.month:
+            # Without this, every task would leave a small file in every month.
+            rows = rows.hint("rebalance", "month")
+        if table not in NUMBERED_TABLES:
+            _write(rows, table, self._rows(table))
+            return
+        written = Observation()
+        _write(rows.observe(written, F.max(table.id).alias("last_id")), table, self._rows(table))
+        note_last_id(self._rows(table), written.get["last_id"] or 0)
 
     def write_all(self, contents: Mapping[Table, DataFrame]) -> None:
         concurrently(self.spark, *(partial(self.write, *item) for item in contents.items()))
 
-    def replace(self, *tables: Table) -> None:
-        """Publish the drafted rows as the whole content of the tables, in the order given."""
+    def write_judged(self, table: Table, rows: DataFrame, rejected: Table) -> None:
+        """Write both outcomes of a check in one pass over ``rows``.
+
+        A row that failed holds a row of the ``rejected`` table in its column ``rejected``. That is
+        null in the others, which go to ``table``.
+        """
+        judged = self / uuid4().hex
+        outcome = _conform(rows, table, "rejected", "rejected IS NULL AS passed")
+        outcome.write.parquet(judged.path, partitionBy="passed")
+        (judged / "passed=true").create().move_to(self._rows(table))
+        reader = self.spark.read.schema(rows.select("rejected").schema)
+        failed = reader.parquet((judged / "passed=false").create().path)
+        self.write(rejected, failed.select("rejected.*"))
+
+    def replace(self, *tables: Table, batches: Collection[str] = ()) -> None:
+        """Publish the drafted rows as the whole content of the tables, in the order given.
+
+        ``batches`` names what the rows are made of, so that it cannot be appended once more.
+        """
         for table in tables:
+            for batch in batches:
+                (self / f"{table.name}/{batch}").create()
             self._warehouse.adopt_version(table, self / table.name)
 
     def append(self, *tables: Table, batch: str | None = None) -> None:
         """Publish the drafted rows as one more batch of the tables, in the order given."""
         for table in tables:
-            rows = Folder(self.spark, self._rows_path(table))
-            self._warehouse.adopt_batch(table, rows, batch or self._own_batch)
+            self._warehouse.adopt_batch(table, self._rows(table), batch or self._own_batch)
+
+    def _rows(self, table: Table) -> Folder:
+        return self / f"{table.name}/{self._own_batch}"
+
 
-    def _rows_path(self, table: Table) -> str:
-        return f"{self.path}/{table.name}/{self._own_batch}"
+def parts_of(rows: DataFrame) -> list[str]:
+    """The parts that rows from ``Warehouse.read_parts`` lie in."""
+    return [row.part for row in rows.select("part").distinct().collect()]
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
@@ -233,16 +350,30 @@ def sandbox(
     return source, warehouse
 
 
-def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    """Pick the table's columns by name, in its order and types."""
+def _version_numbers(folder: Folder) -> list[int]:
+    matches = filter(None, map(_VERSION.fullmatch, folder.names()))
+    return sorted(int(match[1]) for match in matches) or [0]
+
+
+def _version_in(folder: Folder, number: int) -> Version:
+    return Version(folder.spark, f"{folder.path}/v{number:06d}")
+
+
+def _conform(rows: DataFrame, table: Table, *more: str) -> DataFrame:
+    """Pick the table's columns by name, in its order and types, and ``more`` expressions."""
     fields = [*table.fields, *(field for field in table.lineage if field.name in rows.columns)]
-    return rows.selectExpr(*(f"CAST({each.name} AS {each.type}) AS {each.name}" for each in fields))
+    typed = (f"CAST({each.name} AS {each.type}) AS {each.name}" for each in fields)
+    return rows.selectExpr(*typed, *more)
+
+
+def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
+    return _conform(rows, table, *([f"{table.month} AS month"] if table.month else []))
 
 
-def _partitioned(rows: DataFrame, table: Table, part: Column) -> DataFrame:
-    return _conform(rows, table).withColumn("part", part.cast("int"))
+def _write(rows: DataFrame, table: Table, folder: Folder) -> None:
+    rows.write.parquet(folder.path, partitionBy="month" if table.month else None)
 
 
-def _quoted(folder: Folder) -> str:
-    escaped = folder.path.replace("\\", "\\\\").replace("'", "\\'")
+def _quoted(path: str) -> str:
+    escaped = path.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

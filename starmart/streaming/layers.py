@@ -2,64 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.plans.bronze import MALFORMED_LINES
+from starmart.plans.bronze import append_bronze
+from starmart.plans.end_to_end import carry_lines
 from starmart.plans.gold import append_gold
+from starmart.plans.load_log import LOAD_LOG, STREAMED_LOADS
 from starmart.plans.silver import append_silver
-from starmart.schema import BRONZE, SILVER
-from starmart.sources.sheets import is_well_formed, parse_lines, read_lines
+from starmart.sources.sheets import read_lines, refuse_hidden_sheets
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.sinks import start_batches
 
 
-def feed_warehouse(
-    warehouse: Warehouse, folder: str, every: str | None = None
-) -> list[StreamingQuery]:
-    """Chain the three streams, so that each sheet arriving in a folder reaches the star once.
-
-    Without ``every``, this returns when the sheets that have arrived so far are in the star.
-    """
-    starts = [
-        partial(feed_bronze, warehouse, folder),
-        partial(feed_silver, warehouse, warehouse.follow(BRONZE)),
-        partial(feed_gold, warehouse, warehouse.follow(SILVER)),
-    ]
-    streams = []
-    for start in starts:
-        streams.append(start(every))
-        if every is None:
-            streams[-1].awaitTermination()
-    return streams
+def feed_warehouse(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
+    """Carry each sheet that arrives in a folder into the star, unless a batch load has done so."""
+    return _watch(warehouse, "sheets", folder, carry_lines, every)
 
 
 def feed_bronze(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each sheet that arrives in a folder once, with its name; keep bad lines aside."""
-
-    def land(lines: DataFrame, batch: str) -> None:
-        malformed = lines.where(~is_well_formed())
-        warehouse.append({MALFORMED_LINES: malformed, BRONZE: parse_lines(lines)}, batch)
-
-    # By default Spark skips a file that is dated a week before the newest, as a restored one is.
-    lines = read_lines(warehouse.spark.readStream.option("maxFileAge", "36500d"), folder)
-    return start_batches(warehouse, "bronze", lines, land, every)
+    return _watch(warehouse, "bronze", folder, append_bronze, every)
 
 
 def feed_silver(
     warehouse: Warehouse, bronze: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Clean a stream of Bronze rows into Silver. Invalid rows go to the quarantine."""
+    """Clean a stream of Bronze rows from elsewhere into Silver, or into the quarantine."""
     return start_batches(warehouse, "silver", bronze, partial(append_silver, warehouse), every)
 
 
 def feed_gold(warehouse: Warehouse, silver: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append a stream of Silver rows to the star.
+    """Append a stream of Silver rows to the star, without the loads that a batch job finished.
 
     Whether two versions of a customer meet in one batch is chance, and chance must not decide
     which sales are stored. Conflicting customers are therefore admitted and reported.
     """
-    append = partial(append_gold, warehouse, admit_conflicts=True)
+
+    def append(rows: DataFrame, batch: str) -> None:
+        if warehouse.batches(LOAD_LOG):
+            rows = rows.join(warehouse[LOAD_LOG], "load_date_time", "left_anti")
+        warehouse.append({STREAMED_LOADS: rows.select("load_date_time").distinct()}, batch)
+        append_gold(warehouse, rows, batch, admit_conflicts=True)
+
     return start_batches(warehouse, "gold", silver, append, every)
+
+
+def _watch(
+    warehouse: Warehouse,
+    name: str,
+    folder: str,
+    load: Callable[[Warehouse, DataFrame], object],
+    every: str | None,
+) -> StreamingQuery:
+    def land(lines: DataFrame, _batch: str) -> None:
+        refuse_hidden_sheets(warehouse.spark, folder)
+        load(warehouse, lines)
+
+    refuse_hidden_sheets(warehouse.spark, folder)
+    # By default Spark skips a file that is dated a week before the newest, as a restored one is.
+    lines = read_lines(warehouse.spark.readStream.option("maxFileAge", "36500d"), folder)
+    return start_batches(warehouse, name, lines, land, every)

@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.text import folded
-from starmart.operators.numbering import last_ids
 from starmart.plans.facts import flatten
 from starmart.schema import (
     BRONZE,
@@ -26,6 +25,7 @@ from starmart.schema import (
 )
 from starmart.sources.warehouse import sandbox
 from starmart.streaming import daily_close, layers, totals
+from starmart.streaming.go_live import rehearse_going_live
 from starmart.streaming.replay import in_load_order, replay_sheets, replay_table
 
 
@@ -33,7 +33,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, with file names, after all sheets have arrived."""
     source, warehouse = sandbox(spark, data_dir)
     replay_sheets(source[SHEET_LINES], partial(layers.feed_bronze, warehouse))
-    return warehouse.with_lineage(BRONZE)
+    return warehouse.with_lineage(BRONZE).drop("load_date_time")
 
 
 def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the Silver stream adds to the stored star, by their folded natural keys."""
     source, warehouse = sandbox(spark, data_dir, STAR)
-    last_stored_id = last_ids(warehouse, FACT)[FACT]
+    last_stored_id = warehouse.last_id(FACT)
     replay_table(source[SILVER], SILVER, partial(layers.feed_gold, warehouse))
     keys = folded(*LOCATION.key, *PRODUCT.key, *CUSTOMER.key, *EMPLOYEE.key)
     appended = flatten(warehouse, after_id=last_stored_id)
@@ -88,3 +88,9 @@ def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     close = partial(daily_close.close_days, warehouse)
     replay_table(source[SILVER], SILVER, close, delivery=in_load_order(source[SILVER]))
     return daily_close.daily_ledger(warehouse)
+
+
+def warehouse_backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the layers hold after a backfill, after streaming the rest, and after a batch rerun."""
+    source, warehouse = sandbox(spark, data_dir)
+    return rehearse_going_live(warehouse, source[SHEET_LINES])

@@ -6,17 +6,22 @@ inside the warehouse, and starting a stream again under its name resumes it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.plans.compaction import compact
 from starmart.schema import Table
 from starmart.session import temporary_settings
 from starmart.sources.scratch import Scratch
 from starmart.sources.warehouse import Warehouse
 
+BATCHES_PER_COMPACTION = 24
+
+# So many replaced versions of a small table stay for readers that are still running.
+_SPARED_VERSIONS = 24
+
 _STATE_STORES = "spark.sql.shuffle.partitions"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -60,7 +65,8 @@ def keep_small_table(
     """Store a streaming aggregate of few groups, such as months, whole after every batch."""
 
     def store(rows: DataFrame, _batch: str) -> None:
-        warehouse.overwrite_partitions(table, rows, part=F.lit(0))
+        warehouse.replace({table: rows})
+        warehouse.expire(table, spare_versions=_SPARED_VERSIONS)
 
     with temporary_settings(totals.sparkSession, {_STATE_STORES: "2"}):
         return start_batches(warehouse, table.name, totals, store, every, "complete")
@@ -72,19 +78,21 @@ def keep_large_table(
     totals: DataFrame,
     every: str | None = None,
     *,
-    key: Sequence[str],
-    part: Column,
     enrich: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> StreamingQuery:
     """Upsert the changed groups of a streaming aggregate whose state grows with the data.
 
-    The rows hold totals, not increments, so upserting them again is harmless.
+    A batch writes just its changed rows. Now and then they are compacted, and what the compaction
+    before superseded is deleted.
     """
 
-    def store(changed: DataFrame, _batch: str) -> None:
+    def store(changed: DataFrame, batch: str) -> None:
         # Each pass over the batch would update the state store again, so there is only one.
         with Scratch(warehouse.spark) as scratch:
-            warehouse.upsert(table, enrich(scratch.materialize(changed)), key, part)
+            warehouse.append({table: enrich(scratch.materialize(changed))}, batch)
+        if len(warehouse.batches(table)) % BATCHES_PER_COMPACTION == 0:
+            warehouse.expire(table)
+            compact(warehouse, [table])
 
     with temporary_settings(totals.sparkSession, _large_state_settings(warehouse)):
         return start_batches(warehouse, table.name, totals, store, every, "update")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions.dates import month_index, month_name, utc_date
+from starmart.functions.dates import month_name, utc_date
 from starmart.functions.measures import order_count, total_revenue, unshipped
 from starmart.functions.nulls import any_null
 from starmart.functions.text import fold
@@ -31,7 +31,6 @@ from starmart.sources.warehouse import Warehouse
 from starmart.streaming.sinks import keep_large_table, keep_small_table
 
 LATE_AFTER_DAYS = 45
-_SHOP_PARTITIONS = 8
 
 MONTHLY_TREND = Table.of(
     "monthly_trend",
@@ -51,7 +50,7 @@ SHOP_TOTALS = Table.of(
     order_count=BIGINT,
     unshipped=BIGINT,
     total_revenue=MONEY_TOTAL,
-)
+).upserted_by(LOCATION.id)
 SALE_STATE = Table.of(
     "sale_state",
     "Silver",
@@ -60,7 +59,7 @@ SALE_STATE = Table.of(
     first_load=TIMESTAMP,
     last_load=TIMESTAMP,
     ship_date=DATE,
-)
+).upserted_by(*SALE_IDENTITY)
 LOAD_CHECKS = Table.of(
     "load_checks",
     "Silver",
@@ -97,13 +96,7 @@ def track_shop_totals(
     """
     totals = facts.groupBy(LOCATION.id).agg(order_count(), unshipped(), total_revenue())
     return keep_large_table(
-        warehouse,
-        SHOP_TOTALS,
-        totals,
-        every,
-        key=[LOCATION.id],
-        part=F.pmod(F.hash(LOCATION.id), _SHOP_PARTITIONS),
-        enrich=lambda changed: changed.join(locations, LOCATION.id),
+        warehouse, SHOP_TOTALS, totals, every, enrich=lambda rows: rows.join(locations, LOCATION.id)
     )
 
 
@@ -122,8 +115,7 @@ def track_sales(
             newest_ship_date(),
         )
     )
-    month = month_index("purchase_date")
-    return keep_large_table(warehouse, SALE_STATE, sales, every, key=SALE_IDENTITY, part=month)
+    return keep_large_table(warehouse, SALE_STATE, sales, every)
 
 
 def monitor_loads(

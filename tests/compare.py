@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from configparser import ConfigParser, ExtendedInterpolation
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -33,6 +35,13 @@ def assert_same_rows(actual: list[dict], expected: list[dict], ignore: Sequence[
         assert got_row == tuple(map(_tolerant, wanted_row))
 
 
+def assert_declared_columns(query: str, result: DataFrame) -> None:
+    """The result has the names, order and types that ``result_columns.ini`` gives the query."""
+    declared = ConfigParser(interpolation=ExtendedInterpolation())
+    declared.read(Path(__file__).with_name("result_columns.ini"))
+    assert ", ".join(map(" ".join, result.dtypes)) == declared["queries"][query].replace("\n", " ")
+
+
 def assert_ids_follow(ids: Iterable[int], last_id: int = 0) -> None:
     ordered = sorted(ids)
     assert ordered == list(range(last_id + 1, last_id + 1 + len(ordered)))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
+from starmart import Warehouse
 from starmart.cli import main
 from starmart.registry import QUERIES
+from starmart.schema import BRONZE, FACT, SILVER
 from tests.compare import values
 from tests.sales import LINES, write_sheet
 
@@ -43,6 +45,24 @@ def test_a_resent_sale_ships_without_being_doubled(spark, tmp_path):
     assert spark.table("resending_warehouse.fact_sales").isEmpty()
 
 
+def test_batch_loads_and_the_stream_take_turns_without_doubling_a_sale(spark, tmp_path):
+    location = str(tmp_path / "store")
+    sheets = write_sheet(tmp_path / "in", "first.csv", LINES[:5])
+
+    def rows_after(*commands: str) -> list[int]:
+        for command in commands:
+            folder = [sheets] if command in ("refresh", "stream", "load", "ingest") else []
+            assert main([command, location, *folder]) == 0
+        return [Warehouse(spark, location)[table].count() for table in (BRONZE, SILVER, FACT)]
+
+    assert rows_after("refresh") == [5] * 3
+    write_sheet(tmp_path / "in", "second.csv", LINES[5:])
+    assert rows_after("stream", "append-gold", "compact", "load") == [6] * 3
+    assert rows_after("clean", "append-gold", "ingest", "clean", "append-gold") == [6] * 3
+    write_sheet(tmp_path / "in", "third.csv", LINES[:1])
+    assert rows_after("ingest", "stream") == [7] * 3
+
+
 def test_audit_points_at_the_first_malformed_line(spark, tmp_path, capsys):
     assert main(["audit", write_sheet(tmp_path / "in", "sales.csv", [LINES[0], "cut,off"])]) == 0
     assert "|sales.csv|2|1|1|3|" in capsys.readouterr().out.replace(" ", "")

@@ -52,6 +52,23 @@ def test_lookup_spreads_identical_rows_of_a_hot_key(spark, no_broadcast, many_pa
         assert largest_partition_share(look_up(rows, Lookup(table, ["key"], "inner"))) < 0.15
 
 
+@pytest.mark.parametrize("hot", ["7L", "NULL"])
+def test_counted_keys_and_null_keys_are_spread_too(spark, no_broadcast, many_partitions, hot):
+    rows = spark.range(0, 40_000, 1, 64).selectExpr(f"if(id % 2 = 0, {hot}, id) AS key")
+    counted = rows.dropna().groupBy("key").agg(F.count("*").alias("uses"))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        joined = look_up(rows, Lookup(counted, ["key"], counted=counted))
+        assert largest_partition_share(joined) < 0.15
+
+
+@pytest.mark.parametrize(("partitions", "salted"), [(100, False), (1_000, True)])
+def test_what_is_hot_follows_the_partitions(spark, no_broadcast, capsys, partitions, salted):
+    rows = spark.range(100_000).selectExpr("if(id % 1000 = 0, 7L, id) AS key")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        look_up(rows, Lookup(spark.range(10).toDF("key"), ["key"])).explain()
+    assert ("_salt" in capsys.readouterr().out) == salted
+
+
 def test_lookup_refuses_hot_keys_that_would_hash_differently(spark, no_broadcast):
     table = spark.range(10).selectExpr("CAST(id AS int) AS key")
     with pytest.raises(TypeError, match="same types"):

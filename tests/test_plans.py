@@ -14,7 +14,7 @@ from starmart.plans import silver
 from starmart.registry import QUERIES
 from starmart.schema import BRONZE, CUSTOMER, SHEET_LINES, SILVER
 from starmart.session import temporary_settings
-from tests.compare import values
+from tests.compare import assert_declared_columns, values
 
 READ_ONLY = [
     name
@@ -33,7 +33,9 @@ def plan_of(rows) -> str:
 
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_forced_broadcast_cross_join_python_or_global_window(spark, empty, no_broadcast, name):
-    plan = plan_of(QUERIES[name](spark, empty.folder))
+    result = QUERIES[name](spark, empty.folder)
+    assert_declared_columns(name, result)
+    plan = plan_of(result)
     assert not re.search("Broadcast|Cartesian|Python|Pandas", plan)
     if name not in ORDERED_BY_DAY:
         assert not re.search(r"windowspecdefinition\(([^,]* (ASC|DESC)|specified)", plan)
@@ -52,7 +54,7 @@ def test_unshipped_facts_are_dropped_in_the_scan(spark, typical):
 
 
 def test_cleaning_needs_no_shuffle(spark, typical):
-    assert "Exchange" not in plan_of(silver.clean(open_tables(spark, typical.folder)[BRONZE]))
+    assert "Exchange" not in plan_of(silver.judge(open_tables(spark, typical.folder)[BRONZE]))
 
 
 def test_judging_sheets_parses_each_line_once(spark, typical):

@@ -11,7 +11,8 @@ from starmart import ConstraintViolation
 from starmart.plans import bronze, silver
 from starmart.schema import BRONZE, SHEET_LINES, SILVER
 from starmart.session import temporary_settings
-from starmart.sources.sheets import archive_sheets, parse_lines, read_lines, restore_sheets
+from starmart.sources.sheets import archive_sheets, data_lines, parse_lines, restore_sheets
+from starmart.streaming.layers import feed_bronze
 from tests.compare import assert_same_rows, fetch, values
 from tests.sales import FIRST_LOAD, HEADER, LINES, SALES, frame, write_sheet
 
@@ -65,6 +66,49 @@ def test_malformed_lines_are_kept_aside_with_their_file(spark, warehouse, tmp_pa
     )
 
 
+def stream_bronze(warehouse, folder):
+    feed_bronze(warehouse, folder).awaitTermination()
+
+
+batch_and_stream = pytest.mark.parametrize("load", [bronze.load_bronze, stream_bronze])
+
+
+@batch_and_stream
+def test_only_the_first_line_and_empty_ones_are_skipped(spark, warehouse, tmp_path, load):
+    folder = write_sheet(tmp_path / "in", "glued.csv", [" ", *LINES * 10, "\t", "", HEADER])
+    (tmp_path / "in" / "blank.csv").write_text("\n".join(["", *LINES[:2]]))
+    (tmp_path / "in" / "headless.csv").write_text("\n".join([LINES[0]] * 2))
+    (tmp_path / "in" / "nothing.csv").touch()
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        load(warehouse, folder)
+    by_file = warehouse.with_lineage(BRONZE).groupBy("file_name").count()
+    assert values(by_file) == [("blank.csv", 2), ("glued.csv", 61), ("headless.csv", 1)]
+    assert values(warehouse[bronze.MALFORMED_LINES]) == [("glued.csv", "\t"), ("glued.csv", " ")]
+
+
+@batch_and_stream
+@pytest.mark.parametrize("name", ["_june.csv", "may/.late.csv", "_old/june.csv"])
+def test_a_sheet_that_spark_would_hide_is_refused(spark, warehouse, tmp_path, load, name):
+    folder = write_sheet(tmp_path / "in", "july.csv", LINES)
+    hidden = tmp_path / "in" / name
+    write_sheet(hidden.parent, hidden.name, LINES)
+    with pytest.raises(ConstraintViolation, match="unreadable name"):
+        load(warehouse, folder)
+    with pytest.raises(ConstraintViolation, match="unreadable name"):
+        archive_sheets(spark, folder)
+
+
+@batch_and_stream
+def test_a_lost_line_fails_the_row_count(warehouse, tmp_path, monkeypatch, load):
+    def forgetful(*arguments):
+        return data_lines(*arguments).where(F.col("raw_line") != LINES[0])
+
+    monkeypatch.setattr(bronze, "data_lines", forgetful)
+    with pytest.raises(Exception, match=bronze.LOST_LINES):
+        load(warehouse, write_sheet(tmp_path / "in", "sales.csv", LINES))
+    assert warehouse[BRONZE].isEmpty()
+
+
 def test_archive_numbers_the_lines_of_a_file_read_in_blocks(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(2_000)]
     folder = write_sheet(tmp_path / "in box", "long.csv", lines)
@@ -78,12 +122,13 @@ def test_archive_numbers_the_lines_of_a_file_read_in_blocks(spark, tmp_path):
     ]
 
 
-def test_sheets_restored_in_chunks_read_back_exactly(spark, tmp_path):
+def test_sheets_restored_in_chunks_read_back_exactly(spark, warehouse, tmp_path):
     names = ["a/b=c %41+é.csv", ""]
     archive = [(name, number, f"row,{number}") for name in names for number in range(1, 12)]
     folder = str(tmp_path / "sheets")
     restore_sheets(frame(spark, SHEET_LINES.ddl, archive), folder, lines_per_chunk=4)
-    assert values(read_lines(spark.read, folder)) == sorted(
+    bronze.load_bronze(warehouse, folder)
+    assert values(warehouse[bronze.MALFORMED_LINES]) == sorted(
         (name, line) for name, number, line in archive if number > 1
     )
 

@@ -10,7 +10,7 @@ from starmart.registry import QUERIES
 from starmart.schema import DIMENSIONS, FACT, Dimension, Table
 from starmart.session import temporary_settings
 from starmart.statements import STATEMENT_FILES, statement
-from tests.compare import assert_ids_follow, assert_same_rows, fetch
+from tests.compare import assert_declared_columns, assert_ids_follow, assert_same_rows, fetch
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +20,9 @@ def running(request, spark):
     def run(name: str, dataset) -> list[dict]:
         session = spark.newSession()
         with temporary_settings(session, dataset.settings):
-            return fetch(QUERIES[name](session, dataset.folder))
+            result = QUERIES[name](session, dataset.folder)
+            assert_declared_columns(name, result)
+            return fetch(result)
 
     selected = [test for test in request.session.items if test.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import os
 from datetime import date
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
+from starmart import apply_pending_loads
 from starmart.plans.bronze import MALFORMED_LINES
 from starmart.plans.facts import SET_ASIDE_SALES
 from starmart.plans.star_builder import CONFLICTING_CUSTOMERS
 from starmart.quality.validation import reconcile
-from starmart.schema import BRONZE, CUSTOMER, FACT, SILVER
+from starmart.schema import BRONZE, CUSTOMER, FACT, LOCATION, SILVER
 from starmart.sources.tables import read_parquet_stream
 from starmart.streaming import daily_close, layers, totals
 from tests.compare import values
-from tests.sales import LINES, SALES, SECOND_LOAD, silver_of, write_sheet
+from tests.sales import LINES, SALES, SECOND_LOAD, frame, silver_of, write_sheet
+from tests.stops import stopped_at_each_rename
 
 
 @pytest.fixture
@@ -25,10 +28,10 @@ def deliver(spark, warehouse, tmp_path):
     """Adds sales to an inbox and runs a stream over whatever it has not finished."""
     inbox = str(tmp_path / "inbox")
 
-    def run(start, sales=()):
+    def run(start, sales=(), table=SILVER):
         if sales:
-            silver_of(spark, sales).write.parquet(inbox, mode="append")
-        query = start(warehouse, read_parquet_stream(spark, SILVER, inbox))
+            frame(spark, table.ddl, sales).write.parquet(inbox, mode="append")
+        query = start(warehouse, read_parquet_stream(spark, table, inbox))
         query.awaitTermination()
         return query
 
@@ -66,12 +69,13 @@ def test_a_sheet_that_arrives_with_an_old_timestamp_still_lands(warehouse, tmp_p
     assert warehouse[BRONZE].count() == 2
 
 
-def test_chained_streams_carry_only_new_sheets_into_the_star(warehouse, tmp_path):
-    layers.feed_warehouse(warehouse, write_sheet(tmp_path / "in", "first.csv", LINES[:2]))
-    folder = write_sheet(tmp_path / "in", "second.csv", LINES[2:])
-    for stream in layers.feed_warehouse(warehouse, folder, every="1 second"):
-        stream.processAllAvailable()
-        stream.stop()
+def test_the_stream_carries_only_new_sheets_into_the_star(warehouse, tmp_path):
+    folder = write_sheet(tmp_path / "in", "first.csv", LINES[:2])
+    layers.feed_warehouse(warehouse, folder).awaitTermination()
+    write_sheet(tmp_path / "in", "second.csv", LINES[2:])
+    stream = layers.feed_warehouse(warehouse, folder, every="1 second")
+    stream.processAllAvailable()
+    stream.stop()
     assert values(reconcile(warehouse), "total_rows", "unshipped") == [(6, 3)] * 3
     by_file = warehouse.with_lineage(SILVER).groupBy("file_name").count()
     assert values(by_file) == [("first.csv", 2), ("second.csv", 4)]
@@ -97,6 +101,41 @@ def test_sale_state_survives_a_repeated_batch_and_an_older_load(warehouse, deliv
     ]
 
 
+def test_a_gold_stream_and_batch_loads_leave_each_other_their_loads(spark, warehouse):
+    warehouse.append({SILVER: silver_of(spark, SALES[:2])})
+    apply_pending_loads(warehouse, warehouse[SILVER])
+    warehouse.append({SILVER: silver_of(spark, [SALES[2] | {"load_date_time": SECOND_LOAD}])})
+    layers.feed_gold(warehouse, warehouse.follow(SILVER)).awaitTermination()
+    apply_pending_loads(warehouse, warehouse[SILVER])
+    assert values(warehouse[FACT], "sale_price") == [(900,), (1000,), (2000,)]
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "counter"),
+    [
+        (totals.track_monthly_trend, totals.MONTHLY_TREND, "order_count"),
+        (totals.monitor_loads, totals.LOAD_CHECKS, "total_rows"),
+        (totals.track_sales, totals.SALE_STATE, "sightings"),
+        (totals.track_shop_totals, totals.SHOP_TOTALS, "order_count"),
+    ],
+    ids=["months", "loads", "sales", "shops"],
+)
+def test_totals_survive_a_stop_and_a_repeat(spark, warehouse, deliver, start, table, counter):
+    one = SALES[0] | {LOCATION.id: 1}
+    other = SALES[5] | {LOCATION.id: 2, "load_date_time": SECOND_LOAD}
+    if table == totals.SHOP_TOTALS:
+        start = partial(start, locations=frame(spark, LOCATION.ddl, [(1,), (2,)]))
+        deliver = partial(deliver, table=FACT)
+    deliver(start, [one, other])
+    arriving = [[one]]
+    for _ in stopped_at_each_rename(lambda: deliver(start, arriving and arriving.pop())):
+        assert values(warehouse[table], counter) == [(1,), (1,)]
+    forget_last_commit(warehouse)
+    deliver(start)
+    assert values(warehouse[table], counter) == [(1,), (2,)]
+    assert warehouse.read_parts(table).count() == (3 if table.upsert_key else 2)
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, deliver):
     before = spark.conf.getAll
     deliver(totals.track_monthly_trend, SALES)

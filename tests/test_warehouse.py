@@ -1,4 +1,4 @@
-"""Storing tables: setup, replacing, appending and upserting."""
+"""Storing tables: setup, replacing, appending, upserting and compacting."""
 
 from __future__ import annotations
 
@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import Warehouse
+from starmart.plans.compaction import compact
 from starmart.schema import LAYER_TABLES, Table
 from starmart.session import concurrently
 from starmart.sources.folders import Folder
 from starmart.sources.scratch import Scratch
 from tests.compare import values
 from tests.sales import frame
+from tests.stops import stopped_at_each_rename
 
 ITEMS = Table.of("items", "Gold", id="int", label="string")
 NOTES = Table.of("notes", "Silver", id="int", label="string")
@@ -85,15 +87,54 @@ def test_named_batch_is_appended_once(spark, warehouse):
     assert values(warehouse.batch_rows(ITEMS, "monday")) == [(1, "monday")]
 
 
-def test_upsert_rewrites_only_the_touched_partitions(spark, warehouse):
-    def upsert(*rows):
-        warehouse.upsert(ITEMS, items(spark, *rows), ["id"], part=F.col("id") % 2)
-        return {name for name in warehouse[ITEMS].inputFiles() if "part=0" in name}
-
-    even_files = upsert((1, "a"), (2, "b"), (3, "c"))
+def test_upsert_writes_only_its_own_rows(spark, warehouse):
+    keyed = ITEMS.upserted_by("id")
+    warehouse.append({keyed: items(spark, (1, "a"), (2, "b"), (3, "c"))}, "first")
     for _ in range(2):
-        assert upsert((3, "changed"), (5, "new")) == even_files
-    assert values(warehouse[ITEMS]) == [(1, "a"), (2, "b"), (3, "changed"), (5, "new")]
+        warehouse.append({keyed: items(spark, (3, "changed"), (5, "new"))}, "second")
+    expected = [(1, "a"), (2, "b"), (3, "changed"), (5, "new")]
+    assert values(warehouse[keyed]) == expected and warehouse.read_parts(keyed).count() == 5
+    compact(warehouse, [keyed])
+    assert values(warehouse.read_parts(keyed), *keyed.columns) == expected
+    warehouse.append({keyed: items(spark, (5, "newer"))})
+    assert values(spark.table(warehouse.catalog_name(keyed)))[-1] == (5, "newer")
+
+
+def test_compaction_keeps_the_rows_and_remembers_the_batches(spark, warehouse):
+    rows = [(1, "a"), (1, "a"), (2, None)]
+    for number, row in enumerate(rows):
+        warehouse.append({ITEMS: items(spark, row)}, f"day-{number}")
+    for _ in stopped_at_each_rename(lambda: compact(warehouse, [ITEMS])):
+        assert values(warehouse[ITEMS]) == rows
+    assert warehouse.expire(ITEMS) == [] and warehouse.stored_files(ITEMS) == 1
+
+    reopened = Warehouse(spark, warehouse.root.path, "compacted")
+    compacted = reopened[ITEMS].inputFiles()
+    reopened.append({ITEMS: items(spark, rows[0])}, "day-0")
+    compact(reopened, [ITEMS])
+    assert values(reopened[ITEMS]) == rows and reopened[ITEMS].inputFiles() == compacted
+
+
+def test_compaction_leaves_large_files_where_they_are(spark, warehouse):
+    warehouse.append({ITEMS: spark.range(0, 9_000, 1, 1).selectExpr("id", "md5(string(id)) label")})
+    [large] = warehouse[ITEMS].inputFiles()
+    for label in "abc":
+        warehouse.append({ITEMS: items(spark, (0, label))})
+    compact(warehouse, [ITEMS], file_bytes=100_000)
+    assert len(warehouse[ITEMS].inputFiles()) == 2 and large in warehouse[ITEMS].inputFiles()
+    assert warehouse[ITEMS].count() == 9_003
+
+
+def test_expiry_deletes_only_what_the_same_object_published(spark, warehouse):
+    earlier_run = Warehouse(spark, warehouse.root.path)
+    earlier_run.replace({ITEMS: items(spark, (1, "theirs"))})
+    warehouse.replace({ITEMS: items(spark, (2, "shared"))})
+    earlier_run.append({ITEMS: items(spark, (2, "shared"))})
+    for row in [(3, "own"), (4, "current")]:
+        warehouse.replace({ITEMS: items(spark, row)})
+    assert [path[-7:] for path in warehouse.expire(ITEMS)] == ["v000001", "v000002"]
+    assert (warehouse.root / "warehouse/items").names() == ["v000001", "v000002", "v000004"]
+    assert values(warehouse[ITEMS]) == [(4, "current")]
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
