@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.bottom_k import Similarity
-from starmart.llm.corpus import Steps, document_key, packed, row_wise, text_bytes
+from starmart.llm.corpus import Steps, document_key, packed, row_wise, split_by_keys, text_bytes
 from starmart.operators.components import connected_components
 from starmart.operators.lookup import Lookup, look_up
 
@@ -55,9 +55,11 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The kept document of each group, with all its columns. Of repeated rows, one stays."""
-    dropped = _groups(documents, similarity, BLOCK_SHINGLES).where("key != first").select("key")
-    distinct = packed(documents).dropDuplicates(["key"])
-    return distinct.join(dropped, "key", "left_anti").select("document.*")
+    counted = _groups(documents, similarity, BLOCK_SHINGLES).groupBy("key", "first").count()
+    copies = Steps(documents.sparkSession).materialize(counted.where("key != first OR count > 1"))
+    possible, others = split_by_keys(packed(documents), copies)
+    kept = possible.dropDuplicates(["key"]).join(copies.where("key != first"), "key", "left_anti")
+    return kept.union(others).select("document.*")
 
 
 def _groups(documents: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
@@ -75,12 +77,7 @@ def _groups(documents: DataFrame, similarity: Similarity, block_shingles: int) -
             .withColumn("node", F.monotonically_increasing_id())
         )
         members = _neighbourhoods(nodes, steps)
-        texts = steps.materialize(
-            documents.select(document_key(), text_bytes().alias("text"))
-            .join(steps.materialize(members.select("key", "node").distinct()), "key")
-            .groupBy("node")
-            .agg(F.first("text").alias("text"))
-        )
+        texts = steps.materialize(_texts_of(members, documents))
 
         tiles = _tiles_along_tree(members, block_shingles, steps)
         roots = connected_components(_links(tiles, texts, similarity), steps)
@@ -134,6 +131,13 @@ def _neighbourhoods(nodes: DataFrame, steps: Steps) -> DataFrame:
     return steps.materialize(members.distinct())
 
 
+def _texts_of(members: DataFrame, documents: DataFrame) -> DataFrame:
+    texts = documents.select(document_key(), text_bytes().alias("text"))
+    possible, _ = split_by_keys(texts, members)
+    wanted = members.select("key", "node").distinct()
+    return possible.dropDuplicates(["key"]).join(wanted, "key").select("node", "text")
+
+
 def _blocks_for(weight: Column, block_shingles: int) -> Column:
     return F.ceil(weight / block_shingles).cast("int")
 
