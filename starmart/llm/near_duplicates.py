@@ -9,7 +9,7 @@
    at first each block meets just its parent in a binary tree. That joins a family of any size in
    linear work.
 4. Whoever is then still outside the largest group of a crowded neighbourhood meets all its blocks,
-   so no link is lost.
+   so no link is lost. Texts with too many shingles of their own for any link are spared that.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.measures import or_zero
 from starmart.llm.bottom_k import Similarity
 from starmart.llm.corpus import Steps, document_key, packed, row_wise, split_by_keys, text_bytes
 from starmart.operators.components import connected_components
@@ -83,7 +84,8 @@ def _groups(documents: DataFrame, similarity: Similarity, block_shingles: int) -
         roots = connected_components(_links(tiles, texts, similarity), steps)
         crowded = tiles.where("blocks > 2 AND tile = block").select(*members.columns)
         if not crowded.isEmpty():
-            tiles = _tiles_of_outsiders(_rooted(crowded, roots), block_shingles, steps)
+            linkable = _linkable(steps.materialize(crowded), texts, similarity, steps)
+            tiles = _tiles_of_outsiders(_rooted(linkable, roots), block_shingles, steps)
             roots = connected_components(roots.union(_links(tiles, texts, similarity)), steps)
 
         rooted = steps.materialize(_rooted(nodes.select("node", "content", "key"), roots))
@@ -118,6 +120,7 @@ def _neighbourhoods(nodes: DataFrame, steps: Steps) -> DataFrame:
         .select(
             "node",
             "key",
+            "n_shingles",
             F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"),
             F.explode(F.slice("by_rarity", 1, prefix_length)).alias("value"),
         )
@@ -127,7 +130,7 @@ def _neighbourhoods(nodes: DataFrame, steps: Steps) -> DataFrame:
         .agg(F.min("node").alias("pivot"), F.count("*").alias("length"))
         .where("length > 1")
     )
-    members = lists.join(pivots, "value").select("pivot", "node", "key", "weight")
+    members = lists.join(pivots, "value").drop("value", "length")
     return steps.materialize(members.distinct())
 
 
@@ -160,6 +163,33 @@ def _tiles_along_tree(members: DataFrame, block_shingles: int, steps: Steps) ->
     )
 
 
+def _linkable(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, steps: Steps
+) -> DataFrame:
+    """The members that would be linked if their smallest neighbour had all they share with anyone.
+
+    This ends the case of countless different texts around one common passage.
+    """
+    hashes = row_wise(similarity.hashed_shingles, "array<bigint>", text=F.col("text"))
+    unshared = (
+        texts.join(members, "node", "left_semi")
+        .select("node", F.explode(hashes).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("unshared"))
+    )
+    smallest = members.groupBy("pivot").agg(F.min("n_shingles").alias("smallest"))
+    shared = F.col("n_shingles") - or_zero("unshared")
+    least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - shared, F.lit(0))
+    return (
+        members.join(unshared, "node", "left")
+        .join(steps.materialize(smallest), "pivot")
+        .where(100 * shared >= similarity.percent * least_union)
+    )
+
+
 def _tiles_of_outsiders(members: DataFrame, block_shingles: int, steps: Steps) -> DataFrame:
     """Give each block of outsiders a ``tile`` with every block of its neighbourhood."""
     members = steps.materialize(members)
