@@ -78,13 +78,13 @@ def _groups(documents: DataFrame, similarity: Similarity, block_shingles: int) -
             .withColumn("node", F.monotonically_increasing_id())
         )
         members = _neighbourhoods(nodes, steps)
-        texts = steps.materialize(_texts_of(members, documents))
-
-        tiles = _tiles_along_tree(members, block_shingles, steps)
-        roots = connected_components(_links(tiles, texts, similarity), steps)
+        tiles = steps.materialize(_tiles_along_tree(members, block_shingles, steps))
+        links = _links(tiles, _texts_of(members, documents), similarity)
+        roots = connected_components(links, steps)
         crowded = tiles.where("blocks > 2 AND tile = block").select(*members.columns)
         if not crowded.isEmpty():
-            linkable = _linkable(steps.materialize(crowded), texts, similarity, steps)
+            texts = steps.materialize(_texts_of(crowded, documents))
+            linkable = _linkable(crowded, texts, similarity, steps)
             tiles = _tiles_of_outsiders(_rooted(linkable, roots), block_shingles, steps)
             roots = connected_components(roots.union(_links(tiles, texts, similarity)), steps)
 
@@ -135,10 +135,10 @@ def _neighbourhoods(nodes: DataFrame, steps: Steps) -> DataFrame:
 
 
 def _texts_of(members: DataFrame, documents: DataFrame) -> DataFrame:
+    """The ``text`` of each member's ``key`` once, and by chance those of a few other keys."""
     texts = documents.select(document_key(), text_bytes().alias("text"))
     possible, _ = split_by_keys(texts, members)
-    wanted = members.select("key", "node").distinct()
-    return possible.dropDuplicates(["key"]).join(wanted, "key").select("node", "text")
+    return possible.dropDuplicates(["key"])
 
 
 def _blocks_for(weight: Column, block_shingles: int) -> Column:
@@ -172,7 +172,7 @@ def _linkable(
     """
     hashes = row_wise(similarity.hashed_shingles, "array<bigint>", text=F.col("text"))
     unshared = (
-        texts.join(members, "node", "left_semi")
+        texts.join(members.select("key", "node").distinct(), "key")
         .select("node", F.explode(hashes).alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
@@ -226,7 +226,7 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     # Comparing is slow for its bytes, so the partitions are not left to be merged by size.
     partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        tiles.join(texts, "node")
+        tiles.join(texts, "key")
         .select("pivot", "tile", "root", "text")
         .repartition(partitions, "pivot", "tile")
         .groupBy("pivot", "tile")
