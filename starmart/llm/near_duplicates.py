@@ -223,12 +223,13 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         moved = np.flatnonzero(before != after)
         return pa.table({"node": before[moved], "root": after[moved]})
 
-    # Comparing is slow for its bytes, so the partitions are not left to be merged by size.
+    # Comparing is slow for its bytes, so the partitions are not left to be merged by size. Ranges
+    # keep full tiles apart, where a hash would give some tasks several.
     partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         tiles.join(texts, "key")
         .select("pivot", "tile", "root", "text")
-        .repartition(partitions, "pivot", "tile")
+        .repartitionByRange(partitions, "pivot", "tile")
         .groupBy("pivot", "tile")
         .applyInArrow(compare, "node bigint, root bigint")
     )
