@@ -77,7 +77,7 @@ def _groups(documents: DataFrame, similarity: Similarity, block_shingles: int) -
             .agg(_first_key().alias("key"), F.first("sketch").alias("sketch"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        members = _neighbourhoods(nodes, steps)
+        members = _neighbourhoods(nodes, block_shingles, steps)
         tiles = steps.materialize(_tiles_along_tree(members, block_shingles, steps))
         links = _links(tiles, _texts_of(members, documents), similarity)
         roots = connected_components(links, steps)
@@ -105,12 +105,14 @@ def _rooted(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _neighbourhoods(nodes: DataFrame, steps: Steps) -> DataFrame:
+def _neighbourhoods(nodes: DataFrame, block_shingles: int, steps: Steps) -> DataFrame:
     """Rows of ``pivot`` and ``node`` such that any two linked nodes have a pivot in common."""
     retained = nodes.select("node", F.explode("sketch").alias("value"))
     shared = steps.materialize(retained.groupBy("value").count().where("count > 1"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
     prefix_length = F.size("by_rarity") - F.col("needed") + 1
+    # However long it is, a text fills no more than one block.
+    weight = F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(block_shingles))
     lists = steps.materialize(
         retained.join(shared, "value")
         .groupBy("node")
@@ -121,7 +123,7 @@ def _neighbourhoods(nodes: DataFrame, steps: Steps) -> DataFrame:
             "node",
             "key",
             "n_shingles",
-            F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"),
+            weight.alias("weight"),
             F.explode(F.slice("by_rarity", 1, prefix_length)).alias("value"),
         )
     )

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from starmart.llm import queries
+from starmart.llm import near_duplicates, queries
 from starmart.llm.bottom_k import Similarity
 from starmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from starmart.statements import statement
@@ -38,6 +38,19 @@ def test_equals_brute_force_however_neighbourhoods_are_cut(spark, block_shingles
     assert values(near_duplicate_groups(rows, block_shingles=block_shingles)) == brute_force(texts)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_across_blocks(spark, monkeypatch):
+    tile_rows, links = [], near_duplicates._links
+
+    def counting(tiles, *others):
+        tile_rows.append(tiles.count())
+        return links(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    rows = documents(spark, [(n, f"{prose('passage', 84)} {prose(n, 20)}") for n in range(600)])
+    assert near_duplicate_groups(rows, block_shingles=5_000).where("kept").count() == 600
+    assert tile_rows[0] <= 3 * 600 and tile_rows[1] == 0
+
+
 @pytest.mark.parametrize("shingles", [4, 100, 128, 132, 172, 400, 4_000])
 def test_a_pair_is_linked_exactly_from_the_threshold_on(shingles):
     similarity = Similarity()
