@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.arrays import let
 from starmart.llm.corpus import (
     Steps,
     document_key,
@@ -126,13 +127,20 @@ def _stretch_key() -> Column:
 
 def _pieces(stretches: DataFrame, runs: DataFrame, depth: int) -> DataFrame:
     """Each run with the bytes that its suffixes begin with."""
-    data = F.substring("data", F.col("offset") + 1, F.col("suffixes") + (depth - 1))
+
+    def cut_from(data: Column) -> Column:
+        def piece(run: Column) -> Column:
+            length = run["suffixes"] + (depth - 1)
+            return run.withField("data", F.substring(data, run["offset"] + 1, length))
+
+        return F.transform("runs", piece)
+
     possible, _ = split_by_keys(stretches.select(_stretch_key(), "data"), runs)
     return (
         possible.dropDuplicates(["key"])
         .join(runs, "key")
-        .select("key.*", "data", F.inline("runs"))
-        .withColumns({"start": F.col("start") + F.col("offset"), "data": data})
+        .select("key.*", F.inline(let(F.col("data"), cut_from)))
+        .withColumn("start", F.col("start") + F.col("offset"))
         .drop("offset")
     )
 

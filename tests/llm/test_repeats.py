@@ -95,6 +95,12 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     ]
 
 
+def test_a_copy_of_several_megabytes_goes_whole(spark):
+    text = prose("vast", 500_000)
+    result = remove_repeats(documents(spark, [(1, text), (2, f"<{text}>")]))
+    assert outcome(result) == [(0, text.encode()), (1, b"<>")]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
