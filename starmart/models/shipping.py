@@ -15,6 +15,7 @@ from starmart.models.group_means import fit_group_means
 from starmart.operators.lookup import look_up
 from starmart.operators.star import date_of, via
 from starmart.schema import FACT, LOCATION
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import Tables
 
 HOLD_OUT_DAYS = 180
@@ -49,8 +50,8 @@ def predict_shipment(star: Tables, hold_out_days: int = HOLD_OUT_DAYS) -> DataFr
 
 def _split_facts(star: Tables, hold_out_days: int, *features: Column | str) -> DataFrame:
     """The facts with a known purchase date, ``held_out`` if it is close to the latest one."""
-    dated = look_up(star[FACT], date_of(star, "purchase_date"))
+    needed = star[FACT].select(FACT.id, "purchase_date_id", "ship_date_id", *features)
+    dated = materialize(look_up(needed, date_of(star, "purchase_date")).drop("purchase_date_id"))
     day = F.unix_date("purchase_date")
     latest = dated.agg(F.max(day)).first()[0]
-    held_out = (F.lit(latest) - day < hold_out_days).alias("held_out")
-    return dated.select(FACT.id, "purchase_date", "ship_date_id", held_out, *features)
+    return dated.withColumn("held_out", F.lit(latest) - day < hold_out_days)

@@ -9,6 +9,7 @@ from starmart.functions.text import fold, match_key
 from starmart.operators.lookup import Lookup, look_up, measured
 from starmart.operators.reshape import union_all
 from starmart.schema import DIMENSIONS, FACT, SALE_IDENTITY, SALE_TEXT, TEXT
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import Tables
 
 
@@ -23,13 +24,18 @@ def duplicate_sales(silver: DataFrame) -> DataFrame:
 
 
 def doubled_facts(facts: DataFrame) -> DataFrame:
-    """The facts that equal an earlier one in all but their id, as after a replayed append."""
+    """The facts that equal an earlier one in all but their id, as after a replayed append.
+
+    Only the facts whose hash repeats are grouped by their 15 columns.
+    """
     # Inside a struct, null equals null in a join as it does in a grouping.
     content = F.struct(
         *(fold(each.name) if each.type == TEXT else each.name for each in FACT.fields[1:])
     )
-    rows = facts.select(FACT.id, content.alias("content"))
-    repeats = _later_copies(rows, ["content"], FACT.id, "original_sale_id")
+    rows = facts.select(FACT.id, content.alias("content"), F.xxhash64(content).alias("hash"))
+    shared = rows.groupBy("hash").count().where("count > 1").select("hash")
+    suspects = materialize(look_up(rows, Lookup(measured(shared), ["hash"], "inner")))
+    repeats = _later_copies(suspects, ["content"], FACT.id, "original_sale_id")
     return repeats.select(FACT.id, "original_sale_id", "copies", "content.sale_price")
 
 
