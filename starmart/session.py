@@ -18,6 +18,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A Gold load compiles more than the default 100 classes, and every load compiles the same.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The fact has a folder per month. Listing a few hundred is quicker than a job that lists them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the call site of each column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

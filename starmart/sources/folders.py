@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import closing
+from functools import cached_property
 from typing import Self
 from uuid import uuid4
 
@@ -14,13 +15,21 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._handle_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._handle_of(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._handle = self._files.makeQualified(given)
-        self.path: str = self._handle.toString()
+        self.path: str = self._files.makeQualified(given).toString()
+
+    @classmethod
+    def inside(cls, parent: Folder, name: str) -> Self:
+        """A folder below another. Naming it takes no call into the JVM."""
+        child = cls.__new__(cls)
+        child.spark, child._handle_of, child._files = parent.spark, parent._handle_of, parent._files
+        child.path = f"{parent.path.removesuffix('/')}/{name}"
+        return child
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder.inside(self, name)
 
     def exists(self) -> bool:
         return self._files.exists(self._handle)
@@ -65,6 +74,10 @@ class Folder:
         if target.exists() or not self._files.rename(self._handle, target._handle):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    @cached_property
+    def _handle(self):
+        return self._handle_of(self.path)
+
     def _glob(self, pattern: str):
         return self._files.globStatus((self / pattern)._handle) or []
 

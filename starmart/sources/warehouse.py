@@ -356,7 +356,7 @@ def _version_numbers(folder: Folder) -> list[int]:
 
 
 def _version_in(folder: Folder, number: int) -> Version:
-    return Version(folder.spark, f"{folder.path}/v{number:06d}")
+    return Version.inside(folder, f"v{number:06d}")
 
 
 def _conform(rows: DataFrame, table: Table, *more: str) -> DataFrame:
