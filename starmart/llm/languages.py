@@ -65,14 +65,12 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit on rows of ``text`` and ``lang``; those without a language or a letter are left out.
 
-    At most ``max_examples`` distinct whole texts are used, of 16 kB of features each. They are
+    At most ``max_examples`` distinct whole texts are used, of 8 kB of features each. They are
     drawn by a hash of the text, about equally from each language, so rare ones are learned as well.
     """
     sample = _balanced_sample(examples, max_examples).toArrow()
     labels = np.array(sample["lang"].to_pylist(), object)
-    features = np.empty((len(labels), _FEATURES), np.float32)
-    for row, profile in enumerate(sample["profile"]):
-        features[row] = np.frombuffer(profile.as_buffer(), np.float16)
+    features = [np.frombuffer(profile.as_buffer(), np.float16) for profile in sample["profile"]]
     family_of = {code: family for family, codes in families.items() for code in codes}
     groups = np.array([family_of.get(label, f"only {label}") for label in labels], object)
     first = OneVersusOne.fit(features, groups, np.arange(len(labels)))

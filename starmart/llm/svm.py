@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 
+Vectors = Sequence[np.ndarray]
+
 _COST = 10.0
 _MOST_EPOCHS = 30
 _TOLERANCE = 0.05
@@ -20,42 +23,43 @@ class OneVersusOne:
     """A hyperplane for each pair of ``classes``, positive on the side of the first of the two."""
 
     classes: tuple[str, ...]
-    planes: np.ndarray
+    planes: Vectors
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, rows: np.ndarray) -> OneVersusOne:
-        """Fit on the given ``rows`` of the features."""
+    def fit(cls, features: Vectors, labels: np.ndarray, rows: np.ndarray) -> OneVersusOne:
+        """Fit on the given ``rows`` of the features, which are widened one at a time."""
         classes = tuple(sorted(set(labels[rows].tolist())))
         planes = [
             _hyperplane(features, rows[labels[rows] == first], rows[labels[rows] == second])
             for first, second in combinations(classes, 2)
         ]
-        return cls(classes, np.array(planes, np.float32).reshape(-1, features.shape[1]))
+        return cls(classes, tuple(planes))
 
     def predict(self, features: np.ndarray) -> tuple[str, float]:
         """The class whose worst duel goes best, the first of equals, and the confidence in it."""
         worst = [np.inf] * len(self.classes)
         pairs = combinations(range(len(self.classes)), 2)
-        for (first, second), margin in zip(pairs, (self.planes @ features).tolist()):
+        for (first, second), plane in zip(pairs, self.planes):
+            margin = float(plane @ features)
             worst[first] = min(worst[first], margin)
             worst[second] = min(worst[second], -margin)
         best = max(worst)
         return self.classes[worst.index(best)], float(1 / (1 + np.exp(-_MARGIN_SCALE * best)))
 
 
-def _hyperplane(features: np.ndarray, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
+def _hyperplane(features: Vectors, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
     """Minimise the hinge loss by dual coordinate descent (Hsieh et al., 2008)."""
     examples = [(features[row], 1.0) for row in positive] + [(features[r], -1.0) for r in negative]
-    norms = [float(example @ example) for example, _ in examples]
     duals = [0.0] * len(examples)
-    plane = np.zeros(features.shape[1], np.float32)
+    plane = np.zeros(len(features[0]), np.float32)
     shuffler = np.random.default_rng(0)
     for _ in range(_MOST_EPOCHS):
         largest_step = 0.0
         for index in shuffler.permutation(len(examples)).tolist():
-            example, sign = examples[index]
-            shortfall = 1 - sign * float(example @ plane)
-            step = min(max(duals[index] + shortfall / norms[index], 0.0), _COST) - duals[index]
+            narrow, sign = examples[index]
+            example = narrow.astype(np.float32)
+            shortfall = (1 - sign * float(example @ plane)) / float(example @ example)
+            step = min(max(duals[index] + shortfall, 0.0), _COST) - duals[index]
             if step:
                 duals[index] += step
                 plane += step * sign * example
