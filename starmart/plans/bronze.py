@@ -25,7 +25,7 @@ from starmart.sources.sheets import (
     is_well_formed,
     read_lines,
     refuse_hidden_sheets,
-    survey_sheets,
+    summarize_sheets,
     with_fields,
 )
 from starmart.sources.tables import EmptyTables
@@ -57,7 +57,7 @@ def load_bronze(warehouse: Warehouse, folder: str, *, start_over: bool = False)
     if warehouse.batches(LOAD_LOG) and not start_over:
         known = warehouse[LANDED_SHEETS].join(warehouse[LOAD_LOG], "load_date_time", "left_semi")
     with warehouse.draft() as draft, Scratch(spark) as scratch, fixed_splits(spark):
-        sheets = scratch.materialize(_with_load(survey_sheets(lines), known))
+        sheets = scratch.materialize(_with_load(summarize_sheets(lines), known))
         landed = known.unionByName(sheets.where("is_new").select(*known.columns))
         loads, written, _ = concurrently(
             spark,
@@ -76,7 +76,7 @@ def append_bronze(warehouse: Warehouse, lines: DataFrame) -> list[Load]:
     Returns the loads of the offered sheets that have not reached the star, oldest first.
     """
     with Scratch(warehouse.spark) as scratch, fixed_splits(lines.sparkSession):
-        sheets = scratch.materialize(_with_load(survey_sheets(lines), warehouse[LANDED_SHEETS]))
+        sheets = scratch.materialize(_with_load(summarize_sheets(lines), warehouse[LANDED_SHEETS]))
         if not sheets.where("is_new").isEmpty():
             warehouse.append({LANDED_SHEETS: sheets.where("is_new")})
         offered = warehouse[LANDED_SHEETS].join(sheets, "load_date_time", "left_semi")

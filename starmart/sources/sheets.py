@@ -65,7 +65,7 @@ def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, {setting: chosen})
 
 
-def survey_sheets(lines: DataFrame) -> DataFrame:
+def summarize_sheets(lines: DataFrame) -> DataFrame:
     """Per ``path``: its ``file_name``, ``checksum``, number of ``data_lines``, and its header.
 
     A sheet is one file, or a folder ``sheet=<name>`` of files that each start with a header.
@@ -87,16 +87,16 @@ def survey_sheets(lines: DataFrame) -> DataFrame:
 
 
 def data_lines(lines: DataFrame, sheets: DataFrame) -> DataFrame:
-    """The lines of the surveyed ``sheets`` that are neither their file's first nor empty.
+    """The lines of the summarized ``sheets`` that are neither their file's first nor empty.
 
-    Survey and read under the same ``fixed_splits``. A header that has moved is not taken for one,
+    Do both under the same ``fixed_splits``. A header that has moved is not taken for one,
     which the count of the loaded lines then shows.
     """
     is_header = (F.col("position") == F.col("header_position")) & (
         F.hash("raw_line") == F.col("header_hash")
     )
-    surveyed = look_up(_positioned(lines), Lookup(sheets, ["path"], "inner"))
-    return surveyed.where(~is_header & (F.col("raw_line") != ""))
+    matched = look_up(_positioned(lines), Lookup(sheets, ["path"], "inner"))
+    return matched.where(~is_header & (F.col("raw_line") != ""))
 
 
 def archive_sheets(spark: SparkSession, folder: str) -> DataFrame:
