@@ -70,7 +70,7 @@ def train_language_model(
     """
     sample = _balanced_sample(examples, max_examples).toArrow()
     labels = np.array(sample["lang"].to_pylist(), object)
-    features = [np.frombuffer(profile.as_buffer(), np.float16) for profile in sample["profile"]]
+    features = [np.frombuffer(profile.as_buffer(), np.uint16) for profile in sample["profile"]]
     family_of = {code: family for family, codes in families.items() for code in codes}
     groups = np.array([family_of.get(label, f"only {label}") for label in labels], object)
     first = OneVersusOne.fit(features, groups, np.arange(len(labels)))
@@ -142,7 +142,7 @@ def _balanced_sample(examples: DataFrame, size: int) -> DataFrame:
     # The expected place of a row if those of its language were put in the order of their lots.
     place = (lot("text") * total).alias("place")
     profile = row_wise(
-        lambda text: gram_profile(text).astype(np.float16).tobytes(),
+        lambda text: (gram_profile(text) * 0xFFFF).astype(np.uint16).tobytes(),
         "binary",
         text=F.col("text").cast("binary"),
     )

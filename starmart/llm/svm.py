@@ -27,7 +27,7 @@ class OneVersusOne:
 
     @classmethod
     def fit(cls, features: Vectors, labels: np.ndarray, rows: np.ndarray) -> OneVersusOne:
-        """Fit on the given ``rows`` of the features, which are widened one at a time."""
+        """Fit for vectors of length 1, to which the given ``rows`` are scaled one at a time."""
         classes = tuple(sorted(set(labels[rows].tolist())))
         planes = [
             _hyperplane(features, rows[labels[rows] == first], rows[labels[rows] == second])
@@ -58,7 +58,8 @@ def _hyperplane(features: Vectors, positive: np.ndarray, negative: np.ndarray) -
         for index in shuffler.permutation(len(examples)).tolist():
             narrow, sign = examples[index]
             example = narrow.astype(np.float32)
-            shortfall = (1 - sign * float(example @ plane)) / float(example @ example)
+            example *= float(example @ example) ** -0.5
+            shortfall = 1 - sign * float(example @ plane)
             step = min(max(duals[index] + shortfall, 0.0), _COST) - duals[index]
             if step:
                 duals[index] += step
