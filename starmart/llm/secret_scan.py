@@ -15,7 +15,15 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import Steps, document_key, packed, row_wise, whole_text, with_findings
+from starmart.llm.corpus import (
+    Steps,
+    document_key,
+    packed,
+    row_wise,
+    split_by_keys,
+    whole_text,
+    with_findings,
+)
 from starmart.operators.lookup import Lookup, look_up
 from starmart.sources.folders import Folder
 
@@ -92,7 +100,7 @@ class BlobLedger:
     def unseen(self, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """The blobs that some rule has not seen, with those ``rule_versions``."""
         seen = F.flatten(F.collect_set("rule_versions")).alias("seen")
-        wanted = F.lit([rule.version for rule in rules]).cast("array<string>")
+        wanted = _versions_of(rules)
         return (
             blobs.join(self.scans().groupBy("blob").agg(seen), "blob", "left")
             .withColumn("rule_versions", F.array_except(wanted, F.coalesce("seen", F.array())))
@@ -102,7 +110,7 @@ class BlobLedger:
 
     def findings(self, rules: Sequence[Rule]) -> DataFrame:
         """What these rules found in each blob that has matches, by start and then by rule."""
-        versions = F.lit([rule.version for rule in rules]).cast("array<string>")
+        versions = _versions_of(rules)
         kinds = F.lit([rule.kind for rule in rules]).cast("array<string>")
         ordered = F.sort_array(F.collect_set(F.struct("start", "rule", "end")))
         findings = F.transform(
@@ -148,9 +156,8 @@ def scan_secrets(
     blobs = paths.groupBy("blob").agg(F.min("version").alias("version"))
     unseen = steps.materialize(ledger.unseen(blobs, rules))
     if not unseen.isEmpty():
-        # Joining on one version of each blob spreads its copies over the tasks and drops them.
-        scans = _scanned(addressed.join(unseen, ["blob", "version"]), rules)
-        ledger.record(steps.materialize(scans.dropDuplicates(["blob"])))
+        scans = _scanned(_unseen_texts(addressed, paths, unseen, rules), rules)
+        ledger.record(steps.materialize(scans))
     found = Lookup(steps.materialize(ledger.findings(rules)), ["blob"])
     return look_up(paths, found).select(
         "version.*",
@@ -191,6 +198,33 @@ def redact_secrets(
     return joined.select(document.alias("document")).select("document.*")
 
 
+def _versions_of(rules: Sequence[Rule]) -> Column:
+    return F.lit([rule.version for rule in rules]).cast("array<string>")
+
+
+def _unseen_texts(
+    addressed: DataFrame, paths: DataFrame, unseen: DataFrame, rules: Sequence[Rule]
+) -> DataFrame:
+    """Each unseen ``blob`` once, with its ``text`` and the ``rule_versions`` that it lacks.
+
+    One version stands for each blob. If the blob is wholly new, that row stays where it lies, and
+    rows that stand for no unseen blob are dropped there. Only the doubtful rest is shuffled.
+    """
+    key = F.struct("blob", "version").alias("key")
+    wanted = unseen.select(key, "rule_versions")
+    wholly_new = wanted.where(F.col("rule_versions") == _versions_of(rules))
+    counted = paths.groupBy(key).count().join(wholly_new, "key", "left")
+    others, in_place = split_by_keys(
+        addressed.select(key, "text"), counted.where("count > 1 OR rule_versions IS NULL")
+    )
+    doubtful, _ = split_by_keys(others, wanted)
+    return (
+        in_place.withColumn("rule_versions", _versions_of(rules))
+        .unionByName(doubtful.dropDuplicates(["key"]).join(wanted, "key"))
+        .select("key.blob", "text", "rule_versions")
+    )
+
+
 def _scanned(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     by_version = {rule.version: rule for rule in rules}
 

@@ -3,7 +3,9 @@ from __future__ import annotations
 import re
 from hashlib import sha256
 
-from starmart.llm import queries
+import pytest
+
+from starmart.llm import corpus, queries
 from starmart.llm.secret_scan import GENERIC_RULES, BlobLedger, Rule, redact_secrets, scan_secrets
 from tests.compare import fetch, values
 from tests.llm.corpus import documents, prose, stored, table
@@ -58,6 +60,19 @@ def test_the_ledger_scans_each_blob_once_per_rule_version(spark, tmp_path):
     assert scan(history, [Rule("pin", r"\d{5}")]) == ([], [1, 1, 1, 1, 3, 3, 3])
 
 
+@pytest.mark.parametrize("bitmap_words", [1, 8])
+def test_a_crowded_bitmap_neither_skips_nor_repeats_a_scan(
+    spark, tmp_path, monkeypatch, bitmap_words
+):
+    monkeypatch.setattr(corpus, "_BITMAP_WORDS", bitmap_words)
+    ledger = BlobLedger(spark, str(tmp_path / "ledger"))
+    rows = [(number, f"{number % 400} {ACCESS_KEY}") for number in [*range(600), 399, 399]]
+    scan_secrets(documents(spark, rows[:100]), ledger)
+    found = scan_secrets(documents(spark, rows), ledger).selectExpr("doc_id", "size(findings)")
+    assert values(found) == sorted((number, 1) for number, _ in rows)
+    assert values(ledger.scans().groupBy("blob").count(), "count") == [(1,)] * 400
+
+
 def test_redaction_masks_overlapping_findings_and_keeps_every_row(spark, no_broadcast):
     leaky = f'é token = "{HEX}" and {ACCESS_KEY}.'
     given = documents(spark, [(1, leaky)] * 2 + [(1, "clean"), (None, HEX), (2, None), (3, "")])
