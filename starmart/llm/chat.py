@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.corpus import whole_text
 
+TURNS_PER_PART = 128
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -81,7 +83,7 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     *,
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int = 128,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
