@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from starmart.plans.bronze import append_bronze, load_bronze
 from starmart.plans.gold import refresh_gold
-from starmart.plans.silver import append_silver, load_silver
+from starmart.plans.silver import clean_load, load_silver
 from starmart.plans.successive import apply_pending_loads
 from starmart.quality.validation import reconcile, validate
 from starmart.reports.standard import STANDARD_REPORTS
@@ -42,9 +42,7 @@ def carry_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     Conflicting customers are therefore admitted and reported.
     """
     for load in append_bronze(warehouse, lines):
-        if load.batch not in warehouse.batches(SILVER):
-            bronze = load.rows_in(warehouse.with_lineage(BRONZE, load.batch))
-            append_silver(warehouse, bronze, load.batch)
+        clean_load(warehouse, load)
         silver = load.rows_in(warehouse.with_lineage(SILVER, load.batch))
         apply_pending_loads(warehouse, silver.select(*SILVER.columns), admit_conflicts=True)
 

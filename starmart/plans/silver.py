@@ -11,6 +11,7 @@ from starmart.errors import refuse_violations
 from starmart.functions.conversion import invalid_columns, row_is_valid, typed_columns
 from starmart.functions.measures import or_zero
 from starmart.operators.lookup import Lookup, look_up
+from starmart.plans.load_log import Load
 from starmart.schema import BRONZE, SHEET_COLUMNS, SILVER, TEXT, Field, Table, sheet_columns
 from starmart.sources.scratch import materialize
 from starmart.sources.sheets import is_data_line, parse_lines
@@ -68,6 +69,13 @@ def append_silver(warehouse: Warehouse, bronze: DataFrame, batch: str | None = N
         draft.append(QUARANTINE, SILVER, batch=batch)
 
 
+def clean_load(warehouse: Warehouse, load: Load) -> None:
+    """Add a whole load of the warehouse's own Bronze to Silver, unless Silver has it."""
+    if load.batch not in warehouse.batches(SILVER):
+        bronze = load.rows_in(warehouse.with_lineage(BRONZE, load.batch))
+        append_silver(warehouse, bronze, load.batch)
+
+
 def append_whole_sheets(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     """Append the faultless sheets of a line archive to Silver, and nothing of the others.
 

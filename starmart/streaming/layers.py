@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.plans.bronze import append_bronze
 from starmart.plans.end_to_end import carry_lines
 from starmart.plans.gold import append_gold
-from starmart.plans.load_log import LOAD_LOG, STREAMED_LOADS
-from starmart.plans.silver import append_silver
+from starmart.plans.load_log import LOAD_LOG, STREAMED_LOADS, list_loads
+from starmart.plans.silver import append_silver, clean_load
+from starmart.schema import BRONZE
 from starmart.sources.sheets import read_lines, refuse_hidden_sheets
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.sinks import start_batches
@@ -31,8 +32,25 @@ def feed_bronze(warehouse: Warehouse, folder: str, every: str | None = None) ->
 def feed_silver(
     warehouse: Warehouse, bronze: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Clean a stream of Bronze rows from elsewhere into Silver, or into the quarantine."""
-    return start_batches(warehouse, "silver", bronze, partial(append_silver, warehouse), every)
+    """Clean a stream of Bronze rows into Silver, or into the quarantine.
+
+    A load of the warehouse's own Bronze is cleaned whole and under its own name, as the batch jobs
+    do, so whichever of them comes second adds nothing.
+    """
+
+    def clean(rows: DataFrame, batch: str) -> None:
+        if "load_date_time" in rows.columns:
+            landed, dated = warehouse.batches(BRONZE), rows.where(F.isnotnull("load_date_time"))
+            own = [load for load in list_loads(dated) if load.batch in landed]
+            for load in own:
+                clean_load(warehouse, load)
+            is_own = F.unix_micros("load_date_time").isin([load.micros for load in own])
+            rows = rows.where(~is_own.eqNullSafe(True))
+            if rows.isEmpty():
+                return
+        append_silver(warehouse, rows, batch)
+
+    return start_batches(warehouse, "silver", bronze, clean, every)
 
 
 def feed_gold(warehouse: Warehouse, silver: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -11,8 +11,10 @@ from urllib.parse import urlparse
 import pytest
 
 from starmart import apply_pending_loads
-from starmart.plans.bronze import MALFORMED_LINES
+from starmart.plans.bronze import MALFORMED_LINES, load_bronze
 from starmart.plans.facts import SET_ASIDE_SALES
+from starmart.plans.load_log import list_loads
+from starmart.plans.silver import clean_load, load_silver
 from starmart.plans.star_builder import CONFLICTING_CUSTOMERS
 from starmart.quality.validation import reconcile
 from starmart.schema import BRONZE, CUSTOMER, FACT, LOCATION, SILVER
@@ -101,6 +103,21 @@ def test_sale_state_survives_a_repeated_batch_and_an_older_load(warehouse, deliv
     ]
 
 
+def test_a_silver_stream_and_batch_loads_clean_each_row_once(warehouse, tmp_path):
+    folder = write_sheet(tmp_path / "in", "first.csv", LINES[:2])
+    load_bronze(warehouse, folder)
+    load_silver(warehouse)
+    write_sheet(tmp_path / "in", "second.csv", LINES[2:])
+    layers.feed_bronze(warehouse, folder).awaitTermination()
+    warehouse.append({BRONZE: warehouse[BRONZE].limit(1)})
+    layers.feed_silver(warehouse, warehouse.follow(BRONZE)).awaitTermination()
+    by_file = [(None, 1), ("first.csv", 2), ("second.csv", 4)]
+    assert values(warehouse.with_lineage(SILVER).groupBy("file_name").count()) == by_file
+    for load in list_loads(warehouse.with_lineage(BRONZE).dropna(subset="load_date_time")):
+        clean_load(warehouse, load)
+    assert values(warehouse.with_lineage(SILVER).groupBy("file_name").count()) == by_file
+
+
 def test_a_gold_stream_and_batch_loads_leave_each_other_their_loads(spark, warehouse):
     warehouse.append({SILVER: silver_of(spark, SALES[:2])})
     apply_pending_loads(warehouse, warehouse[SILVER])
