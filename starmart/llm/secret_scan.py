@@ -156,7 +156,7 @@ def scan_secrets(
     blobs = paths.groupBy("blob").agg(F.min("version").alias("version"))
     unseen = steps.materialize(ledger.unseen(blobs, rules))
     if not unseen.isEmpty():
-        scans = _scanned(_unseen_texts(addressed, paths, unseen, rules), rules)
+        scans = _scanned(_unseen_texts(addressed, paths, unseen, rules, steps), rules)
         ledger.record(steps.materialize(scans))
     found = Lookup(steps.materialize(ledger.findings(rules)), ["blob"])
     return look_up(paths, found).select(
@@ -203,7 +203,7 @@ def _versions_of(rules: Sequence[Rule]) -> Column:
 
 
 def _unseen_texts(
-    addressed: DataFrame, paths: DataFrame, unseen: DataFrame, rules: Sequence[Rule]
+    addressed: DataFrame, paths: DataFrame, unseen: DataFrame, rules: Sequence[Rule], steps: Steps
 ) -> DataFrame:
     """Each unseen ``blob`` once, with its ``text`` and the ``rule_versions`` that it lacks.
 
@@ -214,13 +214,13 @@ def _unseen_texts(
     wanted = unseen.select(key, "rule_versions")
     wholly_new = wanted.where(F.col("rule_versions") == _versions_of(rules))
     counted = paths.groupBy(key).count().join(wholly_new, "key", "left")
-    others, in_place = split_by_keys(
-        addressed.select(key, "text"), counted.where("count > 1 OR rule_versions IS NULL")
-    )
-    doubtful, _ = split_by_keys(others, wanted)
+    exceptions = steps.materialize(counted.where("count > 1 OR rule_versions IS NULL"))
+    left_over = steps.materialize(split_by_keys(wanted, exceptions)[0])
+    others, in_place = split_by_keys(addressed.select(key, "text"), exceptions)
+    doubtful, _ = split_by_keys(others, left_over)
     return (
         in_place.withColumn("rule_versions", _versions_of(rules))
-        .unionByName(doubtful.dropDuplicates(["key"]).join(wanted, "key"))
+        .unionByName(doubtful.dropDuplicates(["key"]).join(left_over, "key"))
         .select("key.blob", "text", "rule_versions")
     )
 
