@@ -26,6 +26,7 @@ from starmart.llm.arrays import let
 from starmart.llm.corpus import (
     Steps,
     document_key,
+    packed,
     row_wise,
     split_by_keys,
     text_bytes,
@@ -40,13 +41,15 @@ _REMAINDER = "struct<spans: array<struct<start: int, end: int>>, kept: binary>"
 # Small buckets are sorted together until they have so many suffixes.
 _SUFFIXES_PER_SORT = 1 << 13
 
+BUCKET_SUFFIXES = 1 << 16
+
 
 def remove_repeats(
     documents: DataFrame,
     min_length: int = 200,
     *,
     keep_first: bool = True,
-    bucket_suffixes: int = 1 << 16,
+    bucket_suffixes: int = BUCKET_SUFFIXES,
 ) -> DataFrame:
     """Remove each byte under a string of ``min_length`` UTF-8 bytes that also starts earlier.
 
@@ -58,8 +61,6 @@ def remove_repeats(
     and the ``kept`` bytes, which may begin or end inside a character. Null, empty and short texts
     lose nothing. A repeated row is one document, not a copy of itself. No rows give no rows.
     """
-    if min_length < 1 or bucket_suffixes < 2:
-        raise ValueError("min_length must be at least 1 and bucket_suffixes at least 2")
     texts = documents.select(document_key(), text_bytes().alias("data"))
     covered = _covered_ranges(texts, min_length, keep_first, bucket_suffixes)
     remainder = row_wise(_cut_out, _REMAINDER, data=F.col("data"), ranges=F.col("ranges"))
@@ -70,10 +71,27 @@ def remove_repeats(
     )
 
 
+def cut_repeats(documents: DataFrame, min_length: int = 200) -> DataFrame:
+    """All rows and columns, with the later copies that ``remove_repeats`` finds cut from ``text``.
+
+    A character that loses any of its bytes goes whole, so what is left is valid text. A text
+    without a later copy, a null one included, stays as it is.
+    """
+    texts = documents.select(document_key(), text_bytes().alias("data"))
+    covered = _covered_ranges(texts, min_length, keep_first=True, bucket_suffixes=BUCKET_SUFFIXES)
+    affected = F.when(F.isnotnull("ranges"), text_bytes("document.text"))
+    rest = row_wise(_characters_left, "string", data=affected, ranges=F.col("ranges"))
+    document = F.col("document").withField("text", F.coalesce(rest, "document.text"))
+    joined = with_findings(packed(documents), covered)
+    return joined.select(document.alias("document")).select("document.*")
+
+
 def _covered_ranges(
     texts: DataFrame, depth: int, keep_first: bool, bucket_suffixes: int
 ) -> DataFrame:
     """The sorted, overlapping byte ``ranges`` to remove from each document that has any."""
+    if depth < 1 or bucket_suffixes < 2:
+        raise ValueError("min_length must be at least 1 and bucket_suffixes at least 2")
     spark = texts.sparkSession
     judge = partial(_judge_buckets, depth=depth, keep_first=keep_first)
     # At full length an anchor stands for one string, of which each bucket leaves one suffix open.
@@ -213,3 +231,13 @@ def _cut_out(data: bytes, ranges: list[list[int]] | None) -> tuple[list[tuple[in
         reached = max(reached, end)
         spans.append((start, reached))
     return spans, b"".join([*kept, data[reached:]])
+
+
+def _characters_left(data: bytes | None, ranges: list[list[int]] | None) -> str | None:
+    if not ranges:
+        return None
+    spans, _ = _cut_out(data, ranges)
+    bounds = [0, *chain.from_iterable(spans), len(data)]
+    # Decoded together, the halves of two cut characters could fuse into a third.
+    pieces = (data[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
+    return "".join(piece.decode(errors="ignore") for piece in pieces)

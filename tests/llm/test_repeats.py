@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starmart.llm import queries
-from starmart.llm.repeats import remove_repeats
+from starmart.llm.repeats import cut_repeats, remove_repeats
 from starmart.llm.suffix_arrays import anchored_runs, previous_factors, sort_suffixes
 from tests.compare import fetch, values
 from tests.llm.corpus import documents, edited, prose, stored
@@ -114,3 +114,16 @@ def test_query_equals_brute_force(spark, data_root):
         (row["doc_id"], size, size - len(kept), runs, sha256(kept).hexdigest())
         for row, size, (runs, kept) in zip(rows, sizes, expected)
     )
+
+
+def test_cutting_keeps_every_row_and_leaves_only_whole_characters(spark):
+    # The two texts share the last byte of the letter before the passage and the first after it.
+    passage = prose("passage", 60)
+    first, later = f"one é{passage}à", f"two ũ{passage}ü end"
+    rows = [(None, passage), (1, first), (1, first), (2, later), (3, None), (4, "")]
+    whole = documents(spark, rows)
+    cut = cut_repeats(whole)
+    assert cut.dtypes == whole.dtypes
+    expected = [(None, ""), (1, first), (1, first), (2, "two  end"), (3, None), (4, "")]
+    assert values(cut, "doc_id", "text") == expected
+    assert values(cut_repeats(documents(spark, [])), "doc_id") == []
