@@ -90,8 +90,11 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes of the ids, none for null. A slice of ids may end inside a character."""
-    return row_wise(vocabulary.decode, "binary", ids=token_ids)
+    """The bytes of the ids, which for a slice of a text's ids may end inside a character.
+
+    A null array and a null id have no bytes. An id that the vocabulary lacks fails the job.
+    """
+    return row_wise(vocabulary.decode, "binary", ids=F.array_compact(token_ids))
 
 
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.llm import queries
 from starmart.llm.tokens import SPLIT_PATTERN, Vocabulary, decode, encode, encode_documents
 from tests.compare import values
-from tests.llm.corpus import documents, prose, stored
+from tests.llm.corpus import documents, prose, stored, table
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +74,13 @@ def test_a_slice_of_ids_decodes_to_raw_bytes(spark):
     assert 0 < len(raw) < 4 and "𓀀".encode().startswith(raw)
 
 
+def test_null_ids_have_no_bytes(spark, whole):
+    rows = [(1, None), (2, []), (3, [*whole("one"), None, *whole(" two")])]
+    decoded = decode(F.col("ids"), queries.multilingual_vocabulary()).alias("decoded")
+    result = table(spark, "row int, ids array<int>", rows).select("row", decoded)
+    assert values(result) == [(1, b""), (2, b""), (3, b"one two")]
+
+
 def test_query_equals_the_library(spark, typical, whole):
     expected = []
     for row in stored(typical.folder):
