@@ -12,12 +12,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.bits import bit_of, word_of
 from starmart.operators.reshape import union_all
 from starmart.operators.sketches import heavy_keys
-from starmart.sources.scratch import Scratch
+from starmart.sources.scratch import Scratch, materialize
 
 # The sketch of the hot keys grows with the number of partitions, up to this many.
 _MOST_PARTITIONS = 20_000
@@ -25,6 +26,9 @@ _MOST_PARTITIONS = 20_000
 # xxhash64 skips nulls, and so returns its seed.
 _HASH_OF_NULL = 42
 
+# The most 64-bit words, and so the most rows, of the bitmap that ``look_up_rare`` broadcasts.
+_BITMAP_WORDS = 1 << 22
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -56,6 +60,26 @@ def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return rows
 
 
+def look_up_rare(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left ``look_up`` for wide rows of which few have a partner in the table.
+
+    If the table is too large to broadcast, a bitmap of its hashed keys is broadcast instead. Only
+    the rows that it marks are shuffled and compared by their keys, once however often the result
+    is read. If it fills up, it marks more rows; none is ever missed.
+    """
+    lookup = Lookup(table, on)
+    if fits_broadcast(table):
+        return look_up(rows, lookup)
+    hashed = _hash_as_in(table, on)
+    word = F.pmod(word_of(hashed), _BITMAP_WORDS).alias("_word")
+    bitmap = table.groupBy(word).agg(F.bit_or(bit_of(hashed)).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_marked = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit_of(hashed)) != 0
+    compared = materialize(look_up(probed.where(is_marked).select(rows.columns), lookup))
+    others = probed.where(~is_marked).select(rows.columns)
+    return compared.unionByName(others, allowMissingColumns=True)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Catalyst's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -86,6 +110,23 @@ def narrow_to(table: DataFrame, keys: DataFrame, scratch: Scratch | None = None)
     return table.join(F.broadcast(keys), keys.columns, "left_semi").select(*table.columns)
 
 
+def narrow_by_hash(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows with one of the ``keys``, however many and however long those are.
+
+    A key is shuffled as one number. A collision only keeps a row too many.
+    """
+    hashed = _hash_as_in(rows, keys.columns).alias("_hash")
+    # Catalyst underrates one column of a wide table, and would broadcast millions of hashes.
+    # They are left ungrouped so that adaptive execution can split a hot key's rows.
+    hashes = keys.select(hashed).hint("merge")
+    return rows.select("*", hashed).join(hashes, "_hash", "left_semi").drop("_hash")
+
+
+def _hash_as_in(table: DataFrame, columns: Sequence[str]) -> Column:
+    """A hash of the columns in the table's types, so that equal values of any type hash alike."""
+    return F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in columns))
+
+
 def _require_same_types(columns: Sequence[str], one: DataFrame, other: DataFrame) -> None:
     if one.select(*columns).dtypes != other.select(*columns).dtypes:
         raise TypeError(f"{list(columns)} must have the same types on both sides to hash alike")

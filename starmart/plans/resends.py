@@ -2,6 +2,7 @@
 
 A sale is recognised by its contact number, product, purchase date and price. Only facts from
 the purchase days that Silver names can match, and the others are dropped before any shuffle.
+Customers are many, so they are looked up last, for the facts that agree with a sale in all else.
 """
 
 from __future__ import annotations
@@ -10,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
-from starmart.operators.lookup import Lookup, look_up, measured, narrow_to
+from starmart.operators.lookup import (
+    Lookup,
+    look_up,
+    look_up_rare,
+    measured,
+    narrow_by_hash,
+    narrow_to,
+)
 from starmart.operators.star import date_of, natural_key
 from starmart.plans.calendar import add_days
 from starmart.schema import CALENDAR, CUSTOMER, FACT, PRODUCT, SILVER, Dimension, Table
@@ -20,7 +28,8 @@ from starmart.sources.warehouse import Warehouse, parts_of
 
 REPLAYED_SALES = Table("replayed_sales", "Silver", SILVER.fields)
 
-_IDENTITY = [CUSTOMER.key_column, PRODUCT.key_column, "purchase_date", "sale_price"]
+_PURCHASE = [PRODUCT.key_column, "purchase_date", "sale_price"]
+_IDENTITY = [CUSTOMER.key_column, *_PURCHASE]
 
 
 def newest_ship_date() -> Column:
@@ -33,8 +42,8 @@ def flag_replays(silver: DataFrame, star: Tables) -> DataFrame:
     """The Silver rows, each once, with ``is_replay`` true if a fact holds the same sale."""
     with Scratch(silver.sparkSession) as scratch:
         stored = materialize(_identify_facts(star[FACT], star, silver, scratch).distinct())
-    known = Lookup(stored.withColumn("is_replay", F.lit(True)), _IDENTITY)
-    flagged = look_up(_identify_sales(silver), known)
+    known = stored.withColumn("is_replay", F.lit(True))
+    flagged = look_up_rare(_identify_sales(silver), known, _IDENTITY)
     return flagged.select(*silver.columns, F.isnotnull("is_replay").alias("is_replay"))
 
 
@@ -90,11 +99,19 @@ def _identify_facts(
     keys = facts.select(*columns, CUSTOMER.id, PRODUCT.id, "purchase_date_id", "sale_price")
     in_range = keys.where(F.col("purchase_date_id").between(F.lit(first), F.lit(last)))
     recent = scratch.materialize(look_up(in_range, date_of({CALENDAR: days}, "purchase_date")))
-    members = [_member_keys(star, each, silver, scratch) for each in (CUSTOMER, PRODUCT)]
-    return look_up(recent, *members).select(*columns, *_IDENTITY)
+    purchases = look_up(recent, _member_keys(star, PRODUCT, recent, silver, scratch))
+    offered = _identify_sales(silver).select(*_PURCHASE)
+    alike = scratch.materialize(narrow_by_hash(purchases, offered))
+    customers = _member_keys(star, CUSTOMER, alike, silver, scratch)
+    return look_up(alike, customers).select(*columns, *_IDENTITY)
 
 
-def _member_keys(star: Tables, dimension: Dimension, silver: DataFrame, scratch: Scratch) -> Lookup:
+def _member_keys(
+    star: Tables, dimension: Dimension, facts: DataFrame, silver: DataFrame, scratch: Scratch
+) -> Lookup:
+    """The natural keys of at least those members that both ``facts`` and ``silver`` name."""
     keys = star[dimension].select(dimension.id, natural_key(dimension))
-    needed = narrow_to(keys, silver.select(natural_key(dimension)), scratch)
+    needed = narrow_to(keys, facts.select(dimension.id), scratch)
+    if needed is keys:
+        needed = narrow_to(keys, silver.select(natural_key(dimension)), scratch)
     return Lookup(measured(needed, scratch), [dimension.id], "inner")

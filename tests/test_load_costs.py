@@ -17,21 +17,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import Warehouse, apply_pending_loads, refresh_gold, start_session
-from starmart.plans.resends import merge_ship_dates
+from starmart.plans.resends import hold_back_replays, merge_ship_dates
 from starmart.plans.silver import load_silver
 from starmart.schema import BRONZE, FACT, SILVER
 from tests.sales import FIRST_LOAD, SALES, SECOND_LOAD
 
 STORED = 40_000
+EMAIL_BYTES = 128
 
 
 @dataclass
 class Cost:
-    """A job's plans, and the rows that each of its stages read from files and shuffled."""
+    """A job's plans, and the rows that each of its stages read from files, shuffled and wrote."""
 
     plans: list[str] = field(default_factory=list)
     read: Counter = field(default_factory=Counter)
     shuffled: Counter = field(default_factory=Counter)
+    written: Counter = field(default_factory=Counter)
+    shuffled_bytes: int = 0
 
 
 def run_loads(folder: Path) -> None:
@@ -59,6 +62,15 @@ def run_loads(folder: Path) -> None:
     resent = sales.where("id < 5").withColumns(
         {"load_date_time": F.lit(SECOND_LOAD), "ship_date": F.col("purchase_date")}
     )
+    # One sale in twenty keeps its stored price. The made-up e-mail addresses do not compress.
+    bulk = sales.withColumns(
+        {
+            "sale_price": F.expr("sale_price + id % 20"),
+            "customer_email_address": F.sha2("customer_contact_number", EMAIL_BYTES * 4),
+            "ship_date": F.col("purchase_date"),
+            "load_date_time": F.lit(SECOND_LOAD),
+        }
+    )
     jobs = {
         "clean": lambda: load_silver(warehouse, loaded_at=FIRST_LOAD),
         "refresh": lambda: refresh_gold(warehouse, warehouse[SILVER]),
@@ -71,6 +83,10 @@ def run_loads(folder: Path) -> None:
         job()
     spark.sparkContext.setJobGroup("verify", "verify")
     assert warehouse[FACT].where("ship_date_id IS NOT NULL").count() == 10
+    spark.sparkContext.setJobGroup("screen bulk", "screen bulk")
+    assert len(hold_back_replays(warehouse, bulk, warehouse).toArrow()) == STORED * 19 / 20
+    spark.sparkContext.setJobGroup("ship bulk", "ship bulk")
+    assert merge_ship_dates(warehouse, bulk).count() == STORED / 20 - 1
     spark.stop()
 
 
@@ -92,6 +108,8 @@ def costs(tmp_path_factory) -> dict[str, Cost]:
             cost = job_of_stage[stage]
             cost.read[stage] += metrics["Input Metrics"]["Records Read"]
             cost.shuffled[stage] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            cost.written[stage] += metrics["Output Metrics"]["Records Written"]
+            cost.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
     return dict(found)
 
 
@@ -120,3 +138,13 @@ def test_late_ship_dates_read_only_their_month_of_the_fact(costs):
     whole_scans = [rows for rows in costs["ship"].read.values() if rows > STORED / 10]
     assert whole_scans == [STORED], "the customers' keys are the one table to be read whole"
     assert max(costs["ship"].shuffled.values()) < STORED / 10
+
+
+def test_screening_a_large_load_does_not_shuffle_the_rows_that_pass(costs):
+    assert 0 < costs["screen bulk"].shuffled_bytes < STORED * EMAIL_BYTES / 2
+
+
+@pytest.mark.parametrize(("job", "needed"), [("screen bulk", 1), ("ship bulk", 2)])
+def test_matching_a_large_load_does_not_copy_all_customers(costs, job, needed):
+    large_writes = [rows for rows in costs[job].written.values() if rows > STORED / 10]
+    assert len(large_writes) == needed, "the facts' keys, and the months that a merge rewrites"

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from starmart.operators.components import connected_components
 from starmart.operators.distinct import count_distinct_ids
-from starmart.operators.lookup import Lookup, fits_broadcast, look_up, narrow_to
+from starmart.operators.lookup import (
+    Lookup,
+    fits_broadcast,
+    look_up,
+    look_up_rare,
+    narrow_by_hash,
+    narrow_to,
+)
 from starmart.operators.numbering import number_rows
 from starmart.operators.ranking import rank_by_amount
 from starmart.operators.sketches import heavy_keys
@@ -75,6 +82,14 @@ def test_lookup_refuses_hot_keys_that_would_hash_differently(spark, no_broadcast
         look_up(half_identical_rows(spark), Lookup(table, ["key"]))
 
 
+@pytest.mark.parametrize("bitmap_words", [1, 1 << 22])
+def test_rare_lookup_equals_a_plain_join(spark, no_broadcast, monkeypatch, bitmap_words):
+    monkeypatch.setattr("starmart.operators.lookup._BITMAP_WORDS", bitmap_words)
+    rows = half_identical_rows(spark)
+    table = spark.range(0, 50_000, 7).selectExpr("nullif(id, 0) AS key", "id * 2 AS found")
+    assert values(look_up_rare(rows, table, ["key"])) == values(rows.join(table, "key", "left"))
+
+
 def test_only_tables_within_the_threshold_are_broadcast(spark):
     assert fits_broadcast(spark.range(1_000))
     assert not fits_broadcast(spark.range(100_000_000))
@@ -87,6 +102,12 @@ def test_narrowing_keeps_every_wanted_row_and_few_others(spark):
     assert len(kept) < 1_500
 
 
+def test_narrowing_by_hash_keeps_each_wanted_row_once_whatever_the_key_type(spark):
+    rows = spark.range(2_000).selectExpr("id", "CAST(id % 1000 AS decimal(10,2)) AS key")
+    keys = spark.range(100).selectExpr("CAST(nullif(id % 50, 0) AS int) AS key")
+    assert values(narrow_by_hash(rows, keys)) == values(rows.where("key BETWEEN 1 AND 49"))
+
+
 def test_numbers_have_no_gaps_and_stay_the_same(spark, scratch, many_partitions):
     rows = spark.range(0, 5_000, 1, 20).where("id < 300 OR id > 2000")
     numbered = number_rows(rows, "number", scratch, after=2**40)
